@@ -217,7 +217,7 @@ def build_maps(spark, root, record_date=SNAPSHOT_DATE, run_time=RUN_TIME):
     return sinks.read_snapshots(spark, f"{base}/theme_stocks", f"{base}/stock_themes")
 
 
-def snapshot_sink(spark, root, first=EARLIER_SNAPSHOT_DATE, second=SNAPSHOT_DATE, run_time=RUN_TIME):
+def snapshot_sink(spark, root, first=EARLIER_SNAPSHOT_DATE, second=LATER_SNAPSHOT_DATE, run_time=RUN_TIME):
     """Write two dates, then rerun the first: only that date's rows are replaced."""
     base = fresh_dir(spark, "snapshots")
     theme_path, stock_path = f"{base}/theme_stocks", f"{base}/stock_themes"

@@ -59,3 +59,10 @@ SELECT concept_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END
 FROM quarantine"""
 
 STATUS_LOG = "WITH " + TYPED_CTES + "\nSELECT * FROM status_log"
+
+_LOG_COLUMNS = "wind_code, sec_name, tradedate, similarity, concept, status"
+
+STATUS_SINK = "WITH " + TYPED_CTES + f"""
+SELECT {_LOG_COLUMNS}, CAST('[[first_run]]' AS TIMESTAMP) AS updatetime, seq FROM status_log
+UNION ALL
+SELECT {_LOG_COLUMNS}, CAST('[[second_run]]' AS TIMESTAMP) AS updatetime, seq FROM status_log"""
