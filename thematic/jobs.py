@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from thematic import schemas
 from thematic.execution import fresh_dir
 from thematic.operators import catalog as cat
 from thematic.operators import heat as ht
@@ -26,6 +27,7 @@ from thematic.plans import maps
 from thematic.plans import price_index as pix
 from thematic.plans.status_log import IncrementalStatusLog, build_status_log as _build_log, replace_status_log
 from thematic.sources import sinks, tables, vendor
+from thematic.streaming import jobs as sj, runner
 
 # Default parameters: a fixed run time keeps reruns repeatable; ranges of None
 # cover every day in the data.
@@ -398,3 +400,42 @@ def news_scan(spark, root, concept_id=None):
 def news_dedup(spark, root):
     """One row per news item and theme, earliest landed copy."""
     return nw.news_dedup(_news(spark, root))
+
+
+# Streams ------------------------------------------------------------------
+
+def status_log_stream(spark, root, run_time=RUN_TIME):
+    """Fold landed responses, read as a stream, into an incrementally kept log; return the log."""
+    base = fresh_dir(spark, "status_log_stream")
+    log = IncrementalStatusLog(spark, f"{base}/table", f"{base}/state", run_time)
+    source = runner.landing_stream(spark, root, schemas.RESPONSES, "vendor_responses.parquet")
+    sj.stream_status_log(source, log, f"{base}/checkpoint")
+    return log.read()
+
+
+def hot_index_stream(spark, root):
+    """Keep the heat job of every catalogue theme current from streamed responses."""
+    base = fresh_dir(spark, "hot_index_stream")
+    upkeep = sj.IncrementalHotIndex(spark, f"{base}/table", f"{base}/state")
+    source = runner.landing_stream(spark, root, schemas.RESPONSES, "vendor_responses.parquet")
+    runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")
+    return upkeep.read()
+
+
+def price_index_stream(spark, root, run_time=RUN_TIME):
+    """Keep every theme's weighted return current from streamed daily returns."""
+    base = fresh_dir(spark, "price_index_stream")
+    events = sj.price_index_events(_log(spark, root, run_time), f"{base}/state")
+    upkeep = sj.IncrementalPriceIndex(spark, events, f"{base}/table", f"{base}/state")
+    source = runner.landing_stream(spark, root, schemas.RETURNS, "stock_returns.parquet")
+    runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")
+    return upkeep.read()
+
+
+def news_stream_dedup(spark, root):
+    """Land news from a stream, keeping the first-arriving copy of each item and theme."""
+    base = fresh_dir(spark, "news_stream")
+    upkeep = sj.NewsDedupStream(spark, f"{base}/table")
+    source = runner.landing_stream(spark, root, schemas.NEWS, "concept_news.parquet")
+    runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")
+    return upkeep.read()
