@@ -34,7 +34,7 @@ signal AS (
 lookup AS (SELECT name, arg_max(id, pos) AS id FROM catalog WHERE name IS NOT NULL GROUP BY name)"""
 
 
-def _hot_index(names: str) -> str:
+def hot_index_of(names: str) -> str:
     """The heat job for the names of relation ``names(name)`` over the whole range."""
     return f"""SELECT s.tradedate, l.name AS concept,
     last_value(s.concept_index IGNORE NULLS) OVER (PARTITION BY l.name ORDER BY s.tradedate
@@ -62,16 +62,14 @@ BOLLINGER_BAND = "WITH " + CLEAN_CTES + "\nSELECT concept_id, tradedate, hot_ind
 
 SHIFT_SIGNAL = "WITH " + CLEAN_CTES + "\nSELECT concept_id, tradedate, signal FROM signal"
 
-BUILD_HOT_INDEX = "WITH " + CLEAN_CTES + "\n" + _hot_index("concept_catalog")
+BUILD_HOT_INDEX = "WITH " + CLEAN_CTES + "\n" + hot_index_of("concept_catalog")
 
-HOT_INDEX_ALL = "WITH " + CLEAN_CTES + "\n" + _hot_index("catalog")
+HOT_INDEX_ALL = "WITH " + CLEAN_CTES + "\n" + hot_index_of("catalog")
 
 SIGNAL_POINTS = "WITH " + CLEAN_CTES + f""",
-hot AS ({_hot_index('concept_catalog')})
+hot AS ({hot_index_of('concept_catalog')})
 SELECT tradedate, concept, concept_index, hot_index FROM hot WHERE signal = 1"""
 
-UNION_BATCHES = "WITH " + CLEAN_CTES + "\n" + _hot_index("concept_catalog") + "\nUNION ALL\n" + _hot_index("catalog")
-
 SIGNAL_NEWS = "WITH " + CLEAN_CTES + f""",
 sig AS (
   SELECT l.name AS concept, l.id AS concept_id, s.tradedate
