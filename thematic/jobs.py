@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thematic import schemas
-from thematic.execution import fresh_dir
+from thematic.execution import fresh_dir, work_dir
 from thematic.operators import catalog as cat
 from thematic.operators import heat as ht
 from thematic.operators import index as ix
@@ -59,7 +59,14 @@ def _flat_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, root: str, run_time=RUN_TIME) -> DataFrame:
-    return _build_log(_responses(spark, root), run_time)
+    """The event log of the landed responses, written once to the shared work folder.
+
+    Every downstream job branches from the log several times (themes, intervals,
+    event days); checkpointing it means the payloads are parsed once per job and
+    a lost executor recomputes from the written log, not from raw bodies.
+    """
+    work_dir(spark)
+    return _build_log(_responses(spark, root), run_time).checkpoint(eager=True)
 
 
 def _index_inputs(spark: SparkSession, root: str, start=None, end=None) -> pix.IndexInputs:
