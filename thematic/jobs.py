@@ -446,3 +446,15 @@ def news_stream_dedup(spark, root):
     source = runner.landing_stream(spark, root, schemas.NEWS, "concept_news.parquet")
     runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")
     return upkeep.read()
+
+
+# Added reports ------------------------------------------------------------
+
+def theme_turnover(spark, root):
+    """Stocks joining and leaving each theme per month, by the set-difference rule."""
+    return mem.theme_turnover(_log(spark, root))
+
+
+def news_attention(spark, root):
+    """Distinct news items per theme id and publication day."""
+    return nw.news_attention(_news(spark, root))

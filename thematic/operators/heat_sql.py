@@ -89,3 +89,6 @@ NEWS_SCAN = "SELECT * FROM concept_news"
 NEWS_DEDUP = """SELECT news_id, concept_id, published_at, title, content, source, url, fetched_at
 FROM (SELECT *, row_number() OVER (PARTITION BY news_id, concept_id ORDER BY fetched_at) AS rn FROM concept_news)
 WHERE rn = 1"""
+
+NEWS_ATTENTION = """SELECT concept_id, CAST(published_at AS DATE) AS tradedate, count(DISTINCT news_id) AS items
+FROM concept_news GROUP BY concept_id, CAST(published_at AS DATE)"""

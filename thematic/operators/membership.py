@@ -175,3 +175,25 @@ def running_membership(changes: DataFrame) -> DataFrame:
     """Per pair and event day: the running net count and whether the pair is active."""
     return similarity_state(changes).select(
         *PAIR, F.col("valid_from").alias("tradedate"), "running_net", "active")
+
+
+def theme_turnover(log: DataFrame) -> DataFrame:
+    """Per theme and calendar month: stocks that joined and left by the set-difference rule.
+
+    Membership at a month end M is ``first add <= M < first removal``, so a pair
+    joins in the month of its first add (unless removed that same month) and
+    leaves in the month of its first removal (if it had joined in an earlier
+    month). One pass over pairs, no per-month snapshots.
+    """
+    firsts = (log.filter(F.col("tradedate").isNotNull() & F.col("wind_code").isNotNull()
+                         & F.col("concept").isNotNull())
+              .groupBy(*PAIR)
+              .agg(F.min(F.when(_is(ADDED), F.col("tradedate"))).alias("first_add"),
+                   F.min(F.when(_is(REMOVED), F.col("tradedate"))).alias("first_remove")))
+    add_m, rem_m = F.trunc("first_add", "month"), F.trunc("first_remove", "month")
+    joins = firsts.filter(F.col("first_add").isNotNull() & (F.col("first_remove").isNull() | (rem_m > add_m))) \
+        .select("concept", add_m.alias("month"), F.lit(1).alias("joined"), F.lit(0).alias("left"))
+    leaves = firsts.filter(F.col("first_add").isNotNull() & F.col("first_remove").isNotNull() & (rem_m > add_m)) \
+        .select("concept", rem_m.alias("month"), F.lit(0).alias("joined"), F.lit(1).alias("left"))
+    return (joins.unionByName(leaves).groupBy("concept", "month")
+            .agg(F.sum("joined").cast("long").alias("joined"), F.sum("left").cast("long").alias("left")))

@@ -156,3 +156,23 @@ MONTH_ENDS = "WITH " + TYPED_CTES + """,
 spans AS (SELECT concept, min(tradedate) AS s, max(tradedate) AS e FROM status_log
           WHERE tradedate IS NOT NULL AND concept IS NOT NULL GROUP BY concept)
 SELECT concept, month_end FROM spans, LATERAL (""" + _MONTH_ENDS.format(s="spans.s", e="spans.e") + ")"
+
+THEME_TURNOVER = "WITH " + TYPED_CTES + """,
+firsts AS (
+  SELECT concept, wind_code,
+         min(CASE WHEN status = '纳入' THEN tradedate END) AS first_add,
+         min(CASE WHEN status = '剔除' THEN tradedate END) AS first_remove
+  FROM status_log WHERE tradedate IS NOT NULL AND wind_code IS NOT NULL AND concept IS NOT NULL
+  GROUP BY concept, wind_code
+),
+moves AS (
+  SELECT concept, CAST(date_trunc('month', first_add) AS DATE) AS month, 1 AS joined, 0 AS "left" FROM firsts
+  WHERE first_add IS NOT NULL
+    AND (first_remove IS NULL OR date_trunc('month', first_remove) > date_trunc('month', first_add))
+  UNION ALL
+  SELECT concept, CAST(date_trunc('month', first_remove) AS DATE), 0, 1 FROM firsts
+  WHERE first_add IS NOT NULL AND first_remove IS NOT NULL
+    AND date_trunc('month', first_remove) > date_trunc('month', first_add)
+)
+SELECT concept, month, CAST(sum(joined) AS BIGINT) AS joined, CAST(sum("left") AS BIGINT) AS "left"
+FROM moves GROUP BY concept, month"""

@@ -41,3 +41,10 @@ def signal_news(signals: DataFrame, news: DataFrame) -> DataFrame:
     return (firsts.withColumn("tradedate", F.to_date("published_at"))
             .join(signals, ["concept_id", "tradedate"])
             .select("concept", "tradedate", "news_id", "published_at", "title"))
+
+
+def news_attention(news: DataFrame) -> DataFrame:
+    """Per theme id and publication day: the number of distinct news items (copies counted once)."""
+    return (news.select("concept_id", "news_id", F.to_date("published_at").alias("tradedate"))
+            .groupBy("concept_id", "tradedate")
+            .agg(F.countDistinct("news_id").alias("items")))

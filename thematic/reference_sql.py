@@ -91,6 +91,8 @@ def reference_queries() -> dict[str, str]:
         "hot_index_stream": hs.HOT_INDEX_ALL,
         "price_index_stream": xs.BUILD_PRICE_INDEX,
         "news_stream_dedup": hs.NEWS_DEDUP,
+        "theme_turnover": ms.THEME_TURNOVER,
+        "news_attention": hs.NEWS_ATTENTION,
     }
     return {name: render(text, **p) for name, text in sql.items() if text is not None}
 
