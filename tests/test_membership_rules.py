@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.conftest import ADD, G1, REM, day, make_log
+from tests.conftest import ADD, REM, day, make_log
 from thematic.operators import membership as mem
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.test_ingest import body, landed, rec
+from tests.test_ingest import body, landed
 from tests.test_sinks import RUN1, responses
 from thematic import schemas
 from thematic.operators import news as nw

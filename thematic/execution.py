@@ -69,3 +69,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = kept.limit(max_rows + 1).count()
     return F.broadcast(kept) if rows <= max_rows else kept
+
+
+def calendar_broadcast(df: DataFrame) -> DataFrame:
+    """``df`` persisted and marked for broadcast; for tables keyed by calendar day.
+
+    Such a table holds at most one row per day of its date range (under 40,000
+    rows for a century), whatever the data volume, so no count is needed
+    before broadcasting it.
+    """
+    return F.broadcast(df.persist(StorageLevel.MEMORY_AND_DISK))

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from thematic.execution import sized_broadcast
+from thematic.execution import calendar_broadcast
 from thematic.functions import as_date
 from thematic.operators.membership import PAIR
 
@@ -105,7 +105,7 @@ def align_to_calendar(state: DataFrame, eff: DataFrame) -> DataFrame:
     The largest intermediate of the index: one row per active pair and trading
     day. Intervals join the broadcast calendar on the month of x.
     """
-    eff = sized_broadcast(eff.filter(F.col("x").isNotNull())
+    eff = calendar_broadcast(eff.filter(F.col("x").isNotNull())
                           .select("tradedate", "x", F.trunc("x", "month").alias("month")))
     months = _interval_months(state.filter(F.col("active")), eff)
     return (months.join(eff, "month")
@@ -180,7 +180,7 @@ def _weight_steps(state: DataFrame) -> DataFrame:
 
 def weighted_numerators(state: DataFrame, daily: DataFrame, eff: DataFrame) -> DataFrame:
     """``(concept, tradedate, num)``: sum of weight x return over members with a return."""
-    eff_b = sized_broadcast(eff.filter(F.col("x").isNotNull()))
+    eff_b = calendar_broadcast(eff.filter(F.col("x").isNotNull()))
     rets = (daily.join(eff_b, "tradedate")
             .select("tradedate", "wind_code", "pct_chg", "x", F.trunc("x", "month").alias("month")))
     months = _interval_months(state.filter(F.col("weight") != 0), eff)
@@ -193,7 +193,7 @@ def weighted_numerators(state: DataFrame, daily: DataFrame, eff: DataFrame) -> D
 def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, calendar: DataFrame,
                    events_on: DataFrame, alignment: str = EVENT_DAY) -> DataFrame:
     """Weighted daily return of every theme on every trading day (see the module notes)."""
-    eff = sized_broadcast(effective_days(calendar, events_on, alignment))
+    eff = calendar_broadcast(effective_days(calendar, events_on, alignment))
     grid = _step_lookup(_theme_days(concepts, eff), _weight_steps(state), ["total_weight"])
     nums = weighted_numerators(state, daily, eff)
     total = F.col("total_weight")
@@ -206,7 +206,7 @@ def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, cale
 def eligible_concepts(concepts: DataFrame, state: DataFrame, calendar: DataFrame, events_on: DataFrame,
                       threshold: int = 10, alignment: str = EVENT_DAY) -> DataFrame:
     """Theme-days with more than ``threshold`` active members at x(d), whatever their similarity."""
-    eff = sized_broadcast(effective_days(calendar, events_on, alignment))
+    eff = calendar_broadcast(effective_days(calendar, events_on, alignment))
     grid = _step_lookup(_theme_days(concepts, eff), _weight_steps(state), ["active_members"])
     return (grid.filter(F.col("active_members") > threshold)
             .select("concept", "tradedate", F.col("active_members").cast("long")))
