@@ -146,3 +146,21 @@ def test_clean_heat_picks_latest_fetch(spark):
     resp = spark.createDataFrame(full, schemas.RESPONSES)
     got = {r.tradedate.day: (r.hot_index, r.concept_index) for r in ht.clean_heat(vendor.heat_scan(resp)).collect()}
     assert got == {5: (2.5, 7.0), 8: (None, 100.5)}
+
+
+def test_flat_catalogue_csv_round_trip(spark, scratch):
+    from thematic.sources import tables
+    # Made-up names with the hazards of real ones: Chinese text, a dot, a space,
+    # a leading digit, full-width brackets and a trailing space.
+    rows = [("数据.要素", 101), ("AI 眼镜", 102), ("3D视觉", 103), ("固态电池（半固态）", 104), ("尾 ", 105)]
+    spark.createDataFrame(rows, "name string, id long").coalesce(1).write.option("header", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").option("ignoreLeadingWhiteSpace", "false").csv(f"{scratch}/cat")
+    back = tables.read_catalog_csv(spark, f"{scratch}/cat")
+    assert sorted(back.collect()) == sorted(rows)
+
+
+def test_news_payloads_pass_through(spark):
+    rows = [(1, "news", 7, body([{"title": "t1", "url": "https://x.feed.example/1"}, {"title": "t2"}])),
+            (2, "news", 7, '{"flag": 2, "msg": "denied"}')]
+    got = vendor.news_payload_scan(landed(spark, rows)).collect()
+    assert [(r.pos, r.record["title"]) for r in sorted(got, key=lambda r: r.pos)] == [(0, "t1"), (1, "t2")]

@@ -58,15 +58,19 @@ def _flat_catalog(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_catalog_table(spark, tables.table_path(root, "concept_catalog"))
 
 
-def _log(spark: SparkSession, root: str, run_time=RUN_TIME) -> DataFrame:
+def _log(spark: SparkSession, root: str, run_time=RUN_TIME, checkpointed: bool = True) -> DataFrame:
     """The event log of the landed responses, written once to the shared work folder.
 
     Every downstream job branches from the log several times (themes, intervals,
     event days); checkpointing it means the payloads are parsed once per job and
-    a lost executor recomputes from the written log, not from raw bodies.
+    a lost executor recomputes from the written log, not from raw bodies. Jobs
+    that only store the log write it directly instead.
     """
+    log = _build_log(_responses(spark, root), run_time)
+    if not checkpointed:
+        return log
     work_dir(spark)
-    return _build_log(_responses(spark, root), run_time).checkpoint(eager=True)
+    return log.checkpoint(eager=True)
 
 
 def _index_inputs(spark: SparkSession, root: str, start=None, end=None) -> pix.IndexInputs:
@@ -130,7 +134,7 @@ def concept_quarantine(spark, root):
 def build_status_log(spark, root, run_time=RUN_TIME):
     """The membership event log, appended to a fresh status table and read back."""
     path = fresh_dir(spark, "status_log")
-    sinks.write_status_log(_log(spark, root, run_time), path)
+    sinks.write_status_log(_log(spark, root, run_time, checkpointed=False), path)
     return sinks.read_status_log(spark, path)
 
 
@@ -146,7 +150,7 @@ def status_sink(spark, root, first_run=RUN_TIME, second_run=SECOND_RUN_TIME):
 def status_log_overwrite(spark, root, run_time=RUN_TIME, table="status_log_current"):
     """Run the log build twice, each time replacing the stored log; the table holds one run."""
     base = fresh_dir(spark, "status_log_versions")
-    log = _log(spark, root, run_time)
+    log = _log(spark, root, run_time, checkpointed=False)
     replace_status_log(spark, log, table, base)
     replace_status_log(spark, log, table, base)
     return spark.table(table)

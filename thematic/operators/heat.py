@@ -2,8 +2,9 @@
 
 All windows are per theme in date order and hold one row per trading day of
 the theme, so their partitions are bounded by the calendar, not by data
-volume. Cleaning shuffles the elements by theme id once; the fill, band and
-signal windows reuse that partitioning.
+volume. Cleaning first collapses repeated fetches of a theme-day with map-side
+partial aggregation, so a theme fetched over and over never floods one task;
+the fill, band and signal windows then share one shuffle by theme.
 """
 
 from __future__ import annotations
@@ -33,8 +34,7 @@ def clean_heat(elements: DataFrame, names: DataFrame | None = None) -> DataFrame
                      finite_double(F.col("val1")).alias("hot_index"),
                      finite_double(F.nullif(F.col("val2"), F.lit(""))).alias("concept_index"),
                      F.struct("fetched_at", "response_id", "pos").alias("_rank"))
-             .filter(F.col("tradedate").isNotNull())
-             .repartition("concept_id"))
+             .filter(F.col("tradedate").isNotNull()))
     picked = (typed.groupBy("concept_id", "tradedate")
               .agg(F.max_by(F.struct("concept_index", "hot_index"), "_rank").alias("v"))
               .select("concept_id", "tradedate", "v.concept_index", "v.hot_index"))

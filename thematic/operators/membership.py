@@ -141,11 +141,10 @@ def membership_changes(log: DataFrame, first_date, second_date) -> DataFrame:
 def daily_pair_changes(log: DataFrame) -> DataFrame:
     """Per pair and event day: net change (adds minus removes) and mean similarity of the day's events.
 
-    Rows are hash-partitioned by pair first: the day aggregate and the per-pair
-    windows that follow (running count, next event day) then share one shuffle.
+    Repeated events of one pair and day collapse map-side before the shuffle, so
+    even a pair repeated in a third of all rows reaches its task as a few partials.
     """
     return (log.filter(F.col("tradedate").isNotNull() & F.col("wind_code").isNotNull())
-            .repartition(*PAIR)
             .groupBy(*PAIR, "tradedate")
             .agg(F.sum(_sign()).cast("int").alias("net"),
                  F.avg("similarity").alias("similarity")))

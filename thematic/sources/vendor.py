@@ -11,7 +11,7 @@ re-landed rows share a ``response_id`` and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from thematic.functions import digits_to_long
 
@@ -101,34 +101,28 @@ def response_audit(responses: DataFrame) -> DataFrame:
                  F.countDistinct("concept_id").alias("concepts")))
 
 
-def _global_offsets(sizes: DataFrame, order_col: str) -> DataFrame:
-    """Per row of ``sizes`` (one per response), the number of elements before it.
-
-    The window runs over one row per response, not per element, so its single
-    partition stays small however large the payloads are.
-    """
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select(order_col, F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-
-
 def catalog_scan(responses: DataFrame) -> DataFrame:
     """Catalogue entries of every ``ok`` catalogue response.
 
     ``id`` is the entry's id text as bigint (null unless all digits), ``name`` is
     exactly as sent, and ``pos`` numbers all entries 1, 2, ... by response id,
     then array position. Repeated names and ids are kept.
-    """
-    from thematic.execution import sized_broadcast
 
+    Each response's offset (entries in earlier responses) comes from a scalar
+    subquery holding one ``(response_id, size)`` pair per catalogue response,
+    so numbering needs no window over the entries and no join.
+    """
     ok = (open_envelopes(responses, CATALOG_DATA, endpoint="concept_all")
           .filter(F.col("outcome") == OK).select("response_id", "data"))
-    sizes = ok.select("response_id", F.coalesce(F.size("data"), F.lit(0)).alias("n"))
-    offsets = sized_broadcast(_global_offsets(sizes, "response_id"))
-    entries = ok.select("response_id", F.posexplode("data").alias("p", "entry"))
-    return (entries.join(offsets, "response_id")
-            .select(digits_to_long(F.col("entry.id")).alias("id"),
-                    F.col("entry.name").alias("name"),
-                    (F.col("offset") + F.col("p") + 1).cast("long").alias("pos")))
+    sizes = ok.select(F.collect_list(F.struct(
+        F.col("response_id").alias("rid"), F.coalesce(F.size("data"), F.lit(0)).cast("long").alias("n")))).scalar()
+    offset = F.aggregate(F.filter("sizes", lambda s: s["rid"] < F.col("response_id")), F.lit(0).cast("long"),
+                         lambda acc, s: acc + s["n"])
+    entries = (ok.withColumn("sizes", sizes)
+               .select("response_id", offset.alias("offset"), F.posexplode("data").alias("p", "entry")))
+    return entries.select(digits_to_long(F.col("entry.id")).alias("id"),
+                          F.col("entry.name").alias("name"),
+                          (F.col("offset") + F.col("p") + 1).cast("long").alias("pos"))
 
 
 def symbol_payloads(responses: DataFrame) -> DataFrame:
