@@ -13,7 +13,7 @@ below; no members, or a zero weight sum, gives 0.0. Two alignments choose x(d):
 * ``asof``: x(d) = d.
 
 Plan shape. Weights are validity intervals, one per pair event day. The
-numerator joins daily returns to the intervals on ``(wind_code, month of x)``
+numerator joins daily returns to the intervals on ``(wind_code, year of x)``
 with a range test, so the join never degenerates into a nested loop and no
 pair-by-day table is shuffled: each joined row is summed into ``(concept, day)``
 partials on the spot. The denominator is a per-theme step function (exact
@@ -83,16 +83,26 @@ def effective_days(calendar: DataFrame, events_on: DataFrame, alignment: str = E
     return marked.select("tradedate", F.max(F.when(F.col("is_event"), F.col("tradedate"))).over(upto).alias("x"))
 
 
-def _interval_months(state: DataFrame, eff: DataFrame) -> DataFrame:
-    """Intervals clipped to the span of x values and exploded to the months they cover."""
+# Intervals and days meet in calendar-year buckets: a long-lived membership
+# expands to one row per year it spans (not per month or day), while a return
+# row meets only the few intervals of its pair within that year.
+BUCKET_UNIT = "year"
+
+
+def _bucket(day: Column) -> Column:
+    return F.trunc(day, BUCKET_UNIT)
+
+
+def _interval_buckets(state: DataFrame, eff: DataFrame) -> DataFrame:
+    """Intervals clipped to the span of x values and exploded to the year buckets they cover."""
     lo = eff.select(F.min("x")).scalar()
     hi = eff.select(F.max("x")).scalar()
     start = F.greatest(F.col("valid_from"), lo)
     stop = F.least(F.coalesce(F.date_sub(F.col("valid_to"), 1), hi), hi)
     return (state.filter(start <= stop)
             .select(*PAIR, "valid_from", "valid_to", "weight", "active",
-                    F.explode(F.sequence(F.trunc(start, "month"), F.trunc(stop, "month"),
-                                         F.expr("INTERVAL 1 MONTH"))).alias("month")))
+                    F.explode(F.sequence(_bucket(start), _bucket(stop),
+                                         F.expr(f"INTERVAL 1 {BUCKET_UNIT.upper()}"))).alias("bucket")))
 
 
 def _covers(x: Column) -> Column:
@@ -103,12 +113,12 @@ def align_to_calendar(state: DataFrame, eff: DataFrame) -> DataFrame:
     """Every active pair's weight on every trading day, by the state at x(d).
 
     The largest intermediate of the index: one row per active pair and trading
-    day. Intervals join the broadcast calendar on the month of x.
+    day. Intervals join the broadcast calendar on the year of x.
     """
     eff = calendar_broadcast(eff.filter(F.col("x").isNotNull())
-                          .select("tradedate", "x", F.trunc("x", "month").alias("month")))
-    months = _interval_months(state.filter(F.col("active")), eff)
-    return (months.join(eff, "month")
+                             .select("tradedate", "x", _bucket(F.col("x")).alias("bucket")))
+    buckets = _interval_buckets(state.filter(F.col("active")), eff)
+    return (buckets.join(eff, "bucket")
             .filter(_covers(F.col("x")))
             .select(*PAIR, "tradedate", "weight"))
 
@@ -182,9 +192,9 @@ def weighted_numerators(state: DataFrame, daily: DataFrame, eff: DataFrame) -> D
     """``(concept, tradedate, num)``: sum of weight x return over members with a return."""
     eff_b = calendar_broadcast(eff.filter(F.col("x").isNotNull()))
     rets = (daily.join(eff_b, "tradedate")
-            .select("tradedate", "wind_code", "pct_chg", "x", F.trunc("x", "month").alias("month")))
-    months = _interval_months(state.filter(F.col("weight") != 0), eff)
-    return (rets.join(months, ["wind_code", "month"])
+            .select("tradedate", "wind_code", "pct_chg", "x", _bucket(F.col("x")).alias("bucket")))
+    buckets = _interval_buckets(state.filter(F.col("weight") != 0), eff)
+    return (rets.join(buckets, ["wind_code", "bucket"])
             .filter(_covers(F.col("x")))
             .groupBy("concept", "tradedate")
             .agg(F.sum(F.col("weight") * F.col("pct_chg")).alias("num")))
