@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thematic import schemas
 from thematic.execution import sized_broadcast
@@ -23,9 +23,7 @@ from thematic.functions import bucket_of
 from thematic.operators.catalog import theme_entries
 from thematic.operators.ingest import status_log
 from thematic.sources import sinks, vendor
-
-BUCKET = "concept_bucket"
-
+from thematic.streaming import upkeep
 
 def build_status_log(responses: DataFrame, run_time) -> DataFrame:
     """The log for every catalogue theme; failed themes are rejected whole (see ``concept_quarantine``)."""
@@ -60,9 +58,9 @@ class IncrementalStatusLog:
     the commit marks of the batch loop. The log table under ``table_path`` is
     partitioned by a hash bucket of the theme name. Each batch recomputes only
     the themes whose ids it touches (all themes when it carries a catalogue
-    response) and overwrites their buckets. Every rewritten bucket also gets a
-    marker row with a null ``seq``, so a bucket whose last theme was rejected
-    late is still replaced; :meth:`read` drops the markers.
+    response) and overwrites their buckets (see :mod:`thematic.streaming.upkeep`
+    for the marker rows that let a bucket emptied by a late rejection be
+    replaced too).
     """
 
     def __init__(self, spark: SparkSession, table_path: str, state_path: str, run_time, buckets: int = 16):
@@ -85,14 +83,7 @@ class IncrementalStatusLog:
 
     def read(self) -> DataFrame:
         """The current log, without bucket markers."""
-        schema = T.StructType(schemas.STATUS_LOG.fields + [T.StructField(BUCKET, T.IntegerType())])
-        return (self.spark.read.schema(schema).parquet(self.table_path)
-                .filter(F.col("seq").isNotNull()).select(*schemas.STATUS_LOG_COLUMNS))
-
-    def _land(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*schemas.RESPONSES.fieldNames()).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.landed_path))
+        return upkeep.read_buckets(self.spark, self.table_path, schemas.STATUS_LOG, "seq")
 
     def _affected_buckets(self, batch: DataFrame, entries: DataFrame) -> list[int]:
         if batch.filter(F.col("endpoint") == "concept_all").limit(1).count() > 0:
@@ -103,7 +94,7 @@ class IncrementalStatusLog:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of landed responses into the log."""
-        self._land(batch, batch_id)
+        upkeep.land(batch, schemas.RESPONSES.fieldNames(), self.landed_path, batch_id)
         landed = self.landed()
         entries = sized_broadcast(theme_entries(vendor.catalog_scan(landed)))
         buckets = self._affected_buckets(batch, entries)
@@ -113,15 +104,8 @@ class IncrementalStatusLog:
         ids = sized_broadcast(entries.filter(in_scope).select(F.col("id").alias("concept_id")).distinct())
         scoped = landed.filter(F.col("endpoint") == "concept_all").unionByName(
             landed.filter(F.col("endpoint") == "symbols").join(ids, "concept_id", "left_semi"))
-        log = (build_status_log(scoped, self.run_time)
-               .withColumn(BUCKET, bucket_of(F.col("concept"), buckets=self.buckets))
-               .filter(F.col(BUCKET).isin(buckets)))
-        markers = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
-        for f in schemas.STATUS_LOG.fields:
-            markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-        out = log.unionByName(markers.select(*schemas.STATUS_LOG_COLUMNS, BUCKET))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.table_path))
+        log = upkeep.with_bucket(build_status_log(scoped, self.run_time), "concept", self.buckets)
+        upkeep.overwrite_buckets(self.spark, log, schemas.STATUS_LOG, buckets, self.table_path)
 
     # Resumable batch loop -------------------------------------------------
 
