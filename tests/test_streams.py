@@ -87,3 +87,23 @@ def test_news_stream_keeps_first_copy(spark, scratch):
     runner.run_until_caught_up(source, upkeep.apply, f"{scratch}/checkpoint")
     assert sorted(upkeep.read().collect()) == sorted(nw.news_dedup(news).collect())
     assert upkeep.read().count() == 3
+
+
+def test_news_stream_resumes_from_its_checkpoint(spark, scratch):
+    t = dt.datetime(2023, 5, 1, 9)
+    # Made-up news rows landing in two runs; the second run brings a late copy and a new item.
+    first = [(1, 10, t, "A", "x", "s", "https://a.feed.example/1", t),
+             (2, 10, t, "B", "y", "s", "https://a.feed.example/2", t)]
+    second = [(1, 10, t, "A", "x", "s", "https://a.feed.example/1", t + dt.timedelta(days=300)),
+              (3, 12, t, "C", None, None, "https://a.feed.example/3", t + dt.timedelta(days=1))]
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(first, schemas.NEWS).coalesce(1).write.parquet(f"{landing}/part000")
+    upkeep = sj.NewsDedupStream(spark, f"{scratch}/table", buckets=4)
+    source = runner.landing_stream(spark, f"{landing}/*", schemas.NEWS)
+    runner.run_until_caught_up(source, upkeep.apply, f"{scratch}/checkpoint")
+    assert upkeep.read().count() == 2
+    spark.createDataFrame(second, schemas.NEWS).coalesce(1).write.parquet(f"{landing}/part001")
+    source = runner.landing_stream(spark, f"{landing}/*", schemas.NEWS)
+    runner.run_until_caught_up(source, upkeep.apply, f"{scratch}/checkpoint")
+    rows = sorted((r.news_id, r.concept_id, r.fetched_at) for r in upkeep.read().collect())
+    assert rows == [(1, 10, t), (2, 10, t), (3, 12, t + dt.timedelta(days=1))]
