@@ -37,7 +37,8 @@ def concept_lookup(catalog_entries: DataFrame, names: DataFrame) -> DataFrame:
     """
     winners = (catalog_entries.filter(F.col("name").isNotNull())
                .groupBy("name").agg(F.max_by("id", "pos").alias("id")))
-    return (names.join(winners, "name", "left")
+    requested = names.select("name").filter(F.col("name").isNotNull()).distinct()
+    return (requested.join(winners, "name", "left")
             .select("name", "id", F.col("id").isNotNull().alias("found")))
 
 

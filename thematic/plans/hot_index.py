@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from thematic.execution import sized_broadcast
 from thematic.operators import heat as ht
-from thematic.operators.catalog import concept_lookup, theme_names
+from thematic.operators.catalog import concept_lookup, names_frame, theme_names
 from thematic.schemas import HOT_INDEX_COLUMNS
 from thematic.sources import vendor
 
@@ -23,8 +23,8 @@ def hot_index_rows(responses: DataFrame, names: DataFrame, start=None, end=None)
     """Heat rows of the requested names with fill and signal, keeping ``concept_id``.
 
     The range is applied first, so filling and the 20-row warm-up restart with
-    each range. Windows run per (id, name); the heat is already hash-partitioned
-    by id, so no further shuffle is needed.
+    each range. The fill, band and signal windows run per (id, name) and share
+    one shuffle; each holds at most one row per day of the range.
     """
     entries = vendor.catalog_scan(responses)
     lookup = sized_broadcast(concept_lookup(entries, names).filter(F.col("found"))
@@ -62,6 +62,5 @@ def breakout_signals(responses: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def names_list(spark, names: Iterable[str]) -> DataFrame:
-    """A name list as a DataFrame of requested names."""
-    from thematic.operators.catalog import names_frame
+    """A name list as a DataFrame of requested names, each once."""
     return names_frame(spark, names)
