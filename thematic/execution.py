@@ -39,8 +39,10 @@ def session(app: str = "thematic", master: str | None = None, shuffle_partitions
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test), a private folder is made
-    and registered as the checkpoint folder, so later calls agree.
+    When a local-mode session (a laptop or a test) names none, a private folder
+    is made and registered as the checkpoint folder, so later calls agree. A
+    cluster session must name shared storage: a folder on the driver's disk is
+    invisible to executors and lost with the driver, so it is refused.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -48,6 +50,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, object store) for this cluster session")
     local = tempfile.mkdtemp(prefix="thematic-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
