@@ -149,43 +149,46 @@ def _theme_days(concepts: DataFrame, eff: DataFrame) -> DataFrame:
     return concepts.select("concept", F.explode(days).alias("d")).select("concept", "d.tradedate", "d.x")
 
 
-def _step_lookup(grid: DataFrame, steps: DataFrame, values: list[str]) -> DataFrame:
-    """For each grid row ``(concept, tradedate, x)``, the running ``values`` of ``steps``
-    ``(concept, day, values...)`` at the latest step day on or before x.
+def _daily_deltas(state: DataFrame) -> DataFrame:
+    """Per theme and change day: the change in total weight and in active members.
 
-    Grid and step rows are merged per theme and read with one ordered window;
-    a theme holds at most one row per trading day plus one per change day.
-    """
-    step_rows = steps.select("concept", F.col("day").alias("at"), F.lit(0).alias("kind"),
-                             F.lit(None).cast("date").alias("tradedate"), *values)
-    grid_rows = grid.select("concept", F.col("x").alias("at"), F.lit(1).alias("kind"), "tradedate",
-                            *[F.lit(None).cast(steps.schema[v].dataType).alias(v) for v in values])
-    w = (Window.partitionBy("concept").orderBy(F.col("at").asc_nulls_first(), "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = step_rows.unionByName(grid_rows)
-    filled = merged.select("concept", "kind", "tradedate", "at",
-                           *[F.last(v, ignorenulls=True).over(w).alias(v) for v in values])
-    return filled.filter(F.col("kind") == 1).select(
-        "concept", "tradedate",
-        *[F.when(F.col("at").isNotNull(), F.col(v)).alias(v) for v in values])
-
-
-def _weight_steps(state: DataFrame) -> DataFrame:
-    """Per theme and change day: total weight and active-member count from that day on.
-
-    Interval starts add and ends subtract; the running sums are exact decimals, so
-    a theme whose members all left sums to exactly zero.
+    Interval starts add and ends subtract. Sums are exact decimals, so a theme
+    whose members all left totals exactly zero. Map-side partials collapse a
+    broad theme's many intervals to one row per change day before the shuffle.
     """
     w = F.col("weight").cast(_EXACT)
-    act = F.col("active").cast("int")
+    act = F.col("active").cast("long")
     starts = state.select("concept", F.col("valid_from").alias("day"), w.alias("dw"), act.alias("dn"))
     ends = (state.filter(F.col("valid_to").isNotNull())
             .select("concept", F.col("valid_to").alias("day"), (-w).alias("dw"), (-act).alias("dn")))
-    per_day = starts.unionByName(ends).groupBy("concept", "day").agg(F.sum("dw").alias("dw"), F.sum("dn").alias("dn"))
-    upto = Window.partitionBy("concept").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.select("concept", "day",
-                          F.sum("dw").over(upto).cast(_EXACT).alias("total_weight"),
-                          F.sum("dn").over(upto).cast("long").alias("active_members"))
+    return starts.unionByName(ends).groupBy("concept", "day").agg(F.sum("dw").alias("dw"), F.sum("dn").alias("dn"))
+
+
+def _theme_day_totals(grid: DataFrame, state: DataFrame) -> DataFrame:
+    """For each grid row ``(concept, tradedate, x)``: total weight and active members at x.
+
+    Change rows and grid rows of a theme are merged and read with one running
+    sum in date order (a change on day x counts for x). A theme holds at most one
+    row per change day plus one per trading day, so the window stays bounded by
+    the calendar however many members the theme has. Days whose x is null
+    (before any event day) get null totals.
+    """
+    changes = _daily_deltas(state).select(
+        "concept", F.col("day").alias("at"), F.lit(0).alias("kind"),
+        F.lit(None).cast("date").alias("tradedate"), "dw", "dn")
+    days = grid.select("concept", F.col("x").alias("at"), F.lit(1).alias("kind"), "tradedate",
+                       F.lit(0).cast(_EXACT).alias("dw"), F.lit(0).cast("long").alias("dn"))
+    upto = (Window.partitionBy("concept").orderBy(F.col("at").asc_nulls_first(), "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = changes.unionByName(days).select(
+        "concept", "kind", "tradedate", "at",
+        F.sum("dw").over(upto).cast(_EXACT).alias("total_weight"),
+        F.sum("dn").over(upto).cast("long").alias("active_members"))
+    known = F.col("at").isNotNull()
+    return merged.filter(F.col("kind") == 1).select(
+        "concept", "tradedate",
+        F.when(known, F.col("total_weight")).alias("total_weight"),
+        F.when(known, F.col("active_members")).alias("active_members"))
 
 
 def weighted_numerators(state: DataFrame, daily: DataFrame, eff: DataFrame) -> DataFrame:
@@ -204,7 +207,7 @@ def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, cale
                    events_on: DataFrame, alignment: str = EVENT_DAY) -> DataFrame:
     """Weighted daily return of every theme on every trading day (see the module notes)."""
     eff = calendar_broadcast(effective_days(calendar, events_on, alignment))
-    grid = _step_lookup(_theme_days(concepts, eff), _weight_steps(state), ["total_weight"])
+    grid = _theme_day_totals(_theme_days(concepts, eff), state)
     nums = weighted_numerators(state, daily, eff)
     total = F.col("total_weight")
     value = (F.when(total.isNull() | (total == 0), F.lit(0.0))
@@ -217,7 +220,7 @@ def eligible_concepts(concepts: DataFrame, state: DataFrame, calendar: DataFrame
                       threshold: int = 10, alignment: str = EVENT_DAY) -> DataFrame:
     """Theme-days with more than ``threshold`` active members at x(d), whatever their similarity."""
     eff = calendar_broadcast(effective_days(calendar, events_on, alignment))
-    grid = _step_lookup(_theme_days(concepts, eff), _weight_steps(state), ["active_members"])
+    grid = _theme_day_totals(_theme_days(concepts, eff), state)
     return (grid.filter(F.col("active_members") > threshold)
             .select("concept", "tradedate", F.col("active_members").cast("long")))
 
