@@ -58,13 +58,14 @@ def _flat_catalog(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_catalog_table(spark, tables.table_path(root, "concept_catalog"))
 
 
-def _log(spark: SparkSession, root: str, run_time=RUN_TIME, checkpointed: bool = True) -> DataFrame:
-    """The event log of the landed responses, written once to the shared work folder.
-
-    Every downstream job branches from the log several times (themes, intervals,
-    event days); checkpointing it means the payloads are parsed once per job and
-    a lost executor recomputes from the written log, not from raw bodies. Jobs
-    that only store the log write it directly instead.
+def _log(spark: SparkSession, root: str, run_time=RUN_TIME, checkpointed: bool = False) -> DataFrame:
+    """The event log of the landed responses.
+
+    Jobs that branch from the log several times (themes, intervals, event days,
+    or several writes) ask for it ``checkpointed``: it is then written once to
+    the shared work folder, so the payloads are parsed once per job and a lost
+    executor recomputes from the written log, not from raw bodies. Jobs with a
+    single path from the log use it as a plain plan.
     """
     log = _build_log(_responses(spark, root), run_time)
     if not checkpointed:
@@ -74,7 +75,7 @@ def _log(spark: SparkSession, root: str, run_time=RUN_TIME, checkpointed: bool =
 
 
 def _index_inputs(spark: SparkSession, root: str, start=None, end=None) -> pix.IndexInputs:
-    return pix.IndexInputs.of(_log(spark, root), _returns(spark, root), start, end)
+    return pix.IndexInputs.of(_log(spark, root, checkpointed=True), _returns(spark, root), start, end)
 
 
 # Ingestion ----------------------------------------------------------------
@@ -134,7 +135,7 @@ def concept_quarantine(spark, root):
 def build_status_log(spark, root, run_time=RUN_TIME):
     """The membership event log, appended to a fresh status table and read back."""
     path = fresh_dir(spark, "status_log")
-    sinks.write_status_log(_log(spark, root, run_time, checkpointed=False), path)
+    sinks.write_status_log(_log(spark, root, run_time), path)
     return sinks.read_status_log(spark, path)
 
 
@@ -150,7 +151,7 @@ def status_sink(spark, root, first_run=RUN_TIME, second_run=SECOND_RUN_TIME):
 def status_log_overwrite(spark, root, run_time=RUN_TIME, table="status_log_current"):
     """Run the log build twice, each time replacing the stored log; the table holds one run."""
     base = fresh_dir(spark, "status_log_versions")
-    log = _log(spark, root, run_time, checkpointed=False)
+    log = _log(spark, root, run_time)
     replace_status_log(spark, log, table, base)
     replace_status_log(spark, log, table, base)
     return spark.table(table)
@@ -225,7 +226,7 @@ def similarity_state(spark, root):
 def build_maps(spark, root, record_date=SNAPSHOT_DATE, run_time=RUN_TIME):
     """Both maps for one date, appended to two fresh snapshot tables and read back."""
     base = fresh_dir(spark, "snapshots")
-    sinks.write_snapshots(maps.build_maps(_log(spark, root), record_date, run_time),
+    sinks.write_snapshots(maps.build_maps(_log(spark, root, checkpointed=True), record_date, run_time),
                           f"{base}/theme_stocks", f"{base}/stock_themes")
     return sinks.read_snapshots(spark, f"{base}/theme_stocks", f"{base}/stock_themes")
 
@@ -234,7 +235,7 @@ def snapshot_sink(spark, root, first=EARLIER_SNAPSHOT_DATE, second=LATER_SNAPSHO
     """Write two dates, then rerun the first: only that date's rows are replaced."""
     base = fresh_dir(spark, "snapshots")
     theme_path, stock_path = f"{base}/theme_stocks", f"{base}/stock_themes"
-    log = _log(spark, root)
+    log = _log(spark, root, checkpointed=True)
     for day in (first, second, first):
         sinks.write_snapshots(maps.build_maps(log, day, run_time), theme_path, stock_path,
                               mode=sinks.REPLACE_DATES)
@@ -243,7 +244,7 @@ def snapshot_sink(spark, root, first=EARLIER_SNAPSHOT_DATE, second=LATER_SNAPSHO
 
 def monthly_maps(spark, root, start=MONTHLY_START, end=MONTHLY_END):
     """Both maps at every month end of a range."""
-    return maps.monthly_maps(_log(spark, root), start, end)
+    return maps.monthly_maps(_log(spark, root, checkpointed=True), start, end)
 
 
 def month_ends(spark, root):
@@ -323,8 +324,9 @@ def index_level(spark, root, start=None, end=None, base=100.0):
 
 def index_slice(spark, root, start=None, end=None, concept=None, since=SLICE_FROM):
     """One theme's series from a date on; by default the first theme in code-point order."""
-    index = build_price_index(spark, root, start, end)
-    name = concept if concept is not None else mem.distinct_concepts(_log(spark, root)).select(F.min("concept")).scalar()
+    inputs = _index_inputs(spark, root, start, end)
+    index = pix.build_price_index(inputs, ix.EVENT_DAY)
+    name = concept if concept is not None else inputs.concepts.select(F.min("concept")).scalar()
     return pix.index_slice(index, name, since)
 
 
