@@ -157,7 +157,7 @@ def status_log_overwrite(spark, root, run_time=RUN_TIME, table="status_log_curre
     return spark.table(table)
 
 
-def status_log_restart(spark, root, run_time=RUN_TIME, batch_responses=8):
+def status_log_restart(spark, root, run_time=RUN_TIME, batch_responses=16):
     """Build the log incrementally in batches of rising response id, resumable from its commits."""
     base = fresh_dir(spark, "status_log_incremental")
     upkeep = IncrementalStatusLog(spark, f"{base}/table", f"{base}/state", run_time)

@@ -23,12 +23,17 @@ class IndexInputs:
 
     @classmethod
     def of(cls, log: DataFrame, returns: DataFrame, start=None, end=None) -> "IndexInputs":
-        """Event days come from the whole log, before any theme is filtered out."""
+        """Event days come from the whole log, before any theme is filtered out.
+
+        The calendar is the set of days of the daily returns, so both come from
+        one scan and one aggregation of the returns.
+        """
+        daily = ix.daily_returns(returns, start, end)
         return cls(
             concepts=distinct_concepts(log),
             state=similarity_state(daily_pair_changes(log)),
-            daily=ix.daily_returns(returns, start, end),
-            calendar=ix.trading_calendar(returns, start, end),
+            daily=daily,
+            calendar=daily.select("tradedate").distinct(),
             events_on=ix.event_days(log),
         )
 
