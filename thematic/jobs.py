@@ -421,7 +421,7 @@ def status_log_stream(spark, root, run_time=RUN_TIME):
     """Fold landed responses, read as a stream, into an incrementally kept log; return the log."""
     base = fresh_dir(spark, "status_log_stream")
     log = IncrementalStatusLog(spark, f"{base}/table", f"{base}/state", run_time)
-    source = runner.landing_stream(spark, root, schemas.RESPONSES, "vendor_responses.parquet")
+    source = runner.table_stream(spark, tables.table_path(root, "vendor_responses"), schemas.RESPONSES)
     sj.stream_status_log(source, log, f"{base}/checkpoint")
     return log.read()
 
@@ -430,7 +430,7 @@ def hot_index_stream(spark, root):
     """Keep the heat job of every catalogue theme current from streamed responses."""
     base = fresh_dir(spark, "hot_index_stream")
     upkeep = sj.IncrementalHotIndex(spark, f"{base}/table", f"{base}/state")
-    source = runner.landing_stream(spark, root, schemas.RESPONSES, "vendor_responses.parquet")
+    source = runner.table_stream(spark, tables.table_path(root, "vendor_responses"), schemas.RESPONSES)
     runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")
     return upkeep.read()
 
@@ -440,7 +440,7 @@ def price_index_stream(spark, root, run_time=RUN_TIME):
     base = fresh_dir(spark, "price_index_stream")
     events = sj.price_index_events(_log(spark, root, run_time), f"{base}/state")
     upkeep = sj.IncrementalPriceIndex(spark, events, f"{base}/table", f"{base}/state")
-    source = runner.landing_stream(spark, root, schemas.RETURNS, "stock_returns.parquet")
+    source = runner.table_stream(spark, tables.table_path(root, "stock_returns"), schemas.RETURNS)
     runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")
     return upkeep.read()
 
@@ -449,7 +449,7 @@ def news_stream_dedup(spark, root):
     """Land news from a stream, keeping the first-arriving copy of each item and theme."""
     base = fresh_dir(spark, "news_stream")
     upkeep = sj.NewsDedupStream(spark, f"{base}/table")
-    source = runner.landing_stream(spark, root, schemas.NEWS, "concept_news.parquet")
+    source = runner.table_stream(spark, tables.table_path(root, "concept_news"), schemas.NEWS)
     runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")
     return upkeep.read()
 

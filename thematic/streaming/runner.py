@@ -35,3 +35,17 @@ def start(source: DataFrame, fold: Callable[[DataFrame, int], None], checkpoint:
 def run_until_caught_up(source: DataFrame, fold: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Consume everything available, then return; restarting resumes from ``checkpoint``."""
     start(source, fold, checkpoint).awaitTermination()
+
+
+def table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stored Parquet table as a stream, whether it is one file or a folder of files.
+
+    A single file is streamed from its folder with a file-name filter; a folder
+    is streamed as is, so files landing in it later arrive as new batches.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        folder = path.rstrip("/").rsplit("/", 1)[0]
+        return landing_stream(spark, folder, schema, name, files_per_batch)
+    return landing_stream(spark, path, schema, "*", files_per_batch)
