@@ -64,7 +64,12 @@ class IncrementalHotIndex:
         if not touched:
             return
         scoped_names = names.filter(bucket.isin(touched))
-        rows = upkeep.with_bucket(hot.build_hot_index(landed, scoped_names), "concept", self.buckets)
+        # Only the heat of ids listed under the touched names is parsed again.
+        ids = (vendor.catalog_scan(landed).filter(bucket.isin(touched))
+               .select(F.col("id").alias("concept_id")).distinct())
+        scoped = landed.filter(F.col("endpoint") == "concept_all").unionByName(
+            landed.filter(F.col("endpoint") == "heat").join(ids, "concept_id", "left_semi"))
+        rows = upkeep.with_bucket(hot.build_hot_index(scoped, scoped_names), "concept", self.buckets)
         upkeep.overwrite_buckets(self.spark, rows, HOT_INDEX, touched, self.table_path)
 
 
