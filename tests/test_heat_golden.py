@@ -86,3 +86,20 @@ def test_range_tokens(daily):
     assert {(r.concept_id, r.tradedate) for r in real} == {(1, dt.date(2024, 2, 4)), (2, dt.date(2024, 2, 4))}
     with pytest.raises(ValueError):
         ht.heat_range(daily, "2fortnight", a)
+
+
+def test_hot_index_by_range_token_restarts_warm_up(spark):
+    from tests.test_ingest import body, landed
+    from thematic.operators.catalog import names_frame
+    from thematic.plans import hot_index as hot
+    start = dt.date(2023, 1, 1)
+    values = ALT + [30.0, 40.0]
+    days = [start + dt.timedelta(days=i) for i in range(len(values))]
+    heat = body([{"date": d.isoformat(), "val1": str(v), "val2": ""} for d, v in zip(days, values)])
+    resp = landed(spark, [(1, "concept_all", None, body([{"id": "5", "name": "AI 眼镜"}])), (2, "heat", 5, heat)])
+    names = names_frame(spark, ["AI 眼镜"])
+    whole = hot.build_hot_index(resp, names).orderBy("tradedate").collect()
+    assert [r.signal for r in whole][20] == 1
+    # The last week alone never completes a 20-row window, so nothing fires.
+    week = hot.build_hot_index(resp, names, token="1week", anchor=days[-1]).collect()
+    assert len(week) == 7 and sum(r.signal for r in week) == 0

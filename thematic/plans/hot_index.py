@@ -19,9 +19,13 @@ def clean_heat_of(responses: DataFrame, catalog_entries: DataFrame | None = None
     return ht.clean_heat(vendor.heat_scan(responses), sized_broadcast(theme_names(entries)))
 
 
-def hot_index_rows(responses: DataFrame, names: DataFrame, start=None, end=None) -> DataFrame:
+def hot_index_rows(responses: DataFrame, names: DataFrame, start=None, end=None,
+                   token: str | None = None, anchor=None) -> DataFrame:
     """Heat rows of the requested names with fill and signal, keeping ``concept_id``.
 
+    The rows are those of ``start..end``, or of a vendor range ``token`` (``all``,
+    ``Nyear``/``Nmonth``/``Nweek`` before ``anchor``, ``a~b`` or ``real``) when one is given.
+
     The range is applied first, so filling and the 20-row warm-up restart with
     each range. The fill, band and signal windows run per (id, name) and share
     one shuffle; each holds at most one row per day of the range.
@@ -30,6 +34,8 @@ def hot_index_rows(responses: DataFrame, names: DataFrame, start=None, end=None)
     lookup = sized_broadcast(concept_lookup(entries, names).filter(F.col("found"))
                              .select(F.col("name").alias("concept"), F.col("id").alias("concept_id")))
     heat = ht.clean_heat(vendor.heat_scan(responses))
+    if token is not None:
+        heat = ht.heat_range(heat, token, anchor)
     if start is not None:
         heat = heat.filter(F.col("tradedate") >= F.lit(str(start)).cast("date"))
     if end is not None:
@@ -40,9 +46,10 @@ def hot_index_rows(responses: DataFrame, names: DataFrame, start=None, end=None)
     return ht.shift_signal(ht.bollinger_band(filled, key), key)
 
 
-def build_hot_index(responses: DataFrame, names: DataFrame, start=None, end=None) -> DataFrame:
+def build_hot_index(responses: DataFrame, names: DataFrame, start=None, end=None,
+                    token: str | None = None, anchor=None) -> DataFrame:
     """Cleaned heat, forward-filled index and signal for each requested name (unknown names give no rows)."""
-    return hot_index_rows(responses, names, start, end).select(*HOT_INDEX_COLUMNS)
+    return hot_index_rows(responses, names, start, end, token, anchor).select(*HOT_INDEX_COLUMNS)
 
 
 def all_theme_names(responses: DataFrame) -> DataFrame:
