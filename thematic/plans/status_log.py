@@ -25,6 +25,7 @@ from thematic.operators.ingest import status_log
 from thematic.sources import sinks, vendor
 from thematic.streaming import upkeep
 
+
 def build_status_log(responses: DataFrame, run_time) -> DataFrame:
     """The log for every catalogue theme; failed themes are rejected whole (see ``concept_quarantine``)."""
     return status_log(responses, run_time)
@@ -122,7 +123,7 @@ class IncrementalStatusLog:
 
     def _commit(self, batch_id: int, last_response_id: int) -> None:
         (self.spark.createDataFrame([(batch_id, last_response_id)], "batch_id long, last_response_id long")
-         .write.mode("overwrite").json(f"{self.commits_path}/batch={batch_id}"))
+         .write.mode("errorifexists").json(f"{self.commits_path}/batch={batch_id}"))
 
     def run(self, responses: DataFrame, batch_responses: int = 1000, max_batches: int | None = None) -> int:
         """Consume landed responses in batches of rising ``response_id``, resuming after the last commit.
