@@ -132,9 +132,13 @@ class NewsDedupStream:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = nw.news_dedup(batch).withColumn(
             upkeep.BUCKET, bucket_of(F.col("news_id"), F.col("concept_id"), buckets=self.buckets))
+        touched = [r[0] for r in firsts.select(upkeep.BUCKET).distinct().collect()]
+        if not touched:
+            return
+        schema = T.StructType(schemas.NEWS.fields + [T.StructField(upkeep.BUCKET, T.IntegerType())])
         try:
-            schema = T.StructType(schemas.NEWS.fields + [T.StructField(upkeep.BUCKET, T.IntegerType())])
-            seen = self.spark.read.schema(schema).parquet(self.table_path).select(*nw.NEWS_KEY, upkeep.BUCKET)
+            seen = (self.spark.read.schema(schema).parquet(self.table_path)
+                    .filter(F.col(upkeep.BUCKET).isin(touched)).select(*nw.NEWS_KEY, upkeep.BUCKET))
             seen.limit(1).count()
         except AnalysisException:
             seen = None
