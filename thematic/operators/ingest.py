@@ -120,8 +120,9 @@ def status_log_from(payloads: DataFrame, catalog_entries: DataFrame, run_time) -
     1, 2, ... by response id, then array position. It is built from
     per-response offsets, so no single task ever holds a whole theme.
     """
-    entries = sized_broadcast(theme_entries(catalog_entries)
-                              .select(F.col("id").alias("concept_id"), F.col("name").alias("concept")))
+    # Entries only meet per-response rows here (both small), so the planner picks the join.
+    entries = (theme_entries(catalog_entries)
+               .select(F.col("id").alias("concept_id"), F.col("name").alias("concept")))
     accepted = concept_quarantine(payloads).filter(F.col("status") == "accepted").select("concept_id")
     sizes = (symbol_checks(payloads).filter(F.col("outcome") == vendor.OK)
              .join(accepted, "concept_id", "left_semi")
