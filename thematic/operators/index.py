@@ -7,7 +7,7 @@ For theme c and trading day d, with the pairs' weights taken on day x(d)::
 A member without a return that day adds nothing above but stays in the sum
 below; no members, or a zero weight sum, gives 0.0. Two alignments choose x(d):
 
-* ``event_day`` (the reference behaviour): x(d) is the latest trading day up to
+* ``event_day`` (the original job's behaviour): x(d) is the latest trading day up to
   d on which any theme has an event, so a weekend change waits for the next
   such day and membership from before the range waits for the first one;
 * ``asof``: x(d) = d.
