@@ -128,7 +128,8 @@ class IncrementalStatusLog:
     def run(self, responses: DataFrame, batch_responses: int = 1000, max_batches: int | None = None) -> int:
         """Consume landed responses in batches of rising ``response_id``, resuming after the last commit.
 
-        Each batch holds the next ``batch_responses`` distinct response ids. A
+        Each batch holds the next ``batch_responses`` landed rows by response id
+        (with any identical copies of its last id). A
         batch is committed only after its log buckets are written; a stop in
         between replays that batch, which rewrites the same partitions. Returns
         the number of batches run.
@@ -137,7 +138,8 @@ class IncrementalStatusLog:
         batch_id, last = self.committed()
         while max_batches is None or done < max_batches:
             rest = responses if last is None else responses.filter(F.col("response_id") > F.lit(last))
-            top = (rest.select("response_id").distinct().orderBy("response_id")
+            # Top-k per partition, then a merge: no shuffle of all remaining ids.
+            top = (rest.select("response_id").orderBy("response_id")
                    .limit(batch_responses).agg(F.max("response_id")).first()[0])
             if top is None:
                 break
