@@ -78,7 +78,9 @@ def effective_days(calendar: DataFrame, events_on: DataFrame, alignment: str = E
         return calendar.select("tradedate", F.col("tradedate").alias("x"))
     if alignment != EVENT_DAY:
         raise ValueError(f"unknown alignment {alignment!r}; use {EVENT_DAY!r} or {ASOF!r}")
-    marked = calendar.join(events_on.select("tradedate", F.lit(True).alias("is_event")), "tradedate", "left")
+    # Event days are distinct dates, so the table is bounded by the calendar.
+    marked = calendar.join(F.broadcast(events_on.select("tradedate", F.lit(True).alias("is_event"))),
+                           "tradedate", "left")
     upto = Window.orderBy("tradedate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return marked.select("tradedate", F.max(F.when(F.col("is_event"), F.col("tradedate"))).over(upto).alias("x"))
 
