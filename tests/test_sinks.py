@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import day
@@ -77,3 +78,13 @@ def test_late_failing_page_removes_the_theme(spark, scratch):
     upkeep.run(resp, batch_responses=3)
     assert {r.concept for r in upkeep.read().collect()} == {"AI 眼镜"}
     assert sorted(upkeep.read().collect()) == sorted(build_status_log(resp, RUN1).collect())
+
+
+def test_failed_replacement_leaves_the_log_untouched(spark, scratch):
+    resp = responses(spark)
+    replace_status_log(spark, build_status_log(resp, RUN1), "log_kept_on_failure", scratch)
+    broken = build_status_log(resp, RUN2).withColumn("sec_name", F.raise_error(F.lit("write interrupted")))
+    with pytest.raises(Exception):
+        replace_status_log(spark, broken, "log_kept_on_failure", scratch)
+    rows = spark.table("log_kept_on_failure").collect()
+    assert len(rows) == 4 and {r.updatetime for r in rows} == {dt.datetime(2025, 1, 6)}
