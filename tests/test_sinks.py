@@ -88,3 +88,12 @@ def test_failed_replacement_leaves_the_log_untouched(spark, scratch):
         replace_status_log(spark, broken, "log_kept_on_failure", scratch)
     rows = spark.table("log_kept_on_failure").collect()
     assert len(rows) == 4 and {r.updatetime for r in rows} == {dt.datetime(2025, 1, 6)}
+
+
+def test_replaying_a_batch_changes_nothing(spark, scratch):
+    resp = responses(spark)
+    upkeep = IncrementalStatusLog(spark, f"{scratch}/table", f"{scratch}/state", RUN1, buckets=4)
+    upkeep.apply(resp, 0)
+    first = sorted(upkeep.read().collect())
+    upkeep.apply(resp, 0)
+    assert sorted(upkeep.read().collect()) == first == sorted(build_status_log(resp, RUN1).collect())
