@@ -17,9 +17,9 @@ numerator joins daily returns to the intervals on ``(wind_code, year of x)``
 with a range test, so the join never degenerates into a nested loop and no
 pair-by-day table is shuffled: each joined row is summed into ``(concept, day)``
 partials on the spot. The denominator is a per-theme step function (exact
-decimal running sums of interval starts and ends) looked up on each day. The
-calendar and its x(d) map are bounded by the number of days and are broadcast
-after a size check.
+decimal running sums of interval starts and ends) read on each day by one
+running window per theme. The calendar, its x(d) map and the event days hold
+at most one row per day, so they are broadcast directly.
 """
 
 from __future__ import annotations
