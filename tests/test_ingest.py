@@ -164,3 +164,15 @@ def test_news_payloads_pass_through(spark):
             (2, "news", 7, '{"flag": 2, "msg": "denied"}')]
     got = vendor.news_payload_scan(landed(spark, rows)).collect()
     assert [(r.pos, r.record["title"]) for r in sorted(got, key=lambda r: r.pos)] == [(0, "t1"), (1, "t2")]
+
+
+def test_catalogue_reconciliation_issues(spark):
+    from thematic.operators.catalog import catalog_reconcile
+    flat = spark.createDataFrame([("AI 眼镜", 1), ("5G", 2), ("Web4.0生态", 3)], "name string, id long")
+    api = landed(spark, [(7, "concept_all", None, body([
+        {"id": "1", "name": "AI 眼镜"}, {"id": "2", "name": "5G通信"}, {"id": "2", "name": "5G"},
+        {"id": "4", "name": "新主题"}]))])
+    got = {r.id: (r.name_flat, r.names_api, r.issue)
+           for r in catalog_reconcile(flat, vendor.catalog_scan(api)).collect()}
+    assert got == {2: ("5G", "5G,5G通信", "name_differs"), 3: ("Web4.0生态", None, "missing_in_api"),
+                   4: (None, "新主题", "missing_in_flat")}
