@@ -87,3 +87,17 @@ def test_index_level_compounds_percent(spark):
                                  "concept string, tradedate date, weighted_return double")
     levels = [round(r.level, 9) for r in ix.index_level(rows).orderBy("tradedate").collect()]
     assert levels == [110.0, 55.0, 55.0]
+
+
+def test_returns_quality_and_daily_means(spark):
+    from thematic.operators.quality import returns_quality
+    nan = float("nan")
+    rows = [(day(2), "A", 1.0), (day(2), "A", 1.0), (day(2), "A", 3.0), (day(3), "A", None),
+            (day(3), "A", nan), (day(3), "B", 2.0), (day(4), "B", 5.0), (day(4), "B", None)]
+    rets = spark.createDataFrame(rows, "DATETIME date, wind_code string, PCT_CHG double")
+    report = {(r.tradedate.day, r.wind_code): (r.row_count, r.distinct_values, r.unusable)
+              for r in returns_quality(rets).collect()}
+    assert report == {(2, "A"): (3, 2, 0), (3, "A"): (2, 0, 2), (4, "B"): (2, 1, 1)}
+    means = {(r.tradedate.day, r.wind_code): r.pct_chg for r in ix.daily_returns(rets).collect()}
+    assert means == {(2, "A"): 5.0 / 3, (3, "B"): 2.0, (4, "B"): 5.0}
+    assert sorted(r.tradedate.day for r in ix.trading_calendar(rets).collect()) == [2, 3, 4]
