@@ -10,6 +10,7 @@ from thematic.llm.encoding import encode_pieces
 from thematic.llm.packing import pack_sequences
 from thematic.llm.sharding import balanced_shards
 from thematic.llm.similarity import jaccard_join
+from thematic.llm.substrings import remove_repeated_bytes, remove_repeated_words
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +48,15 @@ def piece_encoding(spark: SparkSession, folder: str, tokenizers: str | None = No
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate class and number of near copies."""
     return jaccard_join(documents(spark, folder))
+
+
+def words_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier document has."""
+    return (remove_repeated_words(documents(spark, folder), 50)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def bytes_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that start earlier in the corpus."""
+    return (remove_repeated_bytes(documents(spark, folder), 100)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
