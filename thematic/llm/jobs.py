@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thematic.llm.encoding import encode_pieces
+from thematic.llm.fingerprints import fingerprints_with_edits
+from thematic.llm.language import identify, train
 from thematic.llm.packing import pack_sequences
+from thematic.llm.quality import certified_rules
 from thematic.llm.sharding import balanced_shards
 from thematic.llm.similarity import jaccard_join
 from thematic.llm.substrings import remove_repeated_bytes, remove_repeated_words
@@ -60,3 +63,23 @@ def bytes_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 100-byte strings that start earlier in the corpus."""
     return (remove_repeated_bytes(documents(spark, folder), 100)
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, beside those of its edited text and the next document."""
+    return (fingerprints_with_edits(documents(spark, folder))
+            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                    "edited_fingerprint", "near_edited", "near_next"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text measures and whether the certified quality rules keep it."""
+    return certified_rules(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's main language, learned from two thirds of the labelled documents."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = identify(docs, train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
