@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from thematic.llm.encoding import encode_pieces
 from thematic.llm.fingerprints import fingerprints_with_edits
 from thematic.llm.language import identify, train
+from thematic.llm.lines import remove_repeated_lines
 from thematic.llm.packing import pack_sequences
 from thematic.llm.quality import certified_rules
 from thematic.llm.sharding import balanced_shards
@@ -83,3 +84,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = identify(docs, train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of three lines that an earlier document has."""
+    return remove_repeated_lines(documents(spark, folder)).select("doc_id", "text", "lines", "lines_removed")
