@@ -1,18 +1,12 @@
-"""Session set-up, shared work folders and size-checked broadcasts."""
+"""Session set-up, shared work folders and stored tables."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-# Dimension tables (calendars, theme lists, per-response offsets) are broadcast
-# only when a count shows they hold at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def session(app: str = "thematic", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs expect.
 
@@ -63,23 +57,22 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
 
-    The table is persisted and counted first; a table over the limit is returned
-    unmarked, so the join falls back to a shuffle join with adaptive skew
-    handling instead of shipping an unbounded table to every executor.
+    A lost executor then costs a read, not the work before it, and a table that
+    several steps use is computed once. Nothing stays in the session's cache, so
+    a later job reads its sources afresh.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.limit(max_rows + 1).count()
-    return F.broadcast(kept) if rows <= max_rows else kept
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def calendar_broadcast(df: DataFrame) -> DataFrame:
-    """``df`` persisted and marked for broadcast; for tables keyed by calendar day.
+    """``df`` marked for broadcast; for tables keyed by calendar day.
 
     Such a table holds at most one row per day of its date range (under 40,000
-    rows for a century), whatever the data volume, so no count is needed
-    before broadcasting it.
+    rows for a century), whatever the data volume.
     """
-    return F.broadcast(df.persist(StorageLevel.MEMORY_AND_DISK))
+    return F.broadcast(df)

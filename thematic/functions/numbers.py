@@ -3,11 +3,15 @@
 from pyspark.sql import Column, functions as F
 
 _INF = float("inf")
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def finite_double(text: Column) -> Column:
-    """``text`` read as a double; null when it is not a finite number (NaN, inf, junk)."""
-    value = text.try_cast("double")
+    """``text`` read as a double; null when it is not a finite decimal number.
+
+    The cast alone would also take type suffixes and hexadecimal floats.
+    """
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 

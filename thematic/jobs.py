@@ -21,7 +21,7 @@ from thematic.operators import ingest
 from thematic.operators import membership as mem
 from thematic.operators import news as nw
 from thematic.operators import quality
-from thematic.operators.reshape import pivot_labels, wide_matrix
+from thematic.operators.reshape import pivot_labels, union_batches, wide_matrix
 from thematic.plans import hot_index as hot
 from thematic.plans import maps
 from thematic.plans import price_index as pix
@@ -105,9 +105,9 @@ def catalog_reconcile(spark, root):
     return cat.catalog_reconcile(_flat_catalog(spark, root), vendor.catalog_scan(_responses(spark, root)))
 
 
-def concept_lookup(spark, root):
-    """Resolve every flat-catalogue name against the catalogue responses."""
-    names = cat.names_frame(spark, _flat_catalog(spark, root).select("name"))
+def concept_lookup(spark, root, names=None):
+    """Resolve the given names, or every flat-catalogue name, against the catalogue responses."""
+    names = cat.names_frame(spark, _flat_catalog(spark, root).select("name") if names is None else names)
     return cat.concept_lookup(vendor.catalog_scan(_responses(spark, root)), names)
 
 
@@ -132,11 +132,17 @@ def concept_quarantine(spark, root):
     return ingest.concept_quarantine(vendor.symbol_payloads(_responses(spark, root)))
 
 
-def build_status_log(spark, root, run_time=RUN_TIME):
-    """The membership event log, appended to a fresh status table and read back."""
-    path = fresh_dir(spark, "status_log")
-    sinks.write_status_log(_log(spark, root, run_time), path)
-    return sinks.read_status_log(spark, path)
+def build_status_log(spark, root, run_time=RUN_TIME, location=None):
+    """The membership event log, appended to the status table in ``location`` and read back.
+
+    The rejected themes are written beside it with their reasons, for this run.
+    Without a location the tables are new ones in the work folder.
+    """
+    base = location or fresh_dir(spark, "status_log")
+    sinks.write_status_log(_log(spark, root, run_time), f"{base}/log")
+    (concept_quarantine(spark, root).filter(F.col("status") == "rejected")
+     .withColumn("updatetime", F.lit(str(run_time))).write.mode("append").parquet(f"{base}/quarantine"))
+    return sinks.read_status_log(spark, f"{base}/log")
 
 
 def status_sink(spark, root, first_run=RUN_TIME, second_run=SECOND_RUN_TIME):
@@ -157,9 +163,9 @@ def status_log_overwrite(spark, root, run_time=RUN_TIME, table="status_log_curre
     return spark.table(table)
 
 
-def status_log_restart(spark, root, run_time=RUN_TIME, batch_responses=16):
-    """Build the log incrementally in batches of rising response id, resumable from its commits."""
-    base = fresh_dir(spark, "status_log_incremental")
+def status_log_restart(spark, root, run_time=RUN_TIME, batch_responses=16, location=None):
+    """Build the log in batches of rising response id; a later run with the same ``location`` resumes."""
+    base = location or fresh_dir(spark, "status_log_incremental")
     upkeep = IncrementalStatusLog(spark, f"{base}/table", f"{base}/state", run_time)
     upkeep.run(_responses(spark, root), batch_responses=batch_responses)
     return upkeep.read()
@@ -368,11 +374,11 @@ def forward_fill(spark, root):
     return heat.select("concept_id", "tradedate", ht.forward_fill(heat).alias("concept_index_filled"), "hot_index")
 
 
-def bollinger_band(spark, root, start=None, end=None):
+def bollinger_band(spark, root, start=None, end=None, lbd=ht.LAMBDA):
     """Rolling mean, deviation and upper band of each theme's heat."""
     heat = ht.clean_heat(vendor.heat_scan(_responses(spark, root)))
     heat = heat.filter(ix._in_range("tradedate", start, end))
-    return ht.bollinger_band(heat).select("concept_id", "tradedate", "hot_index", "mean", "std", "upper")
+    return ht.bollinger_band(heat, lbd=lbd).select("concept_id", "tradedate", "hot_index", "mean", "std", "upper")
 
 
 def shift_signal(spark, root, start=None, end=None):
@@ -382,9 +388,9 @@ def shift_signal(spark, root, start=None, end=None):
     return ht.shift_signal(ht.bollinger_band(heat)).select("concept_id", "tradedate", "signal")
 
 
-def build_hot_index(spark, root, start=None, end=None):
-    """Heat job for every flat-catalogue name."""
-    names = cat.names_frame(spark, _flat_catalog(spark, root).select("name"))
+def build_hot_index(spark, root, start=None, end=None, names=None):
+    """Heat job for the given theme names, or for every flat-catalogue name."""
+    names = cat.names_frame(spark, _flat_catalog(spark, root).select("name") if names is None else names)
     return hot.build_hot_index(_responses(spark, root), names, start, end)
 
 
@@ -393,9 +399,14 @@ def hot_index_all(spark, root, start=None, end=None):
     return hot.hot_index_all(_responses(spark, root), start, end)
 
 
-def signal_points(spark, root, start=None, end=None):
-    """Breakout days of every flat-catalogue name with their index values."""
-    return ht.signal_points(build_hot_index(spark, root, start, end))
+def stacked_hot_indices(spark, root):
+    """Heat job for the flat catalogue's names and for the catalogue responses' names, stacked."""
+    return union_batches([build_hot_index(spark, root), hot_index_all(spark, root)])
+
+
+def signal_points(spark, root, start=None, end=None, names=None):
+    """Breakout days of the given theme names, or of every flat-catalogue name, with their index values."""
+    return ht.signal_points(build_hot_index(spark, root, start, end, names))
 
 
 def signal_news(spark, root, start=None, end=None):
@@ -416,19 +427,21 @@ def news_dedup(spark, root):
 
 
 # Streams ------------------------------------------------------------------
+# Each keeps its tables and checkpoint under ``location``; a later run with the
+# same location goes on where the last one stopped.
 
-def status_log_stream(spark, root, run_time=RUN_TIME):
+def status_log_stream(spark, root, run_time=RUN_TIME, location=None):
     """Fold landed responses, read as a stream, into an incrementally kept log; return the log."""
-    base = fresh_dir(spark, "status_log_stream")
+    base = location or fresh_dir(spark, "status_log_stream")
     log = IncrementalStatusLog(spark, f"{base}/table", f"{base}/state", run_time)
     source = runner.table_stream(spark, tables.table_path(root, "vendor_responses"), schemas.RESPONSES)
     sj.stream_status_log(source, log, f"{base}/checkpoint")
     return log.read()
 
 
-def hot_index_stream(spark, root):
+def hot_index_stream(spark, root, location=None):
     """Keep the heat job of every catalogue theme current from streamed responses."""
-    base = fresh_dir(spark, "hot_index_stream")
+    base = location or fresh_dir(spark, "hot_index_stream")
     upkeep = sj.IncrementalHotIndex(spark, f"{base}/table", f"{base}/state")
     source = runner.table_stream(spark, tables.table_path(root, "vendor_responses"), schemas.RESPONSES)
     runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")
@@ -445,9 +458,9 @@ def price_index_stream(spark, root, run_time=RUN_TIME):
     return upkeep.read()
 
 
-def news_stream_dedup(spark, root):
+def news_stream_dedup(spark, root, location=None):
     """Land news from a stream, keeping the first-arriving copy of each item and theme."""
-    base = fresh_dir(spark, "news_stream")
+    base = location or fresh_dir(spark, "news_stream")
     upkeep = sj.NewsDedupStream(spark, f"{base}/table")
     source = runner.table_stream(spark, tables.table_path(root, "concept_news"), schemas.NEWS)
     runner.run_until_caught_up(source, upkeep.apply, f"{base}/checkpoint")

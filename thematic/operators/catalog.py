@@ -32,14 +32,14 @@ def concept_lookup(catalog_entries: DataFrame, names: DataFrame) -> DataFrame:
     """Resolve each distinct requested name to its catalogue id.
 
     For a name listed more than once the entry with the highest ``pos`` wins.
-    Names match exactly; names the catalogue lacks are reported with a null id
+    A listed name is found even when its id is not a number. Names match exactly; names the catalogue lacks are reported with a null id
     and ``found = false`` rather than dropped.
     """
     winners = (catalog_entries.filter(F.col("name").isNotNull())
-               .groupBy("name").agg(F.max_by("id", "pos").alias("id")))
+               .groupBy("name").agg(F.max_by("id", "pos").alias("id"), F.lit(True).alias("listed")))
     requested = names.select("name").filter(F.col("name").isNotNull()).distinct()
     return (requested.join(winners, "name", "left")
-            .select("name", "id", F.col("id").isNotNull().alias("found")))
+            .select("name", "id", F.coalesce("listed", F.lit(False)).alias("found")))
 
 
 def catalog_reconcile(flat_catalog: DataFrame, catalog_entries: DataFrame) -> DataFrame:

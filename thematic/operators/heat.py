@@ -95,8 +95,10 @@ def bollinger_band(heat: DataFrame, key: list[str] | None = None, lbd: float = L
     key = key or ["concept_id"]
     frame = _series(key).rowsBetween(-(rows - 1), Window.currentRow)
     full = F.count("hot_index").over(frame) == rows
-    mean = F.when(full, F.avg("hot_index").over(frame))
-    std = F.when(full, F.stddev_samp("hot_index").over(frame))
+    # The sums behind a mean round; a flat window has exactly its value as mean and no deviation.
+    low, high = F.min("hot_index").over(frame), F.max("hot_index").over(frame)
+    mean = F.when(full, F.when(low == high, low).otherwise(F.avg("hot_index").over(frame)))
+    std = F.when(full, F.when(low == high, F.lit(0.0)).otherwise(F.stddev_samp("hot_index").over(frame)))
     return (heat.withColumn("mean", mean).withColumn("std", std)
             .withColumn("upper", F.col("mean") + F.lit(lbd) * F.col("std")))
 

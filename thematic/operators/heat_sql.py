@@ -92,3 +92,7 @@ WHERE rn = 1"""
 
 NEWS_ATTENTION = """SELECT concept_id, CAST(published_at AS DATE) AS tradedate, count(DISTINCT news_id) AS items
 FROM concept_news GROUP BY concept_id, CAST(published_at AS DATE)"""
+
+# The heat job for the flat catalogue's names, then for the catalogue responses' names.
+STACKED_HOT_INDICES = ("WITH " + CLEAN_CTES + "\n" + hot_index_of("concept_catalog")
+                       + "\nUNION ALL\n" + hot_index_of("catalog"))

@@ -15,11 +15,10 @@ A theme whose payloads fail anywhere is rejected whole (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from thematic import schemas
-from thematic.execution import sized_broadcast
+from thematic.execution import stored
 from thematic.functions import is_bad_date_text, lenient_double, parse_ymd, wall_clock
 from thematic.operators.catalog import theme_entries, theme_names
 from thematic.sources import vendor
@@ -55,7 +54,7 @@ def normalize_status(symbol_records: DataFrame, catalog_entries: DataFrame) -> D
     ``concept`` is the catalogue name of the record's theme id (the highest
     ``pos`` entry when an id repeats; null when the catalogue lacks the id).
     """
-    names = sized_broadcast(theme_names(catalog_entries))
+    names = theme_names(catalog_entries)
     ev = typed_event()
     return (symbol_records.join(names, "concept_id", "left")
             .select("response_id", "pos",
@@ -129,9 +128,8 @@ def status_log_from(payloads: DataFrame, catalog_entries: DataFrame, run_time) -
              .join(entries, "concept_id")
              .select("concept", "concept_id", "response_id", "n"))
     before = Window.partitionBy("concept").orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sized_broadcast(
-        sizes.select("concept", "concept_id", "response_id",
-                     F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
+    offsets = sizes.select("concept", "concept_id", "response_id",
+                           F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     ev = typed_event()
     return (vendor.symbol_records(payloads).join(offsets, ["concept_id", "response_id"])
             .select(*[ev[c].alias(c) for c in ("wind_code", "sec_name", "tradedate", "similarity")],
@@ -144,7 +142,7 @@ def status_log(responses: DataFrame, run_time) -> DataFrame:
     """The membership event log of landed responses (see :func:`status_log_from`).
 
     The parsed symbols payloads feed three branches (checks, offsets, records),
-    so they are persisted once instead of parsing every body three times.
+    so they are stored once instead of parsing every body three times.
     """
-    payloads = vendor.symbol_payloads(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    payloads = stored(vendor.symbol_payloads(responses), "symbol_payloads")
     return status_log_from(payloads, vendor.catalog_scan(responses), run_time)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from thematic.execution import sized_broadcast
 from thematic.schemas import NEWS_COLUMNS
 
 NEWS_KEY = ["news_id", "concept_id"]
@@ -28,10 +27,10 @@ def signal_news(signals: DataFrame, news: DataFrame) -> DataFrame:
     """News items published on a theme's breakout days.
 
     ``signals`` holds ``(concept, concept_id, tradedate)``. News is first cut to
-    the signalling theme ids (a semi join against a small, size-checked list),
+    the signalling theme ids (a semi join against their distinct list),
     then de-duplicated, then matched on theme id and calendar day.
     """
-    ids = sized_broadcast(signals.select("concept_id").distinct())
+    ids = signals.select("concept_id").distinct()
     wanted = news.select("news_id", "concept_id", "published_at", "title", "fetched_at")
     firsts = (wanted.join(ids, "concept_id", "left_semi")
               .groupBy(*NEWS_KEY)

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, functions as F
 
-from thematic.execution import sized_broadcast
 from thematic.operators import heat as ht
 from thematic.operators.catalog import concept_lookup, names_frame, theme_names
 from thematic.schemas import HOT_INDEX_COLUMNS
@@ -16,7 +15,7 @@ from thematic.sources import vendor
 def clean_heat_of(responses: DataFrame, catalog_entries: DataFrame | None = None) -> DataFrame:
     """Clean heat of landed responses, labelled with catalogue names."""
     entries = catalog_entries if catalog_entries is not None else vendor.catalog_scan(responses)
-    return ht.clean_heat(vendor.heat_scan(responses), sized_broadcast(theme_names(entries)))
+    return ht.clean_heat(vendor.heat_scan(responses), theme_names(entries))
 
 
 def hot_index_rows(responses: DataFrame, names: DataFrame, start=None, end=None,
@@ -31,8 +30,8 @@ def hot_index_rows(responses: DataFrame, names: DataFrame, start=None, end=None,
     one shuffle; each holds at most one row per day of the range.
     """
     entries = vendor.catalog_scan(responses)
-    lookup = sized_broadcast(concept_lookup(entries, names).filter(F.col("found"))
-                             .select(F.col("name").alias("concept"), F.col("id").alias("concept_id")))
+    lookup = (concept_lookup(entries, names).filter(F.col("id").isNotNull())
+              .select(F.col("name").alias("concept"), F.col("id").alias("concept_id")))
     heat = ht.clean_heat(vendor.heat_scan(responses))
     if token is not None:
         heat = ht.heat_range(heat, token, anchor)

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thematic import schemas
-from thematic.execution import sized_broadcast
 from thematic.functions import bucket_of
 from thematic.operators.catalog import theme_entries
 from thematic.operators.ingest import status_log
@@ -97,12 +97,12 @@ class IncrementalStatusLog:
         """Fold one batch of landed responses into the log."""
         upkeep.land(batch, schemas.RESPONSES.fieldNames(), self.landed_path, batch_id)
         landed = self.landed()
-        entries = sized_broadcast(theme_entries(vendor.catalog_scan(landed)))
+        entries = theme_entries(vendor.catalog_scan(landed))
         buckets = self._affected_buckets(batch, entries)
         if not buckets:
             return
         in_scope = bucket_of(F.col("name"), buckets=self.buckets).isin(buckets)
-        ids = sized_broadcast(entries.filter(in_scope).select(F.col("id").alias("concept_id")).distinct())
+        ids = entries.filter(in_scope).select(F.col("id").alias("concept_id")).distinct()
         scoped = landed.filter(F.col("endpoint") == "concept_all").unionByName(
             landed.filter(F.col("endpoint") == "symbols").join(ids, "concept_id", "left_semi"))
         log = upkeep.with_bucket(build_status_log(scoped, self.run_time), "concept", self.buckets)
@@ -114,9 +114,11 @@ class IncrementalStatusLog:
         """``(next batch id, highest consumed response_id)`` from the commit marks."""
         try:
             marks = self.spark.read.schema("batch_id long, last_response_id long").json(self.commits_path)
-            row = marks.agg(F.max("batch_id"), F.max("last_response_id")).first()
-        except Exception:  # no commit yet
-            return 0, None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, None  # no commit yet
+        row = marks.agg(F.max("batch_id"), F.max("last_response_id")).first()
         if row is None or row[0] is None:
             return 0, None
         return int(row[0]) + 1, int(row[1])

@@ -76,6 +76,7 @@ def reference_queries() -> dict[str, str]:
         "shift_signal": hs.SHIFT_SIGNAL,
         "build_hot_index": hs.BUILD_HOT_INDEX,
         "hot_index_all": hs.HOT_INDEX_ALL,
+        "stacked_hot_indices": hs.STACKED_HOT_INDICES,
         "signal_points": hs.SIGNAL_POINTS,
         "signal_news": hs.SIGNAL_NEWS,
         "news_scan": hs.NEWS_SCAN,

@@ -54,6 +54,27 @@ def _is_zero(text: Column) -> Column:
     return F.coalesce(text.try_cast("double") == F.lit(0.0), F.lit(False))
 
 
+def _elements(text: Column, element: T.DataType) -> Column:
+    """A JSON array's elements, each parsed on its own, so that an odd one is null alone."""
+    return F.transform(F.from_json(text, T.ArrayType(T.StringType())), lambda one: F.from_json(one, element))
+
+
+def _payload(data_type: T.DataType, text: Column) -> Column:
+    """The body's ``data`` as ``data_type``; ``text`` is its JSON text.
+
+    One element of another kind makes Spark null the whole array; only then are
+    the elements parsed one by one.
+    """
+    typed = F.from_json("body", T.StructType([T.StructField("data", data_type)]))["data"]
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StructType):
+        return F.coalesce(typed, _elements(text, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        inner = F.from_json(text, T.StructType([T.StructField(f.name, T.StringType()) for f in data_type]))
+        return F.struct(*[F.coalesce(typed[f.name], _elements(inner[f.name], f.dataType.elementType)).alias(f.name)
+                          for f in data_type])
+    return typed
+
+
 def open_envelopes(responses: DataFrame, data_type: T.DataType | None = T.StringType(),
                    endpoint: str | None = None) -> DataFrame:
     """Classify each distinct landed body by the vendor envelope.
@@ -66,11 +87,15 @@ def open_envelopes(responses: DataFrame, data_type: T.DataType | None = T.String
     JSON text; ``None`` skips it). Only ``endpoint`` rows are read when given.
     """
     rows = responses if endpoint is None else responses.filter(F.col("endpoint") == F.lit(endpoint))
-    env = F.from_json("body", _envelope_schema(data_type), {"columnNameOfCorruptRecord": _CORRUPT})
+    # The outcome depends on the envelope alone, whatever the payload holds.
+    env = F.from_json("body", _envelope_schema(None if data_type is None else T.StringType()),
+                      {"columnNameOfCorruptRecord": _CORRUPT})
     parsed = landed_once(rows).select(
         "response_id", "endpoint", "concept_id", "request", "fetched_at", "body", env.alias("_e"))
     e = F.col("_e")
-    malformed = F.col("body").isNull() | e[_CORRUPT].isNotNull()
+    # Blank text and text behind the object pass the parser; as the one element of an array they don't.
+    one = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    malformed = F.col("body").isNull() | e[_CORRUPT].isNotNull() | ~F.coalesce(one, F.lit(False))
     # A JSON null flag parses like an absent one; only then look at the keys.
     flag_present = F.when(e["flag"].isNotNull(), F.lit(True)).otherwise(
         F.coalesce(F.array_contains(F.json_object_keys("body"), "flag"), F.lit(False)))
@@ -83,7 +108,12 @@ def open_envelopes(responses: DataFrame, data_type: T.DataType | None = T.String
                .when(F.col("outcome") == STATUS_ERROR, e["status_msg"]))
     cols = ["response_id", "endpoint", "concept_id", "request", "fetched_at", "outcome", message.alias("message")]
     if data_type is not None:
-        cols.append(F.when(F.col("outcome") == OK, e["data"]).alias("data"))
+        data = e["data"] if isinstance(data_type, T.StringType) else _payload(data_type, e["data"])
+        if isinstance(data_type, T.StringType):
+            # A payload that is itself a text comes without its quotes.
+            member = F.try_variant_get(F.try_parse_json("body"), "$.data", "variant")
+            data = F.when(F.substring(data, 1, 1).isin("[", "{") | (F.schema_of_variant(member) != "STRING"), data).otherwise(F.to_json(member))
+        cols.append(F.when(F.col("outcome") == OK, data).alias("data"))
     return out.select(*cols)
 
 

@@ -14,7 +14,9 @@ def landing_stream(spark: SparkSession, folder: str, schema: StructType, file_gl
     """Parquet files arriving in ``folder`` (those matching ``file_glob``) as a stream, oldest first."""
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", file_glob)
-              .option("latestFirst", "false"))
+              .option("latestFirst", "false")
+              # By default, files a week older than the newest one seen are never read.
+              .option("maxFileAge", "36500d"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)
