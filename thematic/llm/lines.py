@@ -50,7 +50,8 @@ def _extend_matches(span: int):
     return resolve
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                          crowd: int = 200) -> DataFrame:
     """Remove every run of ``run`` or more lines that a document with a smaller id also has.
 
     Returns all columns of ``docs`` with the text replaced, and ``lines`` and
@@ -64,7 +65,8 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id",
     documents with fewer lines than ``run`` are untouched, and rows with the same
     id never remove each other's lines.
     """
-    rule = Repeats(run, 1, symbols=_line_values, values=lambda lines: lines, resolve=_extend_matches(run), block=100_000)
+    rule = Repeats(run, 1, symbols=_line_values, values=lambda lines: lines, resolve=_extend_matches(run),
+                   block=100_000, crowd=crowd)
 
     def apply(rows):
         for *kept, text, places in rows:

@@ -24,11 +24,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
-from thematic.llm.frames import map_columns, map_rows, stored
+from thematic.execution import stored
+from thematic.llm.frames import map_columns, map_rows
 from thematic.llm.hashing import Stretches, mix, sliding_min
 
-# A gram with more rows than this is compared window by window.
-CROWD = 500
 COVERED, EDGE, CROWDED = 0, 1, 2
 
 # Pieces, in ascending id: for each, which of its windows a smaller id also has.
@@ -41,7 +40,9 @@ class Repeats:
 
     ``symbols`` turns a text into an array of symbols, ``values`` gives each
     symbol's 64-bit hash. ``within`` marks the windows that start earlier in the
-    same text; without it, only other documents count.
+    same text; without it, only other documents count. A resolver gets about
+    ``block`` symbols at once and at most ``crowd`` different pieces with one
+    gram, which must fit in a block; grams with more are compared window by window.
     """
 
     span: int
@@ -49,8 +50,9 @@ class Repeats:
     symbols: Callable[[str | None], np.ndarray]
     values: Callable[[np.ndarray], np.ndarray]
     resolve: Resolver
+    block: int
+    crowd: int
     within: Callable[[np.ndarray], np.ndarray] | None = None
-    block: int = 1_000_000  # symbols that a resolver gets at once
 
     def runs(self, values: np.ndarray):
         """Gram hash, hash of the whole stretch, first window and number of windows of every run."""
@@ -144,10 +146,11 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
     same, equal = Window.partitionBy("gram"), Window.partitionBy("gram", "whole")
     settled = (runs.withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same),
                                  "one": F.min("whole").over(same), "other": F.max("whole").over(same),
-                                 "rows": F.count("*").over(same), "first": F.min("id").over(equal)})
+                                 "first": F.min("id").over(equal)})
+               .withColumn("pieces", F.count(F.when(F.col("first") == F.col("id"), 1)).over(same))
                .withColumn("state", F.when(F.col("known") | (F.col("first") < F.col("id")), COVERED)
                            .when((F.col("low") < F.col("high")) & (F.col("one") < F.col("other")),
-                                 F.when(F.col("rows") > CROWD, CROWDED).otherwise(EDGE)))
+                                 F.when(F.col("pieces") > rule.crowd, CROWDED).otherwise(EDGE)))
                .where("state is not null").select("id", "place", "gram", "state"))
     settled = stored(settled, "repeat-runs")
 

@@ -36,7 +36,8 @@ def _match_words(span: int):
     return resolve
 
 
-def remove_repeated_words(docs: DataFrame, span: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_words(docs: DataFrame, span: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                          crowd: int = 500) -> DataFrame:
     """Remove every run of ``span`` or more words that a document with a smaller id also has.
 
     Returns ``doc_id, n_words, n_removed, kept``: the kept words joined by one
@@ -51,7 +52,7 @@ def remove_repeated_words(docs: DataFrame, span: int = 50, id_col: str = "doc_id
     the same id never remove each other's words.
     """
     rule = Repeats(span, max(1, span // 5), symbols=lambda text: word_values(_utf8(text)), values=lambda words: words,
-                   resolve=_match_words(span), block=60_000)
+                   resolve=_match_words(span), block=60_000, crowd=crowd)
     docs = texts(docs, id_col, text_col)
 
     def apply(rows):
@@ -119,7 +120,8 @@ def _again_in_text(span: int):
     return within
 
 
-def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                          crowd: int = 10_000) -> DataFrame:
     """Remove every byte of a ``span``-byte string that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same
@@ -134,7 +136,8 @@ def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_i
     id are one document each and never remove each other's bytes.
     """
     rule = Repeats(span, max(1, span * 3 // 8), symbols=lambda text: np.frombuffer(_utf8(text), np.uint8),
-                   values=lambda data: _BYTES[data], resolve=_match_bytes(span), within=_again_in_text(span))
+                   values=lambda data: _BYTES[data], resolve=_match_bytes(span), within=_again_in_text(span),
+                   block=2_000_000, crowd=crowd)
     docs = texts(docs, id_col, text_col)
 
     def apply(rows):
