@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: Arrow-batched maps and stored tables."""
+"""Helpers shared by the corpus operators: Arrow-batched maps and document columns."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from thematic.execution import fresh_dir
-
 # Rows leave a task in batches of about this many bytes, so that one batch of
 # long texts never fills a worker.
 BATCH_BYTES = 8_000_000
@@ -63,17 +61,6 @@ def map_columns(df: DataFrame, columns: Callable[[Iterator[tuple]], Iterable[tup
     return df.mapInArrow(run, kind)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    A lost executor then costs a read, not the work before it, and a table that
-    several steps use is computed once.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, text)`` of a document table, whatever other columns it has.
 

@@ -7,7 +7,8 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from thematic.llm.frames import map_rows, real_id, stored
+from thematic.execution import stored
+from thematic.llm.frames import map_rows, real_id
 from thematic.llm.hashing import Stretches, word_values
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
