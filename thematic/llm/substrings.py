@@ -81,20 +81,22 @@ def doubled_ranks(data: np.ndarray, span: int) -> np.ndarray:
     further on; the last step overlaps to end at ``span`` exactly. It stops early
     when every rank is unique. Strings are taken to go on with zeros at the end.
     """
-    rank, length = data.astype(np.int64), 1
+    rank, length = data.astype(np.uint64), 1
     while length < span:
         step = min(length, span - length)
         further = np.zeros_like(rank)
-        further[:-step] = rank[step:] + 1
-        if length < 4:
-            rank = rank * 2**(8 * length + 1) + further
+        further[:-step] = rank[step:]
+        if length <= 4:  # up to eight bytes are their own rank
+            rank = (rank << np.uint64(8 * length)) | further
         else:
-            values, rank = np.unique((rank << 32) | further, return_inverse=True)
+            if length == 8:
+                rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
+                further[:-step] = rank[step:]
+            values, rank = np.unique((rank << np.uint64(32)) | further, return_inverse=True)
             if len(values) == len(rank):
                 break
+            rank = rank.astype(np.uint64)
         length += step
-        if length == 4:
-            rank = np.unique(rank, return_inverse=True)[1]
     return rank
 
 
