@@ -7,16 +7,16 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import LongType, StringType, StructField, StructType, _parse_datatype_string
 
 # Rows leave a task in batches of about this many bytes, so that one batch of
 # long texts never fills a worker.
 BATCH_BYTES = 8_000_000
 
 
-def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str | StructType) -> DataFrame:
     """``rows`` over each partition: it takes and yields tuples, moved in Arrow batches."""
-    kind: StructType = _parse_datatype_string(schema)
+    kind: StructType = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
 
     def run(batches):
         out = to_arrow_schema(kind)
@@ -70,6 +70,35 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                        F.col(text_col).cast("string").alias("text"))
 
 
+def rewrite_texts(docs: DataFrame, places: DataFrame, rewrite: Callable[[str | None, list[int] | None], tuple | None],
+                  counts: list[str], id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with every text replaced by what ``rewrite(text, places)`` makes of it.
+
+    ``places(id, places)`` holds what is known of some documents. ``rewrite`` returns
+    the new text and one whole number for each of ``counts``, or None to leave the
+    row out. The numbers become columns where the table has none of that name.
+    """
+    # Plain names inside, so that no column of the table can clash.
+    others = [name for name in docs.columns if name != text_col]
+    inner = (docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(2**63))).alias("id"),
+                         F.struct(F.col(f"`{text_col}`").cast("string").alias("text"),
+                                  *[F.col(f"`{name}`").alias(f"c{i}") for i, name in enumerate(others)]).alias("row"))
+             .join(places, "id", "left").select("places", "row.*"))
+
+    def apply(rows):
+        for known, text, *kept in rows:
+            made = rewrite(text, known)
+            if made is not None:
+                yield *made, *kept
+
+    kind = StructType([StructField("text", StringType()), *[StructField(f"n{i}", LongType()) for i in range(len(counts))],
+                       *[StructField(f"c{i}", docs.schema[name].dataType) for i, name in enumerate(others)]])
+    place = {text_col: "text"} | {name: f"c{i}" for i, name in enumerate(others)}
+    return map_rows(inner, apply, kind).select(
+        *[F.col(place[name]).alias(name) for name in docs.columns],
+        *[F.col(f"n{i}").alias(name) for i, name in enumerate(counts) if name not in docs.columns])
+
+
 def real_id(column: str = "id"):
     """The document id as it was given, null included."""
     return F.when(F.col(column) != -(2**63), F.col(column))

@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from thematic.llm.frames import map_columns, map_rows, real_id, texts
@@ -122,3 +123,18 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return (map_rows(texts(docs, id_col, text_col), predict,
                      "id long, lang_pred string, score double, languages array<struct<lang:string,share:double>>")
             .select(real_id().alias("doc_id"), "lang_pred", "score", "languages"))
+
+
+def of_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text ``identify`` would not call ``und``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def keep(batches):
+        for batch in batches:
+            known = [bool(shared.value.mixture(text.as_py())) for text in batch.column(place)]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    # Plain names inside: a column's name may hold a dot.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-from thematic.llm.frames import map_rows, texts
+from thematic.llm.frames import rewrite_texts, texts
 from thematic.llm.hashing import Stretches, byte_values
 from thematic.llm.repeats import Repeats, covered, repeated_places
 
@@ -51,13 +51,14 @@ def _extend_matches(span: int):
 
 
 def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id", text_col: str = "text",
-                          crowd: int = 200) -> DataFrame:
+                          crowd: int = 200, keep_emptied: bool = True) -> DataFrame:
     """Remove every run of ``run`` or more lines that a document with a smaller id also has.
 
     Returns all columns of ``docs`` with the text replaced, and ``lines`` and
     ``lines_removed`` beside them when no column has these names already. Lines
     are compared without the white space at their ends; blank lines are skipped
-    over and stay. The text's other bytes do not change.
+    over and stay. The text's other bytes do not change. Without ``keep_emptied``,
+    documents that lose all their lines go.
 
     Line hashes are winnowed: the smallest hash of every ``run`` lines is a
     fingerprint, so two equal runs always share one. Positions with the same
@@ -68,28 +69,16 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id",
     rule = Repeats(run, 1, symbols=_line_values, values=lambda lines: lines, resolve=_extend_matches(run),
                    block=100_000, crowd=crowd)
 
-    def apply(rows):
-        for *kept, text, places in rows:
-            lines, full = _lines(text)
-            if not places:
-                yield *kept, text, int(full.sum()), 0
-                continue
-            gone = np.zeros(len(lines), bool)
-            gone[full] = covered(places, _line_values(text), run)
-            left = b"".join([lines[i] for i in np.flatnonzero(~gone).tolist()])
-            yield *kept, left.decode(), int(full.sum()), int(gone.sum())
-
-    places = repeated_places(texts(docs, id_col, text_col), rule)
-    # Plain names inside, so that no column of the table can clash.
-    others = [name for name in docs.columns if name != text_col]
-    inner = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"),
-                         F.struct(*[F.col(f"`{name}`").alias(f"c{i}") for i, name in enumerate(others)]).alias("others"),
-                         F.col(text_col).cast("string").alias("text"))
-             .join(places, "id", "left"))
-    fields = [f"c{i}" for i in range(len(others))]
-    kinds = ", ".join(f"{field} {docs.schema[name].dataType.simpleString()}" for field, name in zip(fields, others))
-    done = map_rows(inner.select("others.*", "text", "places"), apply,
-                    f"{kinds}, text string, lines long, lines_removed long")
-    counts = [F.col(name) for name in ("lines", "lines_removed") if name not in docs.columns]
-    renamed = {name: F.col(field).alias(name) for field, name in zip(fields, others)} | {text_col: F.col("text").alias(text_col)}
-    return done.select(*[renamed[name] for name in docs.columns], *counts)
+    def rewrite(text, places):
+        lines, full = _lines(text)
+        if not places:
+            return text, int(full.sum()), 0
+        gone = np.zeros(len(lines), bool)
+        gone[full] = covered(places, _line_values(text), run)
+        if not keep_emptied and (gone == full).all() and gone.any():
+            return None
+        left = b"".join([lines[i] for i in np.flatnonzero(~gone).tolist()])
+        return left.decode(), int(full.sum()), int(gone.sum())
+
+    return rewrite_texts(docs, repeated_places(texts(docs, id_col, text_col), rule), rewrite, ["lines", "lines_removed"],
+                         id_col, text_col)

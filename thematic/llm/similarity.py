@@ -25,6 +25,11 @@ def _signed(values: np.ndarray) -> list[int]:
     return values.view(np.int64).tolist()
 
 
+def set_hash(grams: np.ndarray) -> int:
+    """One number for a set of n-gram hashes, whatever their order."""
+    return int((grams.sum(dtype=np.uint64) ^ np.uint64(len(grams))).view(np.int64))
+
+
 def _group_rows(rows, width: int):
     """Consecutive rows that agree in their first ``width`` values, as ``(key, rows)``."""
     held, key = [], None
@@ -38,22 +43,11 @@ def _group_rows(rows, width: int):
         yield key, held
 
 
-def jaccard_join(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.999,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Link documents whose sets of ``words``-grams have a Jaccard similarity of ``threshold`` or more.
-
-    Returns one row per document: ``doc_id``; ``class_id``, the smallest id among
-    the documents reachable over links; ``n_links``, the number of documents
-    linked to it directly.
+def _classes(docs: DataFrame, threshold: float, words: int, recall: float) -> DataFrame:
+    """``(id, mark, component, class_id, n_links)`` for every row of ``docs(id, mark, text)``.
 
-    Documents with equal n-gram sets form one node, so copies are never paired
-    with each other. Nodes meet on the hashes of MinHash bands, sized for
-    ``recall`` at the threshold, and each pair is verified once, on the full
-    sets, in the first band that it shares. Large buckets are cut into blocks
-    and every pair of blocks is a group of its own, so no task holds a hot
-    bucket; pairs stay inside the tasks, which return counts and a spanning set
-    of links. A text shorter than ``words`` is one n-gram; texts without words
-    (null, empty, white space) link to nothing. An empty table gives no rows.
+    A node is a set of n-grams, named by its hash, so that texts which share an id
+    stay apart. Texts without words have no component.
     """
     bands, rows = band_plan(threshold, recall)
     factors = np.random.default_rng(5).integers(0, 2**32, (2, bands * rows, 1), dtype=np.uint32)
@@ -61,23 +55,24 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
     cuts = np.arange(0, bands * rows, rows)
 
     def sign(batch):
-        for key, text in batch:
+        for key, mark, text in batch:
             grams = np.unique(shingles((text or "").encode("utf-8", "replace"), words))
             if not len(grams):
-                yield key, None, None
+                yield key, mark, None, None
                 continue
             short = (grams >> np.uint64(32)).astype(np.uint32)
             low = np.full(bands * rows, 2**32 - 1, np.uint32)
             for at in range(0, len(short), 4096):
                 low = np.minimum(low, (factors[0] * short[at:at + 4096] + factors[1]).min(axis=1))
             band = Stretches(np.append(low.astype(np.uint64), np.arange(bands, dtype=np.uint64)))(cuts, cuts + rows)
-            yield key, int((grams.sum(dtype=np.uint64) ^ np.uint64(len(grams))).view(np.int64)), _signed(band)
+            yield key, mark, set_hash(grams), _signed(band)
 
-    signed = stored(map_rows(texts(docs, id_col, text_col), sign, "id long, grams long, bands array<long>"), "signatures")
-    nodes = (signed.where("grams is not null").groupBy("grams")
-             .agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    signed = stored(map_rows(docs.select("id", "mark", "text"), sign, "id long, mark long, node long, bands array<long>"),
+                    "signatures")
+    nodes = (signed.where("node is not null").groupBy("node")
+             .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     # One row per node: copies of a row may repeat an id, so the row is picked, not joined for.
-    first = (signed.join(nodes, "grams").where("id = node").dropDuplicates(["grams"])
+    first = (signed.join(nodes, "node").where("id = first").dropDuplicates(["node"])
              .select("node", "copies", "bands"))
     members = first.select("node", "copies", "bands", F.posexplode("bands").alias("band", "bucket"))
     crowds = members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -111,13 +106,11 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
     def gather(batch):
         for key, text in batch:
             grams = np.unique(shingles((text or "").encode("utf-8", "replace"), words))
-            yield key, int((grams.sum(dtype=np.uint64) ^ np.uint64(len(grams))).view(np.int64)), grams.tobytes()
+            yield set_hash(grams), grams.tobytes()
 
-    compared = (texts(docs, id_col, text_col)
-                .join(wanted.select("node").distinct().withColumnRenamed("node", "id"), "id", "left_semi"))
-    sets = (map_rows(compared, gather, "node long, grams long, content binary")
-            .join(nodes.select("node", "grams"), ["node", "grams"], "left_semi")
-            .dropDuplicates(["node", "grams"]).select("node", "content"))
+    holders = nodes.join(wanted.select("node").distinct(), "node").select(F.col("first").alias("id"))
+    sets = (map_rows(docs.join(holders, "id", "left_semi").select("id", "text"), gather, "node long, content binary")
+            .dropDuplicates(["node"]))
 
     def verify(batch):
         for key, held in _group_rows(batch, 4):
@@ -149,11 +142,52 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
                             "node long, other long, linked long"), "links")
     groups = components(found.where("node <> other").select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("node").agg(F.sum("linked").alias("linked"))
-    known = (nodes.join(counts, "node", "left").join(groups, "node", "left")
-             .select("grams", F.coalesce("component", "node").alias("class_id"),
+    lowest = nodes.join(groups, "node").groupBy("component").agg(F.min("first").alias("class_id"))
+    known = (nodes.join(counts, "node", "left").join(groups.join(lowest, "component"), "node", "left")
+             .select("node", F.coalesce("component", "node").alias("component"), F.coalesce("class_id", "first").alias("class_id"),
                      (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    # Texts without words have no hash; each gets one of its own, so that they don't meet in one task.
-    alone = signed.select("id", "grams").where("grams is null").select(
-        real_id().alias("doc_id"), real_id().alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return (signed.select("id", "grams").where("grams is not null").join(known, "grams")
-            .select(real_id().alias("doc_id"), real_id("class_id").alias("class_id"), "n_links").unionByName(alone))
+    # Texts without words have no hash and skip the join, so that they don't meet in one task.
+    alone = signed.where("node is null").select(
+        "id", "mark", F.lit(None).cast("long").alias("component"), F.col("id").alias("class_id"),
+        F.lit(0).cast("long").alias("n_links"))
+    return (signed.select("id", "mark", "node").where("node is not null").join(known, "node")
+            .select("id", "mark", "component", "class_id", "n_links").unionByName(alone))
+
+
+def jaccard_join(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.999,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Link documents whose sets of ``words``-grams have a Jaccard similarity of ``threshold`` or more.
+
+    Returns one row per document: ``doc_id``; ``class_id``, the smallest id among
+    the documents reachable over links; ``n_links``, the number of documents
+    linked to it directly.
+
+    Documents with equal n-gram sets form one node, so copies are never paired
+    with each other. Nodes meet on the hashes of MinHash bands, sized for
+    ``recall`` at the threshold, and each pair is verified once, on the full
+    sets, in the first band that it shares. Large buckets are cut into blocks
+    and every pair of blocks is a group of its own, so no task holds a hot
+    bucket; pairs stay inside the tasks, which return counts and a spanning set
+    of links. A text shorter than ``words`` is one n-gram; texts without words
+    (null, empty, white space) link to nothing. Rows with the same id are
+    documents of their own; a null id sorts first. An empty table gives no rows.
+    """
+    rows = texts(docs, id_col, text_col).withColumn("mark", F.lit(0).cast("long"))
+    return (_classes(rows, threshold, words, recall)
+            .select(real_id().alias("doc_id"), real_id("class_id").alias("class_id"), "n_links"))
+
+
+def one_of_each(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.999,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of every class of ``jaccard_join``, one with the smallest id.
+
+    Texts without words are no copies of each other and stay, but of rows that
+    repeat both id and text, one stays.
+    """
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    classes = _classes(texts(docs, id_col, text_col).withColumn("mark", F.xxhash64("text")), threshold, words, recall)
+    first = classes.where("component is not null").groupBy("component").agg(F.min(F.struct("id", "mark")).alias("one"))
+    kept = first.select("one.*").unionByName(classes.where("component is null").select("id", "mark").distinct())
+    rows = docs.select(row, F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(2**63))).alias("id"),
+                       F.xxhash64(F.col(f"`{text_col}`").cast("string")).alias("mark"))
+    return rows.join(kept, ["id", "mark"], "left_semi").dropDuplicates(["id", "mark"]).select("row.*")

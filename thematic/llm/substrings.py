@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from thematic.llm.automaton import SuffixAutomaton
-from thematic.llm.frames import map_rows, real_id, texts
+from thematic.llm.frames import map_rows, real_id, rewrite_texts, texts
 from thematic.llm.hashing import _BYTES, word_bounds, word_values
 from thematic.llm.repeats import Repeats, covered, repeated_places
 
@@ -122,6 +122,12 @@ def _again_in_text(span: int):
     return within
 
 
+def _byte_rule(span: int, crowd: int) -> Repeats:
+    return Repeats(span, max(1, span * 3 // 8), symbols=lambda text: np.frombuffer(_utf8(text), np.uint8),
+                   values=lambda data: _BYTES[data], resolve=_match_bytes(span), within=_again_in_text(span),
+                   block=2_000_000, crowd=crowd)
+
+
 def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_id", text_col: str = "text",
                           crowd: int = 10_000) -> DataFrame:
     """Remove every byte of a ``span``-byte string that also starts earlier in the corpus.
@@ -137,9 +143,6 @@ def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_i
     equal are sorted together. A null text is empty; rows with the same
     id are one document each and never remove each other's bytes.
     """
-    rule = Repeats(span, max(1, span * 3 // 8), symbols=lambda text: np.frombuffer(_utf8(text), np.uint8),
-                   values=lambda data: _BYTES[data], resolve=_match_bytes(span), within=_again_in_text(span),
-                   block=2_000_000, crowd=crowd)
     docs = texts(docs, id_col, text_col)
 
     def apply(rows):
@@ -153,7 +156,26 @@ def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_i
             runs = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
             yield key, len(data), int(gone.sum()), runs, symbols[~gone].tobytes()
 
-    joined = docs.join(repeated_places(docs, rule), "id", "left")
+    joined = docs.join(repeated_places(docs, _byte_rule(span, crowd)), "id", "left")
     return (map_rows(joined.select("id", "text", "places"), apply,
                      "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .select(real_id().alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
+
+
+def cut_repeated_passages(docs: DataFrame, span: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                          crowd: int = 10_000) -> DataFrame:
+    """``docs``, all its columns, without the strings that ``remove_repeated_bytes`` removes.
+
+    A character that a cut runs through goes whole. Documents of which only white
+    space is left go; those without a repeat stay as they are, null texts included.
+    """
+    def rewrite(text, places):
+        if not places:
+            return (text,)
+        symbols = np.frombuffer(_utf8(text), np.uint8)
+        gone = covered(places, _BYTES[symbols], span)
+        left = symbols[~gone].tobytes().decode("utf-8", "ignore")
+        return (left,) if left.strip() or not gone.any() else None
+
+    return rewrite_texts(docs, repeated_places(texts(docs, id_col, text_col), _byte_rule(span, crowd)), rewrite, [],
+                         id_col, text_col)
