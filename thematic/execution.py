@@ -69,6 +69,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` in which column names that differ by case are different."""
+    exact = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if exact.conf.isModifiable(name):
+            exact.conf.set(name, value)
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
+
+
 def calendar_broadcast(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast; for tables keyed by calendar day.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thematic import schemas
-from thematic.execution import fresh_dir, work_dir
+from thematic.execution import exact_names, fresh_dir, work_dir
 from thematic.operators import catalog as cat
 from thematic.operators import heat as ht
 from thematic.operators import index as ix
@@ -21,7 +21,7 @@ from thematic.operators import ingest
 from thematic.operators import membership as mem
 from thematic.operators import news as nw
 from thematic.operators import quality
-from thematic.operators.reshape import pivot_labels, union_batches, wide_matrix
+from thematic.operators.reshape import union_batches
 from thematic.plans import hot_index as hot
 from thematic.plans import maps
 from thematic.plans import price_index as pix
@@ -163,7 +163,7 @@ def status_log_overwrite(spark, root, run_time=RUN_TIME, table="status_log_curre
     return spark.table(table)
 
 
-def status_log_restart(spark, root, run_time=RUN_TIME, batch_responses=16, location=None):
+def status_log_restart(spark, root, run_time=RUN_TIME, batch_responses=1000, location=None):
     """Build the log in batches of rising response id; a later run with the same ``location`` resumes."""
     base = location or fresh_dir(spark, "status_log_incremental")
     upkeep = IncrementalStatusLog(spark, f"{base}/table", f"{base}/state", run_time)
@@ -308,8 +308,7 @@ def concept_return(spark, root, start=None, end=None):
 
 def alignment_gap(spark, root, start=None, end=None):
     """Theme-days where the two alignments give different returns."""
-    inputs = _index_inputs(spark, root, start, end)
-    return ix.alignment_gap(pix.build_price_index(inputs, ix.EVENT_DAY), pix.build_price_index(inputs, ix.ASOF))
+    return pix.alignment_gap(_index_inputs(spark, root, start, end))
 
 
 def eligible_concepts(spark, root, start=None, end=None, threshold=ELIGIBLE_THRESHOLD):
@@ -338,15 +337,14 @@ def index_slice(spark, root, start=None, end=None, concept=None, since=SLICE_FRO
 
 def wide_matrix_job(spark, root, start=None, end=None):
     """The index as a day-by-theme matrix."""
-    index = build_price_index(spark, root, start, end)
-    return wide_matrix(index, "concept", "weighted_return", pivot_labels(index, "concept"))
+    return pix.price_index_wide(build_price_index(spark, root, start, end))
 
 
 def price_index_wide_store(spark, root, start=None, end=None):
     """Store the wide index table and return it as stored."""
     path = fresh_dir(spark, "price_index_wide")
     pix.store_price_index_wide(build_price_index(spark, root, start, end), path)
-    return spark.read.parquet(path)
+    return exact_names(spark).read.parquet(path)
 
 
 def index_table_scan(spark, root, start=None, end=None):
@@ -448,9 +446,12 @@ def hot_index_stream(spark, root, location=None):
     return upkeep.read()
 
 
-def price_index_stream(spark, root, run_time=RUN_TIME):
-    """Keep every theme's weighted return current from streamed daily returns."""
-    base = fresh_dir(spark, "price_index_stream")
+def price_index_stream(spark, root, run_time=RUN_TIME, location=None):
+    """Keep every theme's weighted return current from streamed daily returns.
+
+    The membership events are those of the first run in ``location``.
+    """
+    base = location or fresh_dir(spark, "price_index_stream")
     events = sj.price_index_events(_log(spark, root, run_time), f"{base}/state")
     upkeep = sj.IncrementalPriceIndex(spark, events, f"{base}/table", f"{base}/state")
     source = runner.table_stream(spark, tables.table_path(root, "stock_returns"), schemas.RETURNS)

@@ -32,7 +32,12 @@ from thematic.operators.membership import PAIR
 
 EVENT_DAY = "event_day"
 ASOF = "asof"
-_EXACT = "decimal(38,18)"
+
+# Weights are summed exactly, in one column per order of magnitude: a very large
+# or very small similarity then neither overflows nor rounds the others away.
+# Beyond _MOST, where a member outweighs all others anyway, weights count as _MOST.
+_EXACT = {"huge": "decimal(38,0)", "plain": "decimal(38,18)", "tiny": "decimal(38,38)"}
+_HUGE, _TINY, _MOST = 1e16, 1e-9, 1e28
 
 
 def _usable(col: str = "PCT_CHG") -> Column:
@@ -158,12 +163,17 @@ def _daily_deltas(state: DataFrame) -> DataFrame:
     whose members all left totals exactly zero. Map-side partials collapse a
     broad theme's many intervals to one row per change day before the shuffle.
     """
-    w = F.col("weight").cast(_EXACT)
-    act = F.col("active").cast("long")
-    starts = state.select("concept", F.col("valid_from").alias("day"), w.alias("dw"), act.alias("dn"))
-    ends = (state.filter(F.col("valid_to").isNotNull())
-            .select("concept", F.col("valid_to").alias("day"), (-w).alias("dw"), (-act).alias("dn")))
-    return starts.unionByName(ends).groupBy("concept", "day").agg(F.sum("dw").alias("dw"), F.sum("dn").alias("dn"))
+    size, act = F.abs("weight"), F.col("active").cast("long")
+    inside = {"huge": size >= _HUGE, "plain": (size >= _TINY) & (size < _HUGE), "tiny": size < _TINY}
+
+    def change(day: str, sign: int) -> list[Column]:
+        sums = [F.when(inside[name], (sign * F.col("weight")).cast(kind)).otherwise(F.lit(0).cast(kind)).alias(name)
+                for name, kind in _EXACT.items()]
+        return [F.col("concept"), F.col(day).alias("day"), *sums, (sign * act).alias("dn")]
+
+    starts = state.select(*change("valid_from", 1))
+    ends = state.filter(F.col("valid_to").isNotNull()).select(*change("valid_to", -1))
+    return starts.unionByName(ends).groupBy("concept", "day").agg(*[F.sum(name).alias(name) for name in (*_EXACT, "dn")])
 
 
 def _theme_day_totals(grid: DataFrame, state: DataFrame) -> DataFrame:
@@ -177,14 +187,16 @@ def _theme_day_totals(grid: DataFrame, state: DataFrame) -> DataFrame:
     """
     changes = _daily_deltas(state).select(
         "concept", F.col("day").alias("at"), F.lit(0).alias("kind"),
-        F.lit(None).cast("date").alias("tradedate"), "dw", "dn")
+        F.lit(None).cast("date").alias("tradedate"), *_EXACT, "dn")
     days = grid.select("concept", F.col("x").alias("at"), F.lit(1).alias("kind"), "tradedate",
-                       F.lit(0).cast(_EXACT).alias("dw"), F.lit(0).cast("long").alias("dn"))
+                       *[F.lit(0).cast(kind).alias(name) for name, kind in _EXACT.items()],
+                       F.lit(0).cast("long").alias("dn"))
     upto = (Window.partitionBy("concept").orderBy(F.col("at").asc_nulls_first(), "kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tiny, plain, huge = (F.sum(name).over(upto).cast("double") for name in ("tiny", "plain", "huge"))
     merged = changes.unionByName(days).select(
         "concept", "kind", "tradedate", "at",
-        F.sum("dw").over(upto).cast(_EXACT).alias("total_weight"),
+        (tiny + plain + huge).alias("total_weight"),
         F.sum("dn").over(upto).cast("long").alias("active_members"))
     known = F.col("at").isNotNull()
     return merged.filter(F.col("kind") == 1).select(
@@ -205,15 +217,23 @@ def weighted_numerators(state: DataFrame, daily: DataFrame, eff: DataFrame) -> D
             .agg(F.sum(F.col("weight") * F.col("pct_chg")).alias("num")))
 
 
-def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, calendar: DataFrame,
-                   events_on: DataFrame, alignment: str = EVENT_DAY) -> DataFrame:
-    """Weighted daily return of every theme on every trading day (see the module notes)."""
-    eff = calendar_broadcast(effective_days(calendar, events_on, alignment))
+def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, eff: DataFrame,
+                   more_than: int | None = None) -> DataFrame:
+    """Weighted return of every theme on every day of ``eff`` (see the module notes).
+
+    ``eff`` comes from :func:`effective_days`; it may hold a part of the calendar,
+    and then only those days are computed. With ``more_than``, theme-days with
+    that many active members or fewer are left out.
+    """
+    eff = calendar_broadcast(eff)
+    state = state.withColumn("weight", F.greatest(F.least("weight", F.lit(_MOST)), F.lit(-_MOST)))
     grid = _theme_day_totals(_theme_days(concepts, eff), state)
+    if more_than is not None:
+        grid = grid.filter(F.col("active_members") > more_than)
     nums = weighted_numerators(state, daily, eff)
     total = F.col("total_weight")
     value = (F.when(total.isNull() | (total == 0), F.lit(0.0))
-             .otherwise(F.coalesce(F.col("num"), F.lit(0.0)) / total.cast("double")))
+             .otherwise(F.coalesce(F.col("num"), F.lit(0.0)) / total))
     return (grid.join(nums, ["concept", "tradedate"], "left")
             .select("concept", "tradedate", value.alias("weighted_return")))
 

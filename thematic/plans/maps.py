@@ -53,25 +53,6 @@ def _months_between(lo, hi, first_end: dt.date, last_end: dt.date):
                                           lambda m: (m >= lo) & (m <= stop)))
 
 
-def _snapshot_bounds(start, end) -> tuple[dt.date, dt.date] | None:
-    s, e = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
-    if s > e:
-        return None
-    first = _last_day(s)
-    cur, last = s.replace(day=1), first
-    while True:
-        nxt = cur + dt.timedelta(days=32)
-        if nxt > e:
-            break
-        cur, last = nxt.replace(day=1), _last_day(nxt)
-    return first, last
-
-
-def _last_day(d: dt.date) -> dt.date:
-    nxt = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return nxt - dt.timedelta(days=1)
-
-
 def monthly_maps(log: DataFrame, start, end) -> DataFrame:
     """Both maps at every month end of ``start``..``end`` (the last may fall after ``end``).
 
@@ -82,10 +63,9 @@ def monthly_maps(log: DataFrame, start, end) -> DataFrame:
     event day. A theme appears from the month end after its first event, with
     '' and 0 when it has no members.
     """
-    bounds = _snapshot_bounds(start, end)
-    if bounds is None:
+    first_end, last_end = month_end_dates(log.sparkSession, start, end).agg(F.min("month_end"), F.max("month_end")).first()
+    if first_end is None:
         return log.sparkSession.createDataFrame([], "kind string, map_key string, members string, count int, record_date date")
-    first_end, last_end = bounds
     dated = log.filter(F.col("tradedate").isNotNull() & F.col("concept").isNotNull())
 
     pair_first = (dated.groupBy(*PAIR)
