@@ -56,7 +56,8 @@ def test_alignment_gap_reports_the_weekend_change(g1_log, returns):
 def test_shares_sum_to_one_and_ignore_scale(spark, g1_log, returns):
     from pyspark.sql import functions as F
     inputs = pix.IndexInputs.of(g1_log, returns, day(2), day(11))
-    shares = ix.concept_weights(pix.aligned_weights(inputs))
+    shares = ix.concept_weights(pix.aligned_weights(inputs),
+                                ix.theme_totals(inputs.concepts, inputs.state, inputs.effective()))
     sums = shares.filter(F.col("share").isNotNull()).groupBy("concept", "tradedate").agg(F.sum("share").alias("s"))
     assert all(abs(r.s - 1) < 1e-12 for r in sums.collect())
     scaled = g1_log.withColumn("similarity", F.col("similarity") * 3)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thematic import schemas
-from thematic.execution import exact_names, fresh_dir, work_dir
+from thematic.execution import exact_names, fresh_dir, stored, work_dir
 from thematic.operators import catalog as cat
 from thematic.operators import heat as ht
 from thematic.operators import index as ix
@@ -287,7 +287,9 @@ def align_to_calendar(spark, root, start=None, end=None):
 
 def concept_weights(spark, root, start=None, end=None):
     """Each aligned pair's share of its theme's weight per day."""
-    return ix.concept_weights(pix.aligned_weights(_index_inputs(spark, root, start, end)))
+    inputs = _index_inputs(spark, root, start, end)
+    return ix.concept_weights(pix.aligned_weights(inputs),
+                              ix.theme_totals(inputs.concepts, inputs.state, inputs.effective()))
 
 
 def return_contributions(spark, root, start=None, end=None):
@@ -409,7 +411,8 @@ def signal_points(spark, root, start=None, end=None, names=None):
 
 def signal_news(spark, root, start=None, end=None):
     """News published on each theme's breakout days."""
-    return nw.signal_news(hot.breakout_signals(_responses(spark, root), start, end), _news(spark, root))
+    signals = stored(hot.breakout_signals(_responses(spark, root), start, end), "breakouts")
+    return nw.signal_news(signals, _news(spark, root))
 
 
 # News ---------------------------------------------------------------------

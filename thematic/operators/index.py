@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from thematic.execution import calendar_broadcast
 from thematic.functions import as_date
-from thematic.operators.membership import PAIR
+from thematic.operators.membership import PAIR, daily_pair_changes, similarity_state
 
 EVENT_DAY = "event_day"
 ASOF = "asof"
@@ -66,6 +66,12 @@ def trading_calendar(returns: DataFrame, start=None, end=None) -> DataFrame:
             .select(F.col("DATETIME").alias("tradedate")).distinct())
 
 
+def index_weights(log: DataFrame) -> DataFrame:
+    """Validity intervals of every pair's weight, within the bounds that a total can hold."""
+    return (similarity_state(daily_pair_changes(log))
+            .withColumn("weight", F.greatest(F.least("weight", F.lit(_MOST)), F.lit(-_MOST))))
+
+
 def event_days(log: DataFrame) -> DataFrame:
     """Distinct days on which any theme has an event (rows with a code and a date)."""
     return (log.filter(F.col("tradedate").isNotNull() & F.col("wind_code").isNotNull())
@@ -130,16 +136,15 @@ def align_to_calendar(state: DataFrame, eff: DataFrame) -> DataFrame:
             .select(*PAIR, "tradedate", "weight"))
 
 
-def concept_weights(aligned: DataFrame) -> DataFrame:
+def concept_weights(aligned: DataFrame, totals: DataFrame) -> DataFrame:
     """Each aligned pair's share of its theme's weight that day; null when the day's total is 0.
 
-    Totals are aggregated (with map-side partials) and joined back, so a broad
-    theme's day is never buffered whole in one window.
+    ``totals`` comes from :func:`theme_totals`, so the pair-by-day rows are neither
+    summed nor computed a second time.
     """
-    totals = aligned.groupBy("concept", "tradedate").agg(F.sum("weight").alias("total"))
     return (aligned.join(totals, ["concept", "tradedate"])
             .select(*PAIR, "tradedate",
-                    F.when(F.col("total") != 0, F.col("weight") / F.col("total")).alias("share")))
+                    F.when(F.col("total_weight") != 0, F.col("weight") / F.col("total_weight")).alias("share")))
 
 
 def return_contributions(aligned: DataFrame, daily: DataFrame) -> DataFrame:
@@ -205,6 +210,11 @@ def _theme_day_totals(grid: DataFrame, state: DataFrame) -> DataFrame:
         F.when(known, F.col("active_members")).alias("active_members"))
 
 
+def theme_totals(concepts: DataFrame, state: DataFrame, eff: DataFrame) -> DataFrame:
+    """``(concept, tradedate, total_weight, active_members)`` of every theme on every day of ``eff``."""
+    return _theme_day_totals(_theme_days(concepts, eff), state)
+
+
 def weighted_numerators(state: DataFrame, daily: DataFrame, eff: DataFrame) -> DataFrame:
     """``(concept, tradedate, num)``: sum of weight x return over members with a return."""
     eff_b = calendar_broadcast(eff.filter(F.col("x").isNotNull()))
@@ -226,8 +236,7 @@ def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, eff:
     that many active members or fewer are left out.
     """
     eff = calendar_broadcast(eff)
-    state = state.withColumn("weight", F.greatest(F.least("weight", F.lit(_MOST)), F.lit(-_MOST)))
-    grid = _theme_day_totals(_theme_days(concepts, eff), state)
+    grid = theme_totals(concepts, state, eff)
     if more_than is not None:
         grid = grid.filter(F.col("active_members") > more_than)
     nums = weighted_numerators(state, daily, eff)
@@ -242,7 +251,7 @@ def eligible_concepts(concepts: DataFrame, state: DataFrame, calendar: DataFrame
                       threshold: int = 10, alignment: str = EVENT_DAY) -> DataFrame:
     """Theme-days with more than ``threshold`` active members at x(d), whatever their similarity."""
     eff = calendar_broadcast(effective_days(calendar, events_on, alignment))
-    grid = _theme_day_totals(_theme_days(concepts, eff), state)
+    grid = theme_totals(concepts, state, eff)
     return (grid.filter(F.col("active_members") > threshold)
             .select("concept", "tradedate", F.col("active_members").cast("long")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thematic.execution import exact_names, fresh_dir, stored
 from thematic.operators import index as ix
-from thematic.operators.membership import daily_pair_changes, distinct_concepts, similarity_state
+from thematic.operators.membership import distinct_concepts
 from thematic.operators.reshape import pivot_labels, unpivot_wide, wide_matrix
 
 
@@ -32,7 +32,7 @@ class IndexInputs:
         daily = ix.daily_returns(returns, start, end)
         return cls(
             concepts=distinct_concepts(log),
-            state=similarity_state(daily_pair_changes(log)),
+            state=ix.index_weights(log),
             daily=daily,
             calendar=daily.select("tradedate").distinct(),
             events_on=ix.event_days(log),

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from thematic import schemas
 from thematic.functions import bucket_of
 from thematic.operators import index as ix, news as nw
-from thematic.operators.membership import daily_pair_changes, distinct_concepts, similarity_state
+from thematic.operators.membership import distinct_concepts
 from thematic.plans import hot_index as hot
 from thematic.plans.status_log import IncrementalStatusLog
 from thematic.sources import vendor
@@ -110,7 +110,7 @@ class IncrementalPriceIndex:
         # The calendar is needed whole, to align the days; returns only of the touched months.
         eff = ix.effective_days(days.select(F.col("DATETIME").alias("tradedate")), ix.event_days(self.log))
         daily = ix.daily_returns(self.landed().filter(F.trunc("DATETIME", "month").isin(months)), start=months[0])
-        index = ix.concept_return(distinct_concepts(self.log), similarity_state(daily_pair_changes(self.log)), daily,
+        index = ix.concept_return(distinct_concepts(self.log), ix.index_weights(self.log), daily,
                                   eff.filter(F.trunc("tradedate", "month").isin(months)))
         (index.withColumn("month", F.trunc("tradedate", "month"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
