@@ -77,6 +77,17 @@ def test_lines_match_brute_force(spark, crowd):
         assert got[key].others == "clash"
 
 
+def test_short_runs_of_lines_count_by_their_words(spark):
+    def line(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+    long, half, rest, brief = line("a", 60), line("b", 30), line("c", 20), line("d", 49)
+    rows = [(1, f"{long}\n{line('e', 5)}\n{half}\n{rest}\nown\n{brief}"), (2, long), (3, f"new\n {half}\n\n{rest}\nlast"),
+            (4, f"{half}\nbetween\n{rest}"), (5, brief), (6, f"{long}\n{line('e', 5)}\nnew")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in
+           remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("", 1), 3: ("new\n\nlast", 2), 4: (rows[3][1], 0), 5: (brief, 0), 6: ("new", 2)}
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes, remove_repeated_lines])
 def test_empty_table_null_and_repeated_ids(spark, remove):
     kind = "doc_id long, text string"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -18,13 +20,34 @@ def _lines(text: str | None) -> tuple[list[bytes], np.ndarray]:
     return lines, np.array([bool(line.strip(_BLANKS)) for line in lines], bool)
 
 
+def _bare_lines(text: str | None) -> list[bytes]:
+    """The lines with content, without the white space at their ends."""
+    return [bare for line in _lines(text)[0] if (bare := line.strip(_BLANKS))]
+
+
 def _line_values(text: str | None) -> np.ndarray:
     """One hash for each line with content, white space at its ends aside."""
-    bare = [bare for line in _lines(text)[0] if (bare := line.strip(_BLANKS))]
+    bare = _bare_lines(text)
     ends = np.cumsum([len(line) for line in bare], dtype=np.int64)
     return Stretches(byte_values(b"".join(bare)))(np.concatenate([[0], ends[:-1]]).astype(np.int64), ends) if bare else np.zeros(0, np.uint64)
 
 
+def _wordy_runs(run: int, words: int):
+    """Finds a text's runs of fewer than ``run`` lines that hold ``words`` or more words."""
+    def find(text):
+        bare = _bare_lines(text)
+        before = np.cumsum([0, *[len(line.split()) for line in bare]])
+        first, length = [], []
+        for size in range(1, min(run - 1, len(bare)) + 1):
+            starts = np.flatnonzero(before[size:] - before[:-size] >= words)
+            first += starts.tolist()
+            length += [size] * len(starts)
+        digests = b"".join([blake2b(b"\n".join(bare[i:i + n]), digest_size=16).digest() for i, n in zip(first, length)])
+        one, other = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+        return np.array(first, np.int64), np.array(length, np.int64), one, other
+    return find
+
+
 def _extend_matches(span: int):
     def resolve(ids, grams, pieces):
         """Align pieces at the fingerprint that they share and extend the match both ways."""
@@ -51,8 +74,10 @@ def _extend_matches(span: int):
 
 
 def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id", text_col: str = "text",
-                          crowd: int = 200, keep_emptied: bool = True) -> DataFrame:
-    """Remove every run of ``run`` or more lines that a document with a smaller id also has.
+                          crowd: int = 200, keep_emptied: bool = True, words: int = 50) -> DataFrame:
+    """Remove every run of lines that a document with a smaller id also has.
+
+    A run counts with ``run`` or more lines, or with ``words`` or more words.
 
     Returns all columns of ``docs`` with the text replaced, and ``lines`` and
     ``lines_removed`` beside them when no column has these names already. Lines
@@ -62,12 +87,12 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id",
 
     Line hashes are winnowed: the smallest hash of every ``run`` lines is a
     fingerprint, so two equal runs always share one. Positions with the same
-    fingerprint meet, and their match is extended both ways. Null texts stay null,
-    documents with fewer lines than ``run`` are untouched, and rows with the same
-    id never remove each other's lines.
+    fingerprint meet, and their match is extended both ways. Shorter runs with
+    enough words meet by a hash of the whole run. Null texts stay null,
+    and rows with the same id never remove each other's lines.
     """
     rule = Repeats(run, 1, symbols=_line_values, values=lambda lines: lines, resolve=_extend_matches(run),
-                   block=100_000, crowd=crowd)
+                   block=100_000, crowd=crowd, short=_wordy_runs(run, words))
 
     def rewrite(text, places):
         lines, full = _lines(text)

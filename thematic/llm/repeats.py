@@ -29,6 +29,8 @@ from thematic.llm.frames import map_columns, map_rows
 from thematic.llm.hashing import Stretches, mix, sliding_min
 
 COVERED, EDGE, CROWDED = 0, 1, 2
+# Added to packed window counts: a stretch shorter than a window has fewer than one.
+_SHORTER = 4096
 
 # Pieces, in ascending id: for each, which of its windows a smaller id also has.
 Resolver = Callable[[list[int], list[int], list[np.ndarray]], Iterable[np.ndarray]]
@@ -43,6 +45,9 @@ class Repeats:
     same text; without it, only other documents count. A resolver gets about
     ``block`` symbols at once and at most ``crowd`` different pieces with one
     gram, which must fit in a block; grams with more are compared window by window.
+
+    ``short`` gives a text's stretches of fewer than ``span`` symbols that count as
+    well: first symbols, lengths and two hashes of each.
     """
 
     span: int
@@ -53,6 +58,7 @@ class Repeats:
     block: int
     crowd: int
     within: Callable[[np.ndarray], np.ndarray] | None = None
+    short: Callable[[str | None], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] | None = None
 
     def runs(self, values: np.ndarray):
         """Gram hash, hash of the whole stretch, first window and number of windows of every run."""
@@ -67,12 +73,12 @@ class Repeats:
 
 def pack(first: np.ndarray, count: np.ndarray, version: int) -> np.ndarray:
     """A run of windows in one number; ``version`` tells apart texts that share an id."""
-    return (first.astype(np.int64) << 32) | (count.astype(np.int64) << 16) | version
+    return (first.astype(np.int64) << 32) | ((count.astype(np.int64) + _SHORTER) << 16) | version
 
 
 def unpack(places: np.ndarray, version: int) -> tuple[np.ndarray, np.ndarray]:
     places = places[(places & 0xFFFF) == version]
-    return places >> 32, (places >> 16) & 0xFFFF
+    return places >> 32, ((places >> 16) & 0xFFFF) - _SHORTER
 
 
 def version_of(values: np.ndarray) -> int:
@@ -119,11 +125,19 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
             return key.view(np.int64), whole.view(np.int64), ids, place, known
 
         for key, text in rows:
+            if size > 200_000:
+                yield flush()
+                held, size = [], 0
             values = rule.values(rule.symbols(text))
+            version = version_of(values)
+            if rule.short:
+                first, length, one, other = rule.short(text)
+                if len(first):
+                    held.append((one, other, np.full(len(first), key), pack(first, length - rule.span + 1, version)))
+                    size += len(first)
             if len(values) < rule.span:
                 continue
             grams, whole, first, count = rule.runs(values)
-            version = version_of(values)
             if rule.within and len(np.unique(grams)) < len(grams):
                 again = rule.within(rule.symbols(text))
                 first_again, count_again = _runs_of(again)
@@ -136,10 +150,7 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
                     grams, whole, first, count = grams[fresh], whole[fresh], first[fresh], count[fresh]
             held.append((grams, whole, np.full(len(grams), key), pack(first, count, version)))
             size += len(grams)
-            if size > 200_000:
-                yield flush()
-                held, size = [], 0
-        if held:
+        if size:
             yield flush()
 
     runs = map_columns(docs, scan, "gram long, whole long, id long, place long, known boolean").repartition("gram")
