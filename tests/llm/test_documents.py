@@ -161,6 +161,14 @@ def test_binomial_cutoffs():
     assert strictest_cutoff({5: 10}, 0.01, 0.05) is None
 
 
+def test_few_labels_in_each_of_four_languages_certify_the_rules(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"{'#' * 5 * (i >= 1200)}{rng.randint(0, 10**6)}" for _ in range(60)), f"l{i % 4}") for i in range(1220)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1200)], "doc_id long, quality int, toxic int")
+    got = certified_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()
+    assert all(r.kept for r in got if r.doc_id < 1200) and not any(r.kept for r in got if r.doc_id >= 1200)
+
+
 def test_quality_rules_keep_good_documents(spark):
     rng = random.Random(7)
     def text(marks):

@@ -14,14 +14,17 @@ from thematic.llm.hashing import Stretches, word_values
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BLANKS = " \t\n\v\f\r"
 
-# Each rule's value is a whole number from 0 to TOP, and large values are bad.
-TOP = 1000
+# Each rule's value as a percentage of its usual limit for prose; large values are
+# bad. The limits are one markup character in ten words, 30% repeated lines, 20%
+# repeated words, and words of ten or of three characters on average. One cutoff
+# for all rules, moved from TOP down to LIMIT, makes them stricter together.
+TOP, LIMIT = 1000, 100
 RULES = {
-    "symbols": "100 * n_symbols / n_words",
-    "repeated_lines": "100 * n_dup_lines / n_lines",
-    "repeated_words": "100 * n_repeat_words / n_words",
+    "symbols": "1000 * n_symbols / n_words",
+    "repeated_lines": "1000 * n_dup_lines / (3 * n_lines)",
+    "repeated_words": "500 * n_repeat_words / n_words",
     "long_words": "10 * word_chars / n_words",
-    "short_words": "100 * n_words / word_chars",
+    "short_words": "300 * n_words / word_chars",
 }
 
 
@@ -67,15 +70,15 @@ def rejects_few(rejected: int, total: int, rate: float, error: float) -> bool:
     return top + math.log(sum(math.exp(x - top) for x in logs)) <= math.log(error)
 
 
-def strictest_cutoff(counts: dict[int, int], rate: float, error: float) -> int | None:
-    """The lowest value to reject from, given the number of good documents by value.
+def strictest_cutoff(counts: dict[int, int], rate: float, error: float, least: int = 1) -> int | None:
+    """The lowest value to reject from, ``least`` or more, given the number of good documents by value.
 
     Cutoffs are tested from the mildest to the strictest and the first failure
     ends the search, so one error budget covers the whole sequence. None if even
     the mildest fails, as with too few labels.
     """
     total, rejected, found = sum(counts.values()), 0, None
-    for value in range(TOP, 0, -1):
+    for value in range(TOP, least - 1, -1):
         more = counts.get(value, 0)
         rejected += more
         if (found is None or more) and not rejects_few(rejected, total, rate, error):
@@ -92,32 +95,33 @@ def certified_rules(docs: DataFrame, labels: DataFrame, rate: float = 0.02, erro
     ``base_failed`` (fewer than 50 words, or over half of them repeated) and ``kept``.
 
     ``labels(doc_id, quality, toxic)`` marks good documents with quality 1 and
-    toxic 0. Per stratum and rule, the strictest cutoff is taken whose exact binomial
-    bound on labelled good documents holds the rule's part of ``rate``; the chance
-    ``error`` that any promise fails is split over all rules and strata (Bonferroni).
+    toxic 0. A document's score is its worst rule's value. Per stratum, the strictest
+    cutoff is taken whose exact binomial bound on labelled good documents holds
+    ``rate`` for all rules together; the chance ``error`` that any promise fails is
+    split over the strata (Bonferroni). Texts within every usual limit always stay.
     A stratum with too few labels gets no cutoff. Null strata form one stratum.
     Documents without words fail the base rule; labels with null values are unused.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(stratum_col).cast("string").alias("stratum"),
                          F.col(text_col).alias("text"))
     measured = stored(text_measures(source, ["id", "stratum"]), "text-measures")
-    scores = {name: F.least(F.lit(TOP), F.coalesce(F.floor(F.expr(f"try_divide({top}, {bottom})")), F.lit(0))).cast("int")
-              for name, (top, bottom) in ((n, rule.split(" / ")) for n, rule in RULES.items())}
+    values = [F.coalesce(F.floor(F.expr(f"try_divide({top}, {bottom})")), F.lit(0))
+              for top, bottom in (rule.split(" / ") for rule in RULES.values())]
+    score = F.least(F.lit(TOP), F.greatest(*values)).cast("int")
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
     good = (labels.where("quality = 1 and coalesce(toxic, 0) = 0")
             .select(F.col("doc_id").cast("long").alias("id")).distinct())
     counted = (measured.where(~base).join(good, "id", "left_semi")
-               .select("stratum", F.explode(F.create_map(*[x for n, s in scores.items() for x in (F.lit(n), s)])).alias("rule", "value"))
-               .groupBy("stratum", "rule", "value").count().collect())
-    seen: dict[tuple, dict[int, int]] = {}
+               .groupBy("stratum", score.alias("score")).count().collect())
+    seen: dict[str | None, dict[int, int]] = {}
     for row in counted:
-        seen.setdefault((row["stratum"], row["rule"]), {})[row["value"]] = row["count"]
-    cutoffs = {key: cut for key, counts in seen.items()
-               if (cut := strictest_cutoff(counts, rate / len(RULES), error / len(seen))) is not None}
+        seen.setdefault(row["stratum"], {})[row["score"]] = row["count"]
+    cutoffs = {stratum: cut for stratum, counts in seen.items()
+               if (cut := strictest_cutoff(counts, rate, error / len(seen), LIMIT)) is not None}
 
     rejected = F.lit(False)
-    for (stratum, rule), cut in sorted(cutoffs.items(), key=str):
-        rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(stratum)) & (scores[rule] >= cut))
+    for stratum, cut in sorted(cutoffs.items(), key=str):
+        rejected = rejected | (F.col("stratum").eqNullSafe(F.lit(stratum)) & (score >= cut))
     return measured.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            base.alias("base_failed"), (~base & ~rejected).alias("kept"))
