@@ -16,6 +16,7 @@ from thematic.llm.packing import multiway_differencing, pack_sequences
 from thematic.llm.quality import certified_rules, rejects_few, strictest_cutoff
 from thematic.llm.sharding import balanced_shards
 from thematic.llm.similarity import jaccard_join
+from thematic.llm.vocab import BytePairEncoder
 
 KIND = "doc_id long, text string, id string, part int"
 ODD = ["", None, " ", "  two  spaces ", "a\n \n b", "tab\tend ", "<s> <|endoftext|> ▁x", "zero\0byte", "日本語 text 😀", "x" * 5000,
@@ -46,7 +47,6 @@ def test_packing_places_every_id_once(spark, odd):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
     rows = pack_sequences(odd, vocabulary, length=64).collect()
@@ -68,6 +68,17 @@ def test_packing_places_every_id_once(spark, odd):
         assert at <= 64
 
 
+def test_added_tokens_get_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = BytePairEncoder(file.read())
+    for text in ["<|endoftext|>", "one  <|endoftext|><|endoftext|>  two\n<|endoftext|", "a \x1c<|endoftext|>\0 b", "<|endoftext|>'s"]:
+        ids = encoder.encode(text).tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids and 50256 in ids
+
+
 def test_differencing_balances():
     sizes = random.Random(1).choices(range(1, 100), k=200)
     sums = np.bincount(multiway_differencing(sizes, 7), sizes, 7)

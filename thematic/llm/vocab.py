@@ -48,24 +48,38 @@ class _Table(dict):
 class BytePairEncoder:
     """Ids of a byte-level BPE vocabulary, given as the JSON text of a ``tokenizers`` file.
 
-    The strings of special tokens are ordinary text here: a document cannot
-    forge a separator.
+    The string of an added token gets that token's id wherever it stands, and the
+    stretches of text between such strings are encoded on their own.
     """
 
     def __init__(self, vocabulary_json: str):
         import tiktoken
 
         model = json.loads(vocabulary_json)
-        special = {token["content"] for token in model.get("added_tokens", [])}
+        added = model.get("added_tokens", [])
+        if any(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self._added = {token["content"]: np.array([token["id"]], "<u4") for token in added}
+        # Of two that start at one place, the longer counts.
+        self._split = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))) if added else None
         to_byte = _byte_alphabet()
         ranks = {bytes(to_byte[c] for c in piece): rank
-                 for piece, rank in model["model"]["vocab"].items() if piece not in special}
+                 for piece, rank in model["model"]["vocab"].items() if piece not in self._added}
         self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         ordinary = self._encoding.encode_ordinary
         self._table = _Table(lambda chunk: array("I", ordinary(chunk)).tobytes())
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids as little-endian unsigned 32-bit integers."""
+        if not any(content in text for content in self._added):
+            return self._encode_stretch(text)
+        ids, at = [], 0
+        for found in self._split.finditer(text):
+            ids += [self._encode_stretch(text[at:found.start()]), self._added[found[0]]]
+            at = found.end()
+        return np.concatenate([*ids, self._encode_stretch(text[at:])])
+
+    def _encode_stretch(self, text: str) -> np.ndarray:
         if _INNER_SPACE.search(text):
             return np.array(self._encoding.encode_ordinary(text), "<u4")
         self._table.trim()
