@@ -32,13 +32,29 @@ class LanguageModel:
 
     names: list[str]
     logs: np.ndarray
+    totals: np.ndarray
 
     def mixture(self, text: str | None) -> list[tuple[str, float]]:
         """The text's languages with their shares, largest first; empty without a letter."""
+        return self.fit(text)[0]
+
+    def fit(self, text: str | None, learned_as: str | None = None) -> tuple[list[tuple[str, float]], float]:
+        """The text's ``mixture`` and its log likelihood per n-gram under it.
+
+        With ``learned_as``, the text's own n-grams are first taken out of that
+        language's counts, as if it had not been learned from.
+        """
         if not self.names or not text or not _LETTER.search(text):
-            return []
+            return [], -np.inf
         grams, starts = _grams(text)
-        words = np.add.reduceat(self.logs[grams], starts, axis=0).astype(np.float64)
+        logs = self.logs[grams]
+        if learned_as is not None:
+            column = self.names.index(learned_as)
+            used, place, own = np.unique(grams, return_inverse=True, return_counts=True)
+            total = self.totals[column] + 0.5 * _BUCKETS
+            rest = np.maximum(np.exp(self.logs[used, column].astype(np.float64)) * total - own, 0.5)
+            logs[:, column] = np.log(rest / max(total - len(grams), 0.5 * _BUCKETS))[place]
+        words = np.add.reduceat(logs, starts, axis=0).astype(np.float64)
         top = words.max(axis=1)
         likely = np.exp(np.maximum(words - top[:, None], -60))
         penalty = 0.5 * np.log(len(words) + 1)
@@ -63,14 +79,27 @@ class LanguageModel:
         order = np.argsort(-share, kind="stable").tolist()
         single = int(words.sum(axis=0).argmax())
         chosen, shares, best = [single], np.ones(1), float(np.log(likely[:, single]).sum())
+        likelihood = best
         for size in range(2, len(order) + 1):
             if everything - (size - 1) * cost <= best:
                 break
             share, fitted = fit(order[:size])
             if fitted - (size - 1) * cost > best:
                 chosen, shares, best = order[:size], share, fitted - (size - 1) * cost
+                likelihood = fitted
         found = sorted(zip(shares.tolist(), (self.names[i] for i in chosen)), key=lambda x: (-x[0], x[1]))
-        return [(name, min(1.0, part)) for part, name in found]
+        return [(name, min(1.0, part)) for part, name in found], (likelihood + float(top.sum())) / len(grams)
+
+
+def _sample(labelled: DataFrame, per_language: int, lang_col: str, text_col: str) -> tuple[list[str], DataFrame]:
+    """The labelled languages, and ``(lang, text)`` of about ``per_language`` documents of each."""
+    rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
+    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    picked = F.lit(False)
+    for name in sorted(sizes):
+        part = int(min(1.0, per_language / sizes[name]) * 1_000_000)
+        picked = picked | ((F.col("lang") == name) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part))
+    return sorted(sizes), rows.where(picked)
 
 
 def train(labelled: DataFrame, per_language: int = 4000, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
@@ -80,13 +109,7 @@ def train(labelled: DataFrame, per_language: int = 4000, lang_col: str = "lang",
     whole. Rows with a null label or text are unused. One table of n-gram counts
     per language, of fixed size, comes back to the driver.
     """
-    rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
-    names = sorted(sizes)
-    picked = F.lit(False)
-    for name in names:
-        part = int(min(1.0, per_language / sizes[name]) * 1_000_000)
-        picked = picked | ((F.col("lang") == name) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part))
+    names, rows = _sample(labelled, per_language, lang_col, text_col)
 
     def count(batch):
         held: dict[str, np.ndarray] = {}
@@ -99,10 +122,32 @@ def train(labelled: DataFrame, per_language: int = 4000, lang_col: str = "lang",
 
     logs = np.zeros((_BUCKETS, len(names)), np.float32)
     place = {name: i for i, name in enumerate(names)}
-    table = map_columns(rows.where(picked), count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    table = map_columns(rows, count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     for row in table.groupBy("lang").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts")).toLocalIterator():
         logs[row["buckets"], place[row["lang"]]] = row["counts"]
-    return LanguageModel(names, np.log((logs + 0.5) / (logs.sum(axis=0) + 0.5 * _BUCKETS)).astype(np.float32))
+    totals = logs.sum(axis=0, dtype=np.float64)
+    return LanguageModel(names, np.log((logs + 0.5) / (totals + 0.5 * _BUCKETS)).astype(np.float32), totals)
+
+
+def least_likelihood(labelled: DataFrame, model: LanguageModel, missed: float = 0.001, per_language: int = 4000,
+                     lang_col: str = "lang", text_col: str = "text") -> float:
+    """The log likelihood per n-gram that all but a share ``missed`` of the labelled texts reach.
+
+    ``labelled`` and ``per_language`` are those of ``train``; every text is judged
+    as if the model had not seen it. One number per text comes back to the driver.
+    """
+    if not model.names:
+        return -np.inf
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def judge(rows):
+        for lang, text in rows:
+            found, likelihood = shared.value.fit(text, lang)
+            if found:
+                yield (likelihood,)
+
+    values = sorted(row[0] for row in map_rows(_sample(labelled, per_language, lang_col, text_col)[1], judge, "value double").collect())
+    return values[int(missed * len(values))] if values else -np.inf
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,14 +170,24 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             .select(real_id().alias("doc_id"), "lang_pred", "score", "languages"))
 
 
-def of_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text ``identify`` would not call ``und``."""
+def of_known_language(docs: DataFrame, model: LanguageModel, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is in languages that ``model`` has learned.
+
+    Its log likelihood per n-gram under its mixture is ``least`` or more. When
+    nothing was learned, every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
 
+    def is_known(text):
+        if not shared.value.names:
+            return bool(text and _LETTER.search(text))
+        found, likelihood = shared.value.fit(text)
+        return bool(found) and likelihood >= least
+
     def keep(batches):
         for batch in batches:
-            known = [bool(shared.value.mixture(text.as_py())) for text in batch.column(place)]
+            known = [is_known(text.as_py()) for text in batch.column(place)]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     # Plain names inside: a column's name may hold a dot.
