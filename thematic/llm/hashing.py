@@ -7,12 +7,16 @@ passes. Values are random per symbol and every hash is mixed at the end.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _BYTES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_BLANK = re.compile("[ \\n]")
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -50,6 +54,16 @@ class Stretches:
         return mix((sums[size:] - sums[:-size]) * _powers[1][:len(sums) - size] + np.uint64(size))
 
 
+def passages(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """The text in passages of about ``size`` characters, cut at blanks so that no word is cut."""
+    start = 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + size)
+        end = blank.start() if blank else len(text)
+        yield text[start:end]
+        start = end
+
+
 def byte_values(data: bytes) -> np.ndarray:
     return _BYTES[np.frombuffer(data, np.uint8)]
 

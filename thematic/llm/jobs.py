@@ -12,9 +12,11 @@ from thematic.llm.language import identify, train
 from thematic.llm.lines import remove_repeated_lines
 from thematic.llm.packing import pack_sequences
 from thematic.llm.quality import certified_rules
+from thematic.llm.search import rank_documents
 from thematic.llm.sharding import balanced_shards
 from thematic.llm.similarity import jaccard_join
 from thematic.llm.substrings import remove_repeated_bytes, remove_repeated_words
+from thematic.llm.toxicity import score_toxicity, train as train_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +91,17 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three lines, or of 50 words in fewer lines, that an earlier document has."""
     return remove_repeated_lines(documents(spark, folder)).select("doc_id", "text", "lines", "lines_removed")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled documents."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    return (score_toxicity(docs, train_toxicity(docs, labels))
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
