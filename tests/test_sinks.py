@@ -61,23 +61,36 @@ def test_replacing_the_log_never_doubles_it(spark, scratch):
 
 
 def test_incremental_log_survives_stops(spark, scratch):
+    class Stopping(IncrementalStatusLog):
+        def apply(self, batch, batch_id):
+            assert batch_id < 2, "stopped"
+            super().apply(batch, batch_id)
+
     resp = responses(spark)
-    whole = sorted(build_status_log(resp, RUN1).collect())
-    upkeep = IncrementalStatusLog(spark, f"{scratch}/table", f"{scratch}/state", RUN1, buckets=4)
-    assert upkeep.run(resp, batch_responses=1, max_batches=2) == 2
-    # A restarted job resumes after its last commit and finishes the rest.
+    with pytest.raises(Exception, match="stopped"):
+        Stopping(spark, f"{scratch}/table", f"{scratch}/state", RUN1, buckets=4).run_in_order(resp, batch_responses=1)
+    seen = sorted(r.response_id for r in spark.read.parquet(f"{scratch}/state/landed").collect())
+    assert seen == [10, 11]
+    # A restarted job goes on after the last finished batch; responses that land later follow.
     again = IncrementalStatusLog(spark, f"{scratch}/table", f"{scratch}/state", RUN1, buckets=4)
-    assert again.run(resp, batch_responses=1) == 2
-    assert sorted(again.read().collect()) == whole
-    assert again.run(resp, batch_responses=1) == 0
+    again.run_in_order(resp, batch_responses=1)
+    assert sorted(again.read().collect()) == sorted(build_status_log(resp, RUN1).collect())
+    more = resp.unionByName(landed(spark, [(14, "symbols", 2, '{"flag": 3, "msg": "expired"}')]))
+    again.run_in_order(more, batch_responses=1)
+    assert sorted(again.read().collect()) == sorted(build_status_log(more, RUN1).collect())
+    assert {r.concept for r in again.read().collect()} == {"AI 眼镜"}
+    assert [tuple(r) for r in again.rejected().collect()] == [(2, "auth_error", 1)]
 
 
-def test_late_failing_page_removes_the_theme(spark, scratch):
-    resp = responses(spark).unionByName(landed(spark, [(14, "symbols", 2, '{"flag": 3, "msg": "expired"}')]))
-    upkeep = IncrementalStatusLog(spark, f"{scratch}/table", f"{scratch}/state", RUN1, buckets=4)
-    upkeep.run(resp, batch_responses=3)
-    assert {r.concept for r in upkeep.read().collect()} == {"AI 眼镜"}
-    assert sorted(upkeep.read().collect()) == sorted(build_status_log(resp, RUN1).collect())
+def test_only_changed_themes_are_read_again(spark, scratch):
+    log = IncrementalStatusLog(spark, f"{scratch}/table", f"{scratch}/state", RUN1, buckets=1)
+    resp = responses(spark)
+    assert log.refresh(resp) and not log.refresh(resp)
+    # From here on the first theme's body would fail, if it were parsed.
+    damaged = resp.withColumn("body", F.when(F.col("response_id") == 11, F.raise_error(F.lit("parsed again")).cast("string")).otherwise(F.col("body")))
+    later = landed(spark, [(15, "symbols", 2, body({"symbols": [rec("600002.SH", 1, "2023-01-05")]}))])
+    assert log.refresh(damaged.unionByName(later))
+    assert sorted(log.read().collect()) == sorted(build_status_log(resp.unionByName(later), RUN1).collect())
 
 
 def test_failed_replacement_leaves_the_log_untouched(spark, scratch):

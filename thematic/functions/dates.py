@@ -44,3 +44,13 @@ def wall_clock(value) -> Column:
 def as_date(value) -> Column:
     """A date parameter (date or ``'YYYY-MM-DD'`` text) as a date literal."""
     return F.lit(str(value)).cast("date")
+
+
+def in_range(col: str, start, end) -> Column:
+    """Whether the date ``col`` lies from ``start`` to ``end``; a bound of None is open."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(col) >= as_date(start))
+    if end is not None:
+        cond = cond & (F.col(col) <= as_date(end))
+    return cond

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from thematic import schemas
 from thematic.execution import exact_names, fresh_dir, stored, work_dir
+from thematic.functions import in_range
 from thematic.operators import catalog as cat
 from thematic.operators import heat as ht
 from thematic.operators import index as ix
@@ -25,6 +26,7 @@ from thematic.operators.reshape import union_batches
 from thematic.plans import hot_index as hot
 from thematic.plans import maps
 from thematic.plans import price_index as pix
+from thematic.plans.refresh import ThemeTables
 from thematic.plans.status_log import IncrementalStatusLog, build_status_log as _build_log, replace_status_log
 from thematic.sources import sinks, tables, vendor
 from thematic.streaming import jobs as sj, runner
@@ -40,6 +42,8 @@ MONTHLY_START, MONTHLY_END = "2014-01-01", "2024-12-31"
 HEAT_TOKEN, HEAT_ANCHOR = "1year", "2024-06-30"
 SLICE_FROM = "2024-01-01"
 ELIGIBLE_THRESHOLD = 10
+REFRESH_START, REFRESH_MIDDLE, REFRESH_END = "2020-01-01", "2023-06-30", "2024-12-31"
+REFRESH_LANDED_BY = "2025-01-03 03:00:00"
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -166,9 +170,24 @@ def status_log_overwrite(spark, root, run_time=RUN_TIME, table="status_log_curre
 def status_log_restart(spark, root, run_time=RUN_TIME, batch_responses=1000, location=None):
     """Build the log in batches of rising response id; a later run with the same ``location`` resumes."""
     base = location or fresh_dir(spark, "status_log_incremental")
-    upkeep = IncrementalStatusLog(spark, f"{base}/table", f"{base}/state", run_time)
-    upkeep.run(_responses(spark, root), batch_responses=batch_responses)
-    return upkeep.read()
+    log = IncrementalStatusLog(spark, f"{base}/table", f"{base}/state", run_time)
+    log.run_in_order(_responses(spark, root), batch_responses)
+    return log.read()
+
+
+def scheduled_refresh(spark, root, start=REFRESH_START, middle=REFRESH_MIDDLE, end=REFRESH_END, landed_by=REFRESH_LANDED_BY,
+                      run_time=RUN_TIME, location=None):
+    """Two scheduled updates of all tables: theme returns and heat side by side after the second.
+
+    The first sees the responses landed by ``landed_by`` and the returns up to
+    ``middle``; the second sees everything and revises what the first stored.
+    """
+    lasting = ThemeTables(spark, location or fresh_dir(spark, "theme_tables"), run_time)
+    responses, returns = _responses(spark, root), _returns(spark, root)
+    lasting.refresh(responses.filter(F.col("fetched_at") <= F.lit(landed_by).cast("timestamp_ntz")),
+                    returns.filter(in_range("DATETIME", None, middle)), start, middle)
+    lasting.refresh(responses, returns, start, end)
+    return lasting.returns_and_heat()
 
 
 # Membership ---------------------------------------------------------------
@@ -377,14 +396,14 @@ def forward_fill(spark, root):
 def bollinger_band(spark, root, start=None, end=None, lbd=ht.LAMBDA):
     """Rolling mean, deviation and upper band of each theme's heat."""
     heat = ht.clean_heat(vendor.heat_scan(_responses(spark, root)))
-    heat = heat.filter(ix._in_range("tradedate", start, end))
+    heat = heat.filter(in_range("tradedate", start, end))
     return ht.bollinger_band(heat, lbd=lbd).select("concept_id", "tradedate", "hot_index", "mean", "std", "upper")
 
 
 def shift_signal(spark, root, start=None, end=None):
     """Breakout flag of every heat row."""
     heat = ht.clean_heat(vendor.heat_scan(_responses(spark, root)))
-    heat = heat.filter(ix._in_range("tradedate", start, end))
+    heat = heat.filter(in_range("tradedate", start, end))
     return ht.shift_signal(ht.bollinger_band(heat)).select("concept_id", "tradedate", "signal")
 
 

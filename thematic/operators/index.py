@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from thematic.execution import calendar_broadcast
-from thematic.functions import as_date
+from thematic.functions import in_range
 from thematic.operators.membership import PAIR, daily_pair_changes, similarity_state
 
 EVENT_DAY = "event_day"
@@ -44,25 +44,16 @@ def _usable(col: str = "PCT_CHG") -> Column:
     return F.col(col).isNotNull() & ~F.isnan(col)
 
 
-def _in_range(col: str, start, end) -> Column:
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(col) >= as_date(start))
-    if end is not None:
-        cond = cond & (F.col(col) <= as_date(end))
-    return cond
-
-
 def daily_returns(returns: DataFrame, start=None, end=None) -> DataFrame:
     """One return per stock and day: the mean of its usable (not null, not NaN) rows."""
-    return (returns.filter(_in_range("DATETIME", start, end) & _usable())
+    return (returns.filter(in_range("DATETIME", start, end) & _usable())
             .groupBy(F.col("DATETIME").alias("tradedate"), "wind_code")
             .agg(F.avg("PCT_CHG").alias("pct_chg")))
 
 
 def trading_calendar(returns: DataFrame, start=None, end=None) -> DataFrame:
     """Days of the range on which at least one stock has a usable return."""
-    return (returns.filter(_in_range("DATETIME", start, end) & _usable())
+    return (returns.filter(in_range("DATETIME", start, end) & _usable())
             .select(F.col("DATETIME").alias("tradedate")).distinct())
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, functions as F
 
+from thematic.functions import in_range
 from thematic.operators import heat as ht
-from thematic.operators.catalog import concept_lookup, names_frame, theme_names
+from thematic.operators.catalog import concept_lookup, theme_names
 from thematic.schemas import HOT_INDEX_COLUMNS
 from thematic.sources import vendor
 
@@ -29,18 +28,23 @@ def hot_index_rows(responses: DataFrame, names: DataFrame, start=None, end=None,
     each range. The fill, band and signal windows run per (id, name) and share
     one shuffle; each holds at most one row per day of the range.
     """
-    entries = vendor.catalog_scan(responses)
-    lookup = (concept_lookup(entries, names).filter(F.col("id").isNotNull())
-              .select(F.col("name").alias("concept"), F.col("id").alias("concept_id")))
     heat = ht.clean_heat(vendor.heat_scan(responses))
     if token is not None:
         heat = ht.heat_range(heat, token, anchor)
-    if start is not None:
-        heat = heat.filter(F.col("tradedate") >= F.lit(str(start)).cast("date"))
-    if end is not None:
-        heat = heat.filter(F.col("tradedate") <= F.lit(str(end)).cast("date"))
+    return heat_signals(heat, named_ids(vendor.catalog_scan(responses), names), start, end)
+
+
+def named_ids(catalog_entries: DataFrame, names: DataFrame) -> DataFrame:
+    """``(concept, concept_id)`` of the requested names that the catalogue lists with an id."""
+    return (concept_lookup(catalog_entries, names).filter(F.col("id").isNotNull())
+            .select(F.col("name").alias("concept"), F.col("id").alias("concept_id")))
+
+
+def heat_signals(heat: DataFrame, themes: DataFrame, start=None, end=None) -> DataFrame:
+    """Clean heat of ``themes(concept, concept_id)`` from ``start`` to ``end``, with fill, band and signal."""
+    heat = heat.filter(in_range("tradedate", start, end))
     key = ["concept_id", "concept"]
-    rows = heat.join(lookup, "concept_id")
+    rows = heat.join(themes, "concept_id")
     filled = rows.withColumn("concept_index", ht.forward_fill(rows, key))
     return ht.shift_signal(ht.bollinger_band(filled, key), key)
 
@@ -66,7 +70,3 @@ def breakout_signals(responses: DataFrame, start=None, end=None) -> DataFrame:
     return (hot_index_rows(responses, all_theme_names(responses), start, end)
             .filter(F.col("signal") == 1).select("concept", "concept_id", "tradedate"))
 
-
-def names_list(spark, names: Iterable[str]) -> DataFrame:
-    """A name list as a DataFrame of requested names, each once."""
-    return names_frame(spark, names)

@@ -6,24 +6,25 @@ in one plan. Two ways keep a stored log current without doubling history:
 * :func:`replace_status_log` writes a complete new version and then repoints a
   catalogue table at it in one metadata step, so readers see the old log or
   the new one, never a mix;
-* :class:`IncrementalStatusLog` consumes landed responses batch by batch (from
-  a Structured Streaming ``foreachBatch`` or from a resumable batch loop) and
-  rewrites only the hash buckets of the themes a batch touches.
+* :class:`IncrementalStatusLog` compares the landed responses with those that it
+  has seen and replaces the rows of the themes that changed, in a job that runs
+  now and then or for every micro-batch of a stream.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from thematic import schemas
-from thematic.functions import bucket_of
+from thematic.execution import stored
 from thematic.operators.catalog import theme_entries
-from thematic.operators.ingest import status_log
+from thematic.operators.ingest import concept_quarantine, status_log, status_log_from
 from thematic.sources import sinks, vendor
-from thematic.streaming import upkeep
+from thematic.streaming import runner, upkeep
+
+ORDER = T.StructType([T.StructField("response_id", T.LongType())])
 
 
 def build_status_log(responses: DataFrame, run_time) -> DataFrame:
@@ -52,100 +53,82 @@ def replace_status_log(spark: SparkSession, log: DataFrame, table: str, root: st
 
 
 class IncrementalStatusLog:
-    """A status log kept equal to ``build_status_log`` over every response landed so far.
-
-    State lives under ``state_path``: the landed responses, one partition per
-    batch (rewritten, not appended, so a replayed batch changes nothing), and
-    the commit marks of the batch loop. The log table under ``table_path`` is
-    partitioned by a hash bucket of the theme name. Each batch recomputes only
-    the themes whose ids it touches (all themes when it carries a catalogue
-    response) and overwrites their buckets (see :mod:`thematic.streaming.upkeep`
-    for the marker rows that let a bucket emptied by a late rejection be
-    replaced too).
+    """A status log kept equal to ``build_status_log`` over every response seen so far.
+
+    ``table_path`` holds the log, in hash buckets of the theme name; size ``buckets`` so
+    that one holds about 100 MB. ``state_path`` holds the rejected themes with their
+    reasons and, for every catalogue entry, a checksum of its responses. Only themes whose
+    entry or checksum changed have their payloads parsed and their rows replaced.
     """
 
-    def __init__(self, spark: SparkSession, table_path: str, state_path: str, run_time, buckets: int = 16):
+    def __init__(self, spark: SparkSession, table_path: str, state_path: str, run_time, buckets: int = 64):
         self.spark = spark
         self.table_path = table_path
         self.state_path = state_path.rstrip("/")
         self.run_time = run_time
         self.buckets = buckets
 
-    @property
-    def landed_path(self) -> str:
-        return f"{self.state_path}/landed"
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.state_path}/commits"
-
-    def landed(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RESPONSES).parquet(self.landed_path)
-
     def read(self) -> DataFrame:
-        """The current log, without bucket markers."""
-        return upkeep.read_buckets(self.spark, self.table_path, schemas.STATUS_LOG, "seq")
-
-    def _affected_buckets(self, batch: DataFrame, entries: DataFrame) -> list[int]:
-        if batch.filter(F.col("endpoint") == "concept_all").limit(1).count() > 0:
-            return list(range(self.buckets))
-        ids = batch.filter(F.col("endpoint") == "symbols").select(F.col("concept_id").alias("id")).distinct()
-        touched = entries.join(ids, "id", "left_semi").select(bucket_of(F.col("name"), buckets=self.buckets).alias("b"))
-        return sorted(r[0] for r in touched.distinct().collect())
+        """The current log."""
+        return (upkeep.read_parts(self.spark, self.table_path, schemas.STATUS_LOG, "seq")
+                .select(*schemas.STATUS_LOG.fieldNames()))
+
+    def rejected(self) -> DataFrame:
+        """The themes that are left out at present, with the reason."""
+        return (upkeep.read_parts(self.spark, f"{self.state_path}/rejected", schemas.REJECTED, "reason")
+                .select(*schemas.REJECTED.fieldNames()))
+
+    def refresh(self, responses: DataFrame) -> bool:
+        """Bring the log in line with all ``responses`` landed so far; whether anything had changed."""
+        symbols = responses.filter(F.col("endpoint") == "symbols")
+        entries = stored(theme_entries(vendor.catalog_scan(responses)), "catalogue-entries")
+        landed = (symbols.select("concept_id", "response_id").distinct()
+                  .groupBy("concept_id").agg(upkeep.checksum("response_id").alias("responses")))
+        now = stored(landed.join(entries.withColumn("listed", F.lit(True)), F.col("concept_id").eqNullSafe(F.col("id")), "full")
+                     .select(F.coalesce("concept_id", "id").alias("concept_id"), "name", "listed", "responses"), "theme-inputs")
+        changed = stored(upkeep.differences(now, f"{self.state_path}/inputs"), "theme-changes")
+        if changed.isEmpty():
+            return False
+        names = changed.filter("listed").select("name").distinct()
+        ids = changed.select("concept_id").distinct()
+        # A name's rows are numbered together, so all ids of a changed name are read.
+        wanted = entries.join(names.toDF("changed_name"), F.col("name").eqNullSafe(F.col("changed_name")), "left_semi")
+        read = ids.unionByName(wanted.select(F.col("id").alias("concept_id"))).distinct().toDF("changed_id")
+        payloads = stored(vendor.symbol_payloads(
+            symbols.join(read, F.col("concept_id").eqNullSafe(F.col("changed_id")), "left_semi")), "symbol_payloads")
+        upkeep.replace_keys(status_log_from(payloads, wanted, self.run_time), names, schemas.STATUS_LOG, "concept", "seq",
+                            self.buckets, self.table_path)
+        verdicts = (concept_quarantine(payloads).filter(F.col("status") == "rejected")
+                    .join(ids.toDF("changed_id"), F.col("concept_id").eqNullSafe(F.col("changed_id")), "left_semi"))
+        upkeep.replace_keys(verdicts, ids, schemas.REJECTED, "concept_id", "reason", 1, f"{self.state_path}/rejected")
+        now.write.mode("overwrite").parquet(f"{self.state_path}/inputs")
+        return True
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch of landed responses into the log."""
-        upkeep.land(batch, schemas.RESPONSES.fieldNames(), self.landed_path, batch_id)
-        landed = self.landed()
-        entries = theme_entries(vendor.catalog_scan(landed))
-        buckets = self._affected_buckets(batch, entries)
-        if not buckets:
-            return
-        in_scope = bucket_of(F.col("name"), buckets=self.buckets).isin(buckets)
-        ids = entries.filter(in_scope).select(F.col("id").alias("concept_id")).distinct()
-        scoped = landed.filter(F.col("endpoint") == "concept_all").unionByName(
-            landed.filter(F.col("endpoint") == "symbols").join(ids, "concept_id", "left_semi"))
-        log = upkeep.with_bucket(build_status_log(scoped, self.run_time), "concept", self.buckets)
-        upkeep.overwrite_buckets(self.spark, log, schemas.STATUS_LOG, buckets, self.table_path)
-
-    # Resumable batch loop -------------------------------------------------
-
-    def committed(self) -> tuple[int, int | None]:
-        """``(next batch id, highest consumed response_id)`` from the commit marks."""
-        try:
-            marks = self.spark.read.schema("batch_id long, last_response_id long").json(self.commits_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return 0, None  # no commit yet
-        row = marks.agg(F.max("batch_id"), F.max("last_response_id")).first()
-        if row is None or row[0] is None:
-            return 0, None
-        return int(row[0]) + 1, int(row[1])
-
-    def _commit(self, batch_id: int, last_response_id: int) -> None:
-        (self.spark.createDataFrame([(batch_id, last_response_id)], "batch_id long, last_response_id long")
-         .write.mode("errorifexists").json(f"{self.commits_path}/batch={batch_id}"))
-
-    def run(self, responses: DataFrame, batch_responses: int = 1000, max_batches: int | None = None) -> int:
-        """Consume landed responses in batches of rising ``response_id``, resuming after the last commit.
-
-        Each batch holds the next ``batch_responses`` landed rows by response id
-        (with any identical copies of its last id). A
-        batch is committed only after its log buckets are written; a stop in
-        between replays that batch, which rewrites the same partitions. Returns
-        the number of batches run.
+        """Take in one micro-batch of landed responses."""
+        upkeep.land(batch, schemas.RESPONSES.fieldNames(), f"{self.state_path}/landed", batch_id)
+        self.refresh(self.spark.read.schema(schemas.RESPONSES).parquet(f"{self.state_path}/landed"))
+
+    def run_in_order(self, responses: DataFrame, batch_responses: int = 1000) -> None:
+        """Take in ``responses`` by rising id, ``batch_responses`` at a time; a stopped run resumes.
+
+        The ids that are new go in order to small files under ``state_path``. A stream reads
+        one file per micro-batch, and its checkpoint knows which ones are done.
         """
-        done = 0
-        batch_id, last = self.committed()
-        while max_batches is None or done < max_batches:
-            rest = responses if last is None else responses.filter(F.col("response_id") > F.lit(last))
-            # Top-k per partition, then a merge: no shuffle of all remaining ids.
-            top = (rest.select("response_id").orderBy("response_id")
-                   .limit(batch_responses).agg(F.max("response_id")).first()[0])
-            if top is None:
-                break
-            self.apply(rest.filter(F.col("response_id") <= F.lit(top)), batch_id)
-            self._commit(batch_id, int(top))
-            batch_id, last, done = batch_id + 1, int(top), done + 1
-        return done
+        folder = f"{self.state_path}/order"
+        last = upkeep.read_if_stored(self.spark, folder, ORDER).agg(F.max("response_id")).first()[0]
+        ids = responses.select("response_id").distinct()
+        if last is not None:
+            ids = ids.filter(F.col("response_id") > last)
+        if not ids.isEmpty():
+            # One number per response passes this task; bodies don't.
+            (ids.repartition(1).sortWithinPartitions("response_id").write.mode("append")
+             .option("maxRecordsPerFile", batch_responses).parquet(folder))
+
+        def fold(batch: DataFrame, batch_id: int) -> None:
+            low, high = batch.agg(F.min("response_id"), F.max("response_id")).first()
+            if low is not None:
+                self.apply(responses.filter(F.col("response_id").between(low, high)), batch_id)
+
+        runner.run_until_caught_up(runner.landing_stream(self.spark, folder, ORDER, files_per_batch=1), fold,
+                                   f"{self.state_path}/checkpoint")

@@ -47,7 +47,40 @@ STATUS_LOG = T.StructType([
     T.StructField("updatetime", T.TimestampNTZType()),
     T.StructField("seq", T.LongType()),
 ])
-STATUS_LOG_COLUMNS = [f.name for f in STATUS_LOG.fields]
+REJECTED = T.StructType([
+    T.StructField("concept_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("records", T.LongType()),
+])
+
+HOT_INDEX = T.StructType([
+    T.StructField("tradedate", T.DateType()),
+    T.StructField("concept", T.StringType()),
+    T.StructField("concept_index", T.DoubleType()),
+    T.StructField("hot_index", T.DoubleType()),
+    T.StructField("signal", T.IntegerType()),
+])
+
+CLEAN_HEAT = T.StructType([
+    T.StructField("concept_id", T.LongType()),
+    T.StructField("tradedate", T.DateType()),
+    T.StructField("concept_index", T.DoubleType()),
+    T.StructField("hot_index", T.DoubleType()),
+])
+
+THEME_RETURNS = T.StructType([
+    T.StructField("concept", T.StringType()),
+    T.StructField("tradedate", T.DateType()),
+    T.StructField("weighted_return", T.DoubleType()),
+])
+
+MONTH_END_MAP = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("map_key", T.StringType()),
+    T.StructField("members", T.StringType()),
+    T.StructField("count", T.IntegerType()),
+    T.StructField("record_date", T.DateType()),
+])
 
 THEME_SNAPSHOT = T.StructType([
     T.StructField("concept", T.StringType()),
@@ -66,5 +99,5 @@ STOCK_SNAPSHOT = T.StructType([
 ])
 
 MAP_COLUMNS = ["kind", "map_key", "members", "count", "record_date", "updatetime"]
-HOT_INDEX_COLUMNS = ["tradedate", "concept", "concept_index", "hot_index", "signal"]
+HOT_INDEX_COLUMNS = [f.name for f in HOT_INDEX.fields]
 NEWS_COLUMNS = [f.name for f in NEWS.fields]

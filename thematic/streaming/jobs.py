@@ -3,26 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.errors import AnalysisException
 
 from thematic import schemas
+from thematic.execution import stored
 from thematic.functions import bucket_of
 from thematic.operators import index as ix, news as nw
 from thematic.operators.membership import distinct_concepts
-from thematic.plans import hot_index as hot
+from thematic.plans.refresh import HeatTable
 from thematic.plans.status_log import IncrementalStatusLog
-from thematic.sources import vendor
 from thematic.streaming import runner, upkeep
-
-HOT_INDEX = T.StructType([
-    T.StructField("tradedate", T.DateType()), T.StructField("concept", T.StringType()),
-    T.StructField("concept_index", T.DoubleType()), T.StructField("hot_index", T.DoubleType()),
-    T.StructField("signal", T.IntegerType()),
-])
-PRICE_INDEX = T.StructType([
-    T.StructField("concept", T.StringType()), T.StructField("tradedate", T.DateType()),
-    T.StructField("weighted_return", T.DoubleType()),
-])
+_DAYS = T.StructType([T.StructField("tradedate", T.DateType()), T.StructField("batch", T.LongType())])
 
 
 def stream_status_log(source: DataFrame, log: IncrementalStatusLog, checkpoint: str) -> None:
@@ -33,44 +23,21 @@ def stream_status_log(source: DataFrame, log: IncrementalStatusLog, checkpoint:
 class IncrementalHotIndex:
     """The heat job for every catalogue theme, kept current as heat and catalogue responses land.
 
-    A batch lands its heat and catalogue responses, then recomputes the themes
-    whose ids it touches (every theme when the catalogue itself arrives) over
-    all heat landed so far, so a late response for an earlier period or a
-    successful retry revises the filled index and the signals after it.
+    A late response for an earlier period, or a successful retry, revises its
+    theme's filled index and the signals after it.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, state_path: str, buckets: int = 16):
-        self.spark, self.table_path, self.buckets = spark, table_path, buckets
+        self.spark, self.table = spark, HeatTable(spark, table_path, buckets)
         self.landed_path = f"{state_path.rstrip('/')}/landed"
 
-    def landed(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RESPONSES).parquet(self.landed_path)
-
     def read(self) -> DataFrame:
-        return upkeep.read_buckets(self.spark, self.table_path, HOT_INDEX, "tradedate")
+        return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        relevant = batch.filter(F.col("endpoint").isin("heat", "concept_all"))
-        upkeep.land(relevant, schemas.RESPONSES.fieldNames(), self.landed_path, batch_id)
-        landed = self.landed()
-        names = hot.all_theme_names(landed)
-        bucket = bucket_of(F.col("name"), buckets=self.buckets)
-        if relevant.filter(F.col("endpoint") == "concept_all").limit(1).count() > 0:
-            touched = list(range(self.buckets))
-        else:
-            ids = relevant.select(F.col("concept_id").alias("id")).distinct()
-            entries = vendor.catalog_scan(landed).join(ids, "id", "left_semi")
-            touched = sorted(r[0] for r in entries.select(bucket.alias("b")).distinct().collect())
-        if not touched:
-            return
-        scoped_names = names.filter(bucket.isin(touched))
-        # Only the heat of ids listed under the touched names is parsed again.
-        ids = (vendor.catalog_scan(landed).filter(bucket.isin(touched))
-               .select(F.col("id").alias("concept_id")).distinct())
-        scoped = landed.filter(F.col("endpoint") == "concept_all").unionByName(
-            landed.filter(F.col("endpoint") == "heat").join(ids, "concept_id", "left_semi"))
-        rows = upkeep.with_bucket(hot.build_hot_index(scoped, scoped_names), "concept", self.buckets)
-        upkeep.overwrite_buckets(self.spark, rows, HOT_INDEX, touched, self.table_path)
+        upkeep.land(batch.filter(F.col("endpoint").isin("heat", "concept_all")), schemas.RESPONSES.fieldNames(),
+                    self.landed_path, batch_id)
+        self.table.refresh(self.spark.read.schema(schemas.RESPONSES).parquet(self.landed_path))
 
 
 class IncrementalPriceIndex:
@@ -86,35 +53,38 @@ class IncrementalPriceIndex:
     def __init__(self, spark: SparkSession, log: DataFrame, table_path: str, state_path: str):
         self.spark, self.log, self.table_path = spark, log, table_path
         self.landed_path = f"{state_path.rstrip('/')}/landed"
-
-    def landed(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RETURNS).parquet(self.landed_path)
+        self.days_path = f"{state_path.rstrip('/')}/trading_days"
 
     def read(self) -> DataFrame:
-        return (self.spark.read.schema(T.StructType(PRICE_INDEX.fields + [T.StructField("month", T.DateType())]))
-                .parquet(self.table_path).select(*PRICE_INDEX.fieldNames()))
+        return (upkeep.read_parts(self.spark, self.table_path, schemas.THEME_RETURNS, "tradedate", "month", T.DateType())
+                .select(*schemas.THEME_RETURNS.fieldNames()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upkeep.land(batch, schemas.RETURNS.fieldNames(), self.landed_path, batch_id)
-        everything = self.spark.read.parquet(self.landed_path)
-        usable = F.col("PCT_CHG").isNotNull() & ~F.isnan("PCT_CHG")
-        days = everything.filter(usable).groupBy("DATETIME").agg(F.min("batch").alias("first_batch"))
-        touched = (everything.filter(F.col("batch") == batch_id)
-                   .select(F.trunc("DATETIME", "month").alias("m")).distinct())
-        first_new = days.filter(F.col("first_batch") == batch_id).select(F.min("DATETIME")).first()[0]
-        later = days.filter(F.col("DATETIME") >= F.lit(first_new)).select(F.trunc("DATETIME", "month").alias("m")) \
-            if first_new is not None else touched.limit(0)
-        months = sorted(r[0] for r in touched.union(later).distinct().collect())
+        month = F.trunc("DATETIME", "month")
+        # By month first, so that a later batch reads only the months that it touches.
+        (batch.select(*schemas.RETURNS.fieldNames(), month.alias("month"), F.lit(batch_id).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month", "batch").parquet(self.landed_path))
+        upkeep.land(ix.trading_calendar(batch), ["tradedate"], self.days_path, batch_id)
+        days = stored(upkeep.read_if_stored(self.spark, self.days_path, _DAYS).groupBy("tradedate").agg(F.min("batch").alias("first_batch")),
+                      "trading-days")
+        touched = batch.select(month.alias("month")).distinct()
+        first_new = days.filter(F.col("first_batch") == batch_id).select(F.min("tradedate")).first()[0]
+        if first_new is not None:
+            later = days.filter(F.col("tradedate") >= F.lit(first_new))
+            touched = touched.union(later.select(F.trunc("tradedate", "month"))).distinct()
+        months = sorted(r[0] for r in touched.collect() if r[0] is not None)
         if not months:
             return
         # The calendar is needed whole, to align the days; returns only of the touched months.
-        eff = ix.effective_days(days.select(F.col("DATETIME").alias("tradedate")), ix.event_days(self.log))
-        daily = ix.daily_returns(self.landed().filter(F.trunc("DATETIME", "month").isin(months)), start=months[0])
-        index = ix.concept_return(distinct_concepts(self.log), ix.index_weights(self.log), daily,
+        eff = ix.effective_days(days.select("tradedate"), ix.event_days(self.log))
+        landed = upkeep.read_if_stored(self.spark, self.landed_path,
+                                       T.StructType(schemas.RETURNS.fields + [T.StructField("month", T.DateType())]))
+        index = ix.concept_return(distinct_concepts(self.log), ix.index_weights(self.log),
+                                  ix.daily_returns(landed.filter(F.col("month").isin(months))),
                                   eff.filter(F.trunc("tradedate", "month").isin(months)))
-        (index.withColumn("month", F.trunc("tradedate", "month"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.table_path))
+        upkeep.overwrite_parts(index.withColumn("month", F.trunc("tradedate", "month")), schemas.THEME_RETURNS, "month", "date",
+                               months, self.table_path)
 
 
 class NewsDedupStream:
@@ -125,28 +95,26 @@ class NewsDedupStream:
     touched hash buckets. A replayed batch finds its own rows and adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, table_path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, table_path: str, buckets: int = 256):
         self.spark, self.table_path, self.buckets = spark, table_path, buckets
 
+    def _stored(self) -> DataFrame:
+        return upkeep.read_if_stored(self.spark, self.table_path,
+                                     T.StructType(schemas.NEWS.fields + [T.StructField(upkeep.BUCKET, T.IntegerType())]))
+
     def read(self) -> DataFrame:
-        schema = T.StructType(schemas.NEWS.fields + [T.StructField(upkeep.BUCKET, T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.table_path).select(*schemas.NEWS_COLUMNS)
+        return self._stored().select(*schemas.NEWS_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = nw.news_dedup(batch).withColumn(
             upkeep.BUCKET, bucket_of(F.col("news_id"), F.col("concept_id"), buckets=self.buckets))
-        touched = [r[0] for r in firsts.select(upkeep.BUCKET).distinct().collect()]
+        touched = [r[0] for r in batch.select(bucket_of(F.col("news_id"), F.col("concept_id"), buckets=self.buckets)).distinct().collect()]
         if not touched:
             return
-        schema = T.StructType(schemas.NEWS.fields + [T.StructField(upkeep.BUCKET, T.IntegerType())])
-        try:
-            seen = (self.spark.read.schema(schema).parquet(self.table_path)
-                    .filter(F.col(upkeep.BUCKET).isin(touched)).select(*nw.NEWS_KEY, upkeep.BUCKET))
-            seen.limit(1).count()
-        except AnalysisException:
-            seen = None
-        fresh = firsts if seen is None else firsts.join(seen, [*nw.NEWS_KEY, upkeep.BUCKET], "left_anti")
-        fresh.write.mode("append").partitionBy(upkeep.BUCKET).parquet(self.table_path)
+        # Only the two key columns of the touched buckets are read.
+        seen = self._stored().filter(F.col(upkeep.BUCKET).isin(touched)).select(*nw.NEWS_KEY, upkeep.BUCKET)
+        fresh = firsts.join(seen, [*nw.NEWS_KEY, upkeep.BUCKET], "left_anti")
+        fresh.hint("rebalance", upkeep.BUCKET).write.mode("append").partitionBy(upkeep.BUCKET).parquet(self.table_path)
 
 
 def price_index_events(log: DataFrame, state_path: str) -> DataFrame:
@@ -155,5 +123,3 @@ def price_index_events(log: DataFrame, state_path: str) -> DataFrame:
     path = f"{state_path.rstrip('/')}/log"
     log.write.mode("ignore").parquet(path)
     return spark.read.schema(schemas.STATUS_LOG).parquet(path)
-
-
