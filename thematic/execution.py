@@ -85,3 +85,12 @@ def calendar_broadcast(df: DataFrame) -> DataFrame:
     rows for a century), whatever the data volume.
     """
     return F.broadcast(df)
+
+
+def broadcast_if_small(df: DataFrame, label: str, rows: int = 2_000_000) -> DataFrame:
+    """``df``, stored, and marked for broadcast if it has at most ``rows`` (narrow) rows.
+
+    With more, the planner chooses a join that shuffles both sides.
+    """
+    kept = stored(df, label)
+    return F.broadcast(kept) if kept.count() <= rows else kept

@@ -16,6 +16,7 @@ from thematic import schemas
 from thematic.execution import exact_names, fresh_dir, stored, work_dir
 from thematic.functions import in_range
 from thematic.operators import catalog as cat
+from thematic.operators import factors
 from thematic.operators import heat as ht
 from thematic.operators import index as ix
 from thematic.operators import ingest
@@ -375,6 +376,35 @@ def index_table_scan(spark, root, start=None, end=None):
     return pix.read_price_index_wide(spark, path)
 
 
+# Themes and stocks ----------------------------------------------------------
+
+def theme_overlap(spark, root, as_of=SNAPSHOT_DATE):
+    """Pairs of themes that hold the same stocks on a date, with their Jaccard similarity."""
+    return mem.theme_overlap(members_except(spark, root, as_of))
+
+
+def stock_theme_factor(spark, root, start=None, end=None):
+    """Each stock's weighted theme return and number of themes that break out, per trading day."""
+    inputs = _index_inputs(spark, root, start, end)
+    return factors.stock_theme_factor(inputs.state, inputs.effective(), pix.build_price_index(inputs),
+                                      hot_index_all(spark, root, start, end).filter(F.col("signal") == 1), inputs.daily)
+
+
+def signal_backtest(spark, root, start=None, end=None):
+    """Each theme's mean return over 1, 5 and 20 trading days after its breakouts, and after any day with heat."""
+    inputs = _index_inputs(spark, root, start, end)
+    heat = stored(hot_index_all(spark, root, start, end), "heat")
+    return factors.signal_backtest(heat, stored(pix.build_price_index(inputs), "theme-returns"), inputs.calendar)
+
+
+def return_attribution(spark, root, start=None, end=None):
+    """How many percentage points each stock added to its theme's compounded return."""
+    inputs = _index_inputs(spark, root, start, end)
+    totals = ix.theme_totals(inputs.concepts, inputs.state, inputs.effective())
+    return factors.return_attribution(inputs.state, inputs.effective(), totals,
+                                      stored(pix.build_price_index(inputs), "theme-returns"), inputs.daily)
+
+
 # Heat ---------------------------------------------------------------------
 
 def clean_heat(spark, root):
@@ -441,6 +471,11 @@ def news_scan(spark, root, concept_id=None):
     return tables.news_scan(_news(spark, root), concept_id)
 
 
+def news_stock_mentions(spark, root):
+    """The stocks that each news item names in its title or content."""
+    return nw.stock_mentions(news_dedup(spark, root), nw.stock_names(_log(spark, root)))
+
+
 def news_dedup(spark, root):
     """One row per news item and theme, earliest landed copy."""
     return nw.news_dedup(_news(spark, root))

@@ -35,9 +35,10 @@ ASOF = "asof"
 
 # Weights are summed exactly, in one column per order of magnitude: a very large
 # or very small similarity then neither overflows nor rounds the others away.
-# Beyond _MOST, where a member outweighs all others anyway, weights count as _MOST.
-_EXACT = {"huge": "decimal(38,0)", "plain": "decimal(38,18)", "tiny": "decimal(38,38)"}
-_HUGE, _TINY, _MOST = 1e16, 1e-9, 1e28
+# Weights from _VAST on fit no decimal. They are summed as doubles, with their number,
+# so that the sum is 0 again when the last of them has left.
+_EXACT = {"huge": "decimal(38,0)", "plain": "decimal(38,18)", "tiny": "decimal(38,38)", "vast": "double", "vast_members": "bigint"}
+_VAST, _HUGE, _TINY = 1e28, 1e16, 1e-9
 
 
 def _usable(col: str = "PCT_CHG") -> Column:
@@ -58,9 +59,8 @@ def trading_calendar(returns: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def index_weights(log: DataFrame) -> DataFrame:
-    """Validity intervals of every pair's weight, within the bounds that a total can hold."""
-    return (similarity_state(daily_pair_changes(log))
-            .withColumn("weight", F.greatest(F.least("weight", F.lit(_MOST)), F.lit(-_MOST))))
+    """Validity intervals of every pair's weight."""
+    return similarity_state(daily_pair_changes(log))
 
 
 def event_days(log: DataFrame) -> DataFrame:
@@ -93,11 +93,11 @@ def effective_days(calendar: DataFrame, events_on: DataFrame, alignment: str = E
 BUCKET_UNIT = "year"
 
 
-def _bucket(day: Column) -> Column:
+def bucket(day: Column | str) -> Column:
     return F.trunc(day, BUCKET_UNIT)
 
 
-def _interval_buckets(state: DataFrame, eff: DataFrame) -> DataFrame:
+def interval_buckets(state: DataFrame, eff: DataFrame) -> DataFrame:
     """Intervals clipped to the span of x values and exploded to the year buckets they cover."""
     lo = eff.select(F.min("x")).scalar()
     hi = eff.select(F.max("x")).scalar()
@@ -105,11 +105,11 @@ def _interval_buckets(state: DataFrame, eff: DataFrame) -> DataFrame:
     stop = F.least(F.coalesce(F.date_sub(F.col("valid_to"), 1), hi), hi)
     return (state.filter(start <= stop)
             .select(*PAIR, "valid_from", "valid_to", "weight", "active",
-                    F.explode(F.sequence(_bucket(start), _bucket(stop),
+                    F.explode(F.sequence(bucket(start), bucket(stop),
                                          F.expr(f"INTERVAL 1 {BUCKET_UNIT.upper()}"))).alias("bucket")))
 
 
-def _covers(x: Column) -> Column:
+def covers(x: Column) -> Column:
     return (F.col("valid_from") <= x) & (F.col("valid_to").isNull() | (x < F.col("valid_to")))
 
 
@@ -120,10 +120,10 @@ def align_to_calendar(state: DataFrame, eff: DataFrame) -> DataFrame:
     day. Intervals join the broadcast calendar on the year of x.
     """
     eff = calendar_broadcast(eff.filter(F.col("x").isNotNull())
-                             .select("tradedate", "x", _bucket(F.col("x")).alias("bucket")))
-    buckets = _interval_buckets(state.filter(F.col("active")), eff)
+                             .select("tradedate", "x", bucket(F.col("x")).alias("bucket")))
+    buckets = interval_buckets(state.filter(F.col("active")), eff)
     return (buckets.join(eff, "bucket")
-            .filter(_covers(F.col("x")))
+            .filter(covers(F.col("x")))
             .select(*PAIR, "tradedate", "weight"))
 
 
@@ -160,10 +160,10 @@ def _daily_deltas(state: DataFrame) -> DataFrame:
     broad theme's many intervals to one row per change day before the shuffle.
     """
     size, act = F.abs("weight"), F.col("active").cast("long")
-    inside = {"huge": size >= _HUGE, "plain": (size >= _TINY) & (size < _HUGE), "tiny": size < _TINY}
+    inside = {"vast": size >= _VAST, "vast_members": size >= _VAST, "huge": (size >= _HUGE) & (size < _VAST), "plain": (size >= _TINY) & (size < _HUGE), "tiny": size < _TINY}
 
     def change(day: str, sign: int) -> list[Column]:
-        sums = [F.when(inside[name], (sign * F.col("weight")).cast(kind)).otherwise(F.lit(0).cast(kind)).alias(name)
+        sums = [F.when(inside[name], (F.lit(sign) if name == "vast_members" else sign * F.col("weight")).cast(kind)).otherwise(F.lit(0).cast(kind)).alias(name)
                 for name, kind in _EXACT.items()]
         return [F.col("concept"), F.col(day).alias("day"), *sums, (sign * act).alias("dn")]
 
@@ -190,9 +190,10 @@ def _theme_day_totals(grid: DataFrame, state: DataFrame) -> DataFrame:
     upto = (Window.partitionBy("concept").orderBy(F.col("at").asc_nulls_first(), "kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tiny, plain, huge = (F.sum(name).over(upto).cast("double") for name in ("tiny", "plain", "huge"))
+    vast = F.when(F.sum("vast_members").over(upto) > 0, F.sum("vast").over(upto)).otherwise(F.lit(0.0))
     merged = changes.unionByName(days).select(
         "concept", "kind", "tradedate", "at",
-        (tiny + plain + huge).alias("total_weight"),
+        (tiny + plain + huge + vast).alias("total_weight"),
         F.sum("dn").over(upto).cast("long").alias("active_members"))
     known = F.col("at").isNotNull()
     return merged.filter(F.col("kind") == 1).select(
@@ -206,16 +207,15 @@ def theme_totals(concepts: DataFrame, state: DataFrame, eff: DataFrame) -> DataF
     return _theme_day_totals(_theme_days(concepts, eff), state)
 
 
-def weighted_numerators(state: DataFrame, daily: DataFrame, eff: DataFrame) -> DataFrame:
-    """``(concept, tradedate, num)``: sum of weight x return over members with a return."""
+def weighted_returns(state: DataFrame, daily: DataFrame, eff: DataFrame) -> DataFrame:
+    """``(concept, wind_code, tradedate, amount)``: weight x return of every member with a weight and a return."""
     eff_b = calendar_broadcast(eff.filter(F.col("x").isNotNull()))
     rets = (daily.join(eff_b, "tradedate")
-            .select("tradedate", "wind_code", "pct_chg", "x", _bucket(F.col("x")).alias("bucket")))
-    buckets = _interval_buckets(state.filter(F.col("weight") != 0), eff)
+            .select("tradedate", "wind_code", "pct_chg", "x", bucket(F.col("x")).alias("bucket")))
+    buckets = interval_buckets(state.filter(F.col("weight") != 0), eff)
     return (rets.join(buckets, ["wind_code", "bucket"])
-            .filter(_covers(F.col("x")))
-            .groupBy("concept", "tradedate")
-            .agg(F.sum(F.col("weight") * F.col("pct_chg")).alias("num")))
+            .filter(covers(F.col("x")))
+            .select(*PAIR, "tradedate", (F.col("weight") * F.col("pct_chg")).alias("amount")))
 
 
 def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, eff: DataFrame,
@@ -230,7 +230,7 @@ def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, eff:
     grid = theme_totals(concepts, state, eff)
     if more_than is not None:
         grid = grid.filter(F.col("active_members") > more_than)
-    nums = weighted_numerators(state, daily, eff)
+    nums = weighted_returns(state, daily, eff).groupBy("concept", "tradedate").agg(F.sum("amount").alias("num"))
     total = F.col("total_weight")
     value = (F.when(total.isNull() | (total == 0), F.lit(0.0))
              .otherwise(F.coalesce(F.col("num"), F.lit(0.0)) / total))

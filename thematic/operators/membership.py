@@ -196,3 +196,23 @@ def theme_turnover(log: DataFrame) -> DataFrame:
         .select("concept", rem_m.alias("month"), F.lit(0).alias("joined"), F.lit(1).alias("left"))
     return (joins.unionByName(leaves).groupBy("concept", "month")
             .agg(F.sum("joined").cast("long").alias("joined"), F.sum("left").cast("long").alias("left")))
+
+
+def theme_overlap(members: DataFrame) -> DataFrame:
+    """Pairs of themes with a stock in common: member counts, shared stocks and Jaccard similarity.
+
+    ``members`` holds distinct ``(concept, wind_code)`` pairs; null themes are left out. Stocks in exactly the same themes
+    count as one holding with a weight. Themes then meet on their holdings only, so themes without a
+    common stock are never compared, and a widely held stock's rows can be split by adaptive execution.
+    """
+    named = members.filter(F.col("concept").isNotNull())
+    holdings = (named.groupBy("wind_code").agg(F.array_sort(F.collect_list("concept")).alias("themes"))
+                .groupBy("themes").agg(F.min("wind_code").alias("holding"), F.count("*").alias("stocks")))
+    held = holdings.select("holding", "stocks", F.explode("themes").alias("concept_a"))
+    other = held.select("holding", F.col("concept_a").alias("concept_b"))
+    shared = (held.join(other, "holding").filter(F.col("concept_a") < F.col("concept_b"))
+              .groupBy("concept_a", "concept_b").agg(F.sum("stocks").alias("shared")))
+    sizes = named.groupBy("concept").agg(F.count("*").alias("n"))
+    return (shared.join(sizes.toDF("concept_a", "members_a"), "concept_a").join(sizes.toDF("concept_b", "members_b"), "concept_b")
+            .select("concept_a", "concept_b", "members_a", "members_b", "shared",
+                    (F.col("shared") / (F.col("members_a") + F.col("members_b") - F.col("shared"))).alias("jaccard")))
