@@ -23,6 +23,8 @@ from thematic.operators import ingest
 from thematic.operators import membership as mem
 from thematic.operators import news as nw
 from thematic.operators import quality
+from thematic.operators.levels import level_shifts
+from thematic.operators.lineage import theme_lineage as _lineage
 from thematic.operators.reshape import union_batches
 from thematic.plans import hot_index as hot
 from thematic.plans import maps
@@ -168,6 +170,11 @@ def status_log_overwrite(spark, root, run_time=RUN_TIME, table="status_log_curre
     return spark.table(table)
 
 
+def log_as_known(spark, root):
+    """The event log with the periods in which each event was known."""
+    return ingest.log_as_known(_responses(spark, root))
+
+
 def status_log_restart(spark, root, run_time=RUN_TIME, batch_responses=1000, location=None):
     """Build the log in batches of rising response id; a later run with the same ``location`` resumes."""
     base = location or fresh_dir(spark, "status_log_incremental")
@@ -383,6 +390,11 @@ def theme_overlap(spark, root, as_of=SNAPSHOT_DATE):
     return mem.theme_overlap(members_except(spark, root, as_of))
 
 
+def theme_lineage(spark, root, start=MONTHLY_START, end=MONTHLY_END):
+    """Each theme at every month end, linked to the theme of the month before that it continues."""
+    return _lineage(_log(spark, root, checkpointed=True), start, end)
+
+
 def stock_theme_factor(spark, root, start=None, end=None):
     """Each stock's weighted theme return and number of themes that break out, per trading day."""
     inputs = _index_inputs(spark, root, start, end)
@@ -437,6 +449,12 @@ def shift_signal(spark, root, start=None, end=None):
     return ht.shift_signal(ht.bollinger_band(heat)).select("concept_id", "tradedate", "signal")
 
 
+def heat_level_shifts(spark, root, start=None, end=None):
+    """The stretches of time in which each theme's heat kept one level."""
+    heat = ht.clean_heat(vendor.heat_scan(_responses(spark, root)))
+    return level_shifts(heat.filter(in_range("tradedate", start, end)))
+
+
 def build_hot_index(spark, root, start=None, end=None, names=None):
     """Heat job for the given theme names, or for every flat-catalogue name."""
     names = cat.names_frame(spark, _flat_catalog(spark, root).select("name") if names is None else names)

@@ -75,7 +75,7 @@ def symbol_checks(payloads: DataFrame) -> DataFrame:
     has = is_ok & symbols.isNotNull()
     bad = F.filter(symbols, lambda r: is_bad_date_text(r["addDate"]) | is_bad_date_text(r["delDate"]))
     return payloads.select(
-        "response_id", "concept_id", "outcome",
+        "response_id", "concept_id", "fetched_at", "outcome",
         F.when(has, F.size(symbols)).otherwise(F.lit(0)).alias("n"),
         (is_ok & (symbols.isNull() | (F.when(has, F.size(symbols)) == 0))).alias("empty"),
         F.when(has, F.size(bad)).otherwise(F.lit(0)).alias("bad_dates"),
@@ -146,3 +146,37 @@ def status_log(responses: DataFrame, run_time) -> DataFrame:
     """
     payloads = stored(vendor.symbol_payloads(responses), "symbol_payloads")
     return status_log_from(payloads, vendor.catalog_scan(responses), run_time)
+
+
+def log_as_known(responses: DataFrame) -> DataFrame:
+    """The event log on two time axes: each event with the periods in which it was known.
+
+    Returns ``concept, wind_code, sec_name, tradedate, similarity, status, copies, known_from, known_to``. From
+    ``known_from`` until before ``known_to`` (null: still), the log built from what had landed by
+    then holds the event ``copies`` times.
+
+    An event is known once its response and its theme's catalogue entry have landed, and until a
+    response lands that rejects the theme, since a theme with a failed response stays out.
+    Periods are summed from these starts and ends, one row each, so no log is ever rebuilt for a past moment.
+    """
+    payloads = stored(vendor.symbol_payloads(responses), "symbol_payloads")
+    listed = (vendor.catalog_listings(responses).filter(F.col("id").isNotNull())
+              .groupBy(F.col("id").alias("concept_id"), F.col("name").alias("concept")).agg(F.min("fetched_at").alias("listed_at")))
+    failed = (symbol_checks(payloads).filter((F.col("outcome") != vendor.OK) | F.col("empty") | (F.col("bad_dates") > 0))
+              .groupBy("concept_id").agg(F.min("fetched_at").alias("rejected_at")))
+    themes = listed.join(failed, "concept_id", "left")
+    ev = typed_event()
+    landed = payloads.select("response_id", "fetched_at")
+    event = ["concept", "wind_code", "sec_name", "tradedate", "similarity", "status"]
+    known = (vendor.symbol_records(payloads).select("concept_id", "response_id", *[ev[c].alias(c) for c in event[1:]])
+             .join(landed, "response_id").join(themes, "concept_id")
+             .withColumn("since", F.greatest("fetched_at", "listed_at"))
+             .filter(F.col("rejected_at").isNull() | (F.col("since") < F.col("rejected_at"))))
+    ends = F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("change")),
+                   F.struct(F.col("rejected_at").alias("at"), F.lit(-1).alias("change")))
+    changes = (known.select(*event, F.inline(ends)).filter(F.col("at").isNotNull())
+               .groupBy(*event, "at").agg(F.sum("change").alias("change")).filter(F.col("change") != 0))
+    order = Window.partitionBy(*event).orderBy("at")
+    return (changes.withColumn("copies", F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("known_to", F.lead("at").over(order)).filter(F.col("copies") > 0)
+            .select(*event, "copies", F.col("at").alias("known_from"), "known_to"))

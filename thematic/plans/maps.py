@@ -53,6 +53,25 @@ def _months_between(lo, hi, first_end: dt.date, last_end: dt.date):
                                           lambda m: (m >= lo) & (m <= stop)))
 
 
+def _pair_firsts(dated: DataFrame) -> DataFrame:
+    """Per pair: the dates of its first add, first removal and first event."""
+    return (dated.groupBy(*PAIR)
+            .agg(F.min(F.when(F.col("status") == ADDED, F.col("tradedate"))).alias("first_add"),
+                 F.min(F.when(F.col("status") == REMOVED, F.col("tradedate"))).alias("first_remove"),
+                 F.min("tradedate").alias("first_event")))
+
+
+def _member_months(pair_firsts: DataFrame, first_end: dt.date, last_end: dt.date) -> DataFrame:
+    return (pair_firsts.filter(F.col("wind_code").isNotNull() & F.col("first_add").isNotNull())
+            .select(*PAIR, F.explode(_months_between(F.col("first_add"), F.col("first_remove"), first_end, last_end))
+                    .alias("record_date")))
+
+
+def member_months(log: DataFrame, first_end: dt.date, last_end: dt.date) -> DataFrame:
+    """``(concept, wind_code, record_date)``: every theme's members by set difference at the month ends of a range."""
+    return _member_months(_pair_firsts(log.filter(F.col("tradedate").isNotNull() & F.col("concept").isNotNull())), first_end, last_end)
+
+
 def monthly_maps(log: DataFrame, start, end) -> DataFrame:
     """Both maps at every month end of ``start``..``end`` (the last may fall after ``end``).
 
@@ -68,14 +87,8 @@ def monthly_maps(log: DataFrame, start, end) -> DataFrame:
         return log.sparkSession.createDataFrame([], "kind string, map_key string, members string, count int, record_date date")
     dated = log.filter(F.col("tradedate").isNotNull() & F.col("concept").isNotNull())
 
-    pair_first = (dated.groupBy(*PAIR)
-                  .agg(F.min(F.when(F.col("status") == ADDED, F.col("tradedate"))).alias("first_add"),
-                       F.min(F.when(F.col("status") == REMOVED, F.col("tradedate"))).alias("first_remove"),
-                       F.min("tradedate").alias("first_event")))
-    members = (pair_first.filter(F.col("wind_code").isNotNull() & F.col("first_add").isNotNull())
-               .select("concept", "wind_code",
-                       F.explode(_months_between(F.col("first_add"), F.col("first_remove"), first_end, last_end))
-                       .alias("record_date")))
+    pair_first = _pair_firsts(dated)
+    members = _member_months(pair_first, first_end, last_end)
     present = (pair_first.groupBy("concept").agg(F.min("first_event").alias("first_event"))
                .select("concept", F.explode(_months_between(F.col("first_event"), F.lit(None).cast("date"),
                                                             first_end, last_end)).alias("record_date")))

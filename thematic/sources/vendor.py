@@ -155,6 +155,13 @@ def catalog_scan(responses: DataFrame) -> DataFrame:
                           (F.col("offset") + F.col("p") + 1).cast("long").alias("pos"))
 
 
+def catalog_listings(responses: DataFrame) -> DataFrame:
+    """``(id, name, fetched_at)``: every entry of every ``ok`` catalogue response, with its landing time."""
+    return (open_envelopes(responses, CATALOG_DATA, endpoint="concept_all").filter(F.col("outcome") == OK)
+            .select("fetched_at", F.explode("data").alias("entry"))
+            .select(digits_to_long(F.col("entry.id")).alias("id"), F.col("entry.name").alias("name"), "fetched_at"))
+
+
 def symbol_payloads(responses: DataFrame) -> DataFrame:
     """One row per distinct symbols response: its outcome and parsed ``data.symbols`` array.
 
