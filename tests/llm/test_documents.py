@@ -1,5 +1,6 @@
 """Encoding, packing, sharding, fingerprints, links, languages and quality rules on small texts."""
 
+import math
 import os
 import random
 from collections import defaultdict
@@ -11,7 +12,8 @@ from thematic.llm import jobs
 from thematic.llm.components import components
 from thematic.llm.encoding import encode_pieces
 from thematic.llm.fingerprints import WeightedSampler, fingerprints_with_edits
-from thematic.llm.language import identify, train
+from thematic.llm.language import identify, part_of, train
+from thematic.llm.lines import remove_repeated_lines
 from thematic.llm.packing import multiway_differencing, pack_sequences
 from thematic.llm.quality import certified_rules, rejects_few, strictest_cutoff
 from thematic.llm.sharding import balanced_shards
@@ -151,12 +153,28 @@ def test_mixed_text_gets_both_languages(spark):
     vocabulary = {"aa": ["bada", "gabo", "dobag", "abad"], "bb": ["kilsi", "silki", "tikes", "esik"]}
     rows = [(i, " ".join(rng.choices(vocabulary[lang], k=40)), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
     model = train(spark.createDataFrame([*rows, (99, None, "aa"), (98, "x", None)], "doc_id long, text string, lang string"))
-    asked = [(1, rows[0][1]), (2, rows[1][1]), (3, f"{rows[0][1]} {rows[1][1]} {rows[2][1]}"), (4, None), (5, "12 !"), (6, "")]
+    asked = [(1, rows[0][1]), (2, rows[1][1]), (3, f"{rows[0][1]} {rows[1][1]} {rows[2][1]}"), (4, None), (5, "12 !"), (6, ""), (7, "½ ² Ⅷ 12")]
     got = {r.doc_id: r for r in identify(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
-    assert [got[i].lang_pred for i in range(1, 7)] == ["aa", "bb", "aa", "und", "und", "und"]
+    assert [got[i].lang_pred for i in range(1, 8)] == ["aa", "bb", "aa", "und", "und", "und", "und"]
     assert got[3].score == pytest.approx(2 / 3, abs=0.02) and len(got[3].languages) == 2
 
 
+def test_a_sample_of_very_many_is_not_empty(spark):
+    texts = spark.range(200_000).selectExpr("string(id) text")
+    assert texts.where(part_of(0, 10**10)).count() == 0
+    # As of ten billion documents, 4,000 in 200,000 is a fiftieth.
+    assert 3600 < texts.where(part_of(2 * 10**8, 10**10)).count() < 4400
+    # A share below one in a million still tells hashes apart.
+    least = min(r.h for r in texts.selectExpr("xxhash64(text) / double(18446744073709551616) + 0.5 h").collect())
+    assert texts.where(part_of(int(least * 10**18) + 10**9, 10**18)).count() >= 1
+
+
+def test_lines_whatever_other_columns_say(spark):
+    rows = [(i, "one\ntwo\nthree\nfour " + "x" * i, "a", "b") for i in range(3)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, LINES string, lines_removed string")).collect()
+    assert [tuple(r) for r in sorted(got)] == [(0, *rows[0][1:]), *[(i, "four " + "x" * i, "a", "b") for i in (1, 2)]]
+
+
 def test_held_out_languages(spark, data_root):
     folder = f"{data_root}/sf0.01"
     got = jobs.predicted_languages(spark, folder).where("held_out")
@@ -172,6 +190,16 @@ def test_binomial_cutoffs():
     assert strictest_cutoff({5: 10}, 0.01, 0.05) is None
 
 
+def test_the_bound_is_the_exact_binomial_one():
+    for total, rejected, rate in [(50, 0, 0.05), (300, 2, 0.02), (1000, 11, 0.02), (1000, 30, 0.02), (4000, 61, 0.02), (5, 5, 0.9)]:
+        seen = sum(math.comb(total, i) * rate**i * (1 - rate)**(total - i) for i in range(rejected + 1))
+        for error in (0.9 * seen, 1.1 * seen):
+            if error < 0.4:
+                assert rejects_few(rejected, total, rate, error) == (seen <= error)
+    # A hundred million labels are certified at once.
+    assert strictest_cutoff({0: 98_500_000, **{v: 1500 for v in range(1, 1001)}}, 0.02, 0.01) == 1
+
+
 def test_few_labels_in_each_of_four_languages_certify_the_rules(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(f"{'#' * 5 * (i >= 1200)}{rng.randint(0, 10**6)}" for _ in range(60)), f"l{i % 4}") for i in range(1220)]

@@ -76,7 +76,7 @@ def rewrite_texts(docs: DataFrame, places: DataFrame, rewrite: Callable[[str | N
 
     ``places(id, places)`` holds what is known of some documents. ``rewrite`` returns
     the new text and one whole number for each of ``counts``, or None to leave the
-    row out. The numbers become columns where the table has none of that name.
+    row out. The numbers become columns where the table has none of that name in any letter case.
     """
     # Plain names inside, so that no column of the table can clash.
     others = [name for name in docs.columns if name != text_col]
@@ -96,7 +96,7 @@ def rewrite_texts(docs: DataFrame, places: DataFrame, rewrite: Callable[[str | N
     place = {text_col: "text"} | {name: f"c{i}" for i, name in enumerate(others)}
     return map_rows(inner, apply, kind).select(
         *[F.col(place[name]).alias(name) for name in docs.columns],
-        *[F.col(f"n{i}").alias(name) for i, name in enumerate(counts) if name not in docs.columns])
+        *[F.col(f"n{i}").alias(name) for i, name in enumerate(counts) if name.lower() not in map(str.lower, docs.columns)])
 
 
 def real_id(column: str = "id"):

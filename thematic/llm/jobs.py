@@ -90,7 +90,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three lines, or of 50 words in fewer lines, that an earlier document has."""
-    return remove_repeated_lines(documents(spark, folder)).select("doc_id", "text", "lines", "lines_removed")
+    return remove_repeated_lines(documents(spark, folder).select("doc_id", "text"))
 
 
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from thematic.llm.frames import map_columns, map_rows, real_id, texts
 from thematic.llm.hashing import word_bounds
 
 UNKNOWN = "und"
 _BUCKETS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def _has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ class LanguageModel:
         With ``learned_as``, the text's own n-grams are first taken out of that
         language's counts, as if it had not been learned from.
         """
-        if not self.names or not text or not _LETTER.search(text):
+        if not self.names or not _has_letter(text):
             return [], -np.inf
         grams, starts = _grams(text)
         logs = self.logs[grams]
@@ -91,14 +93,18 @@ class LanguageModel:
         return [(name, min(1.0, part)) for part, name in found], (likelihood + float(top.sum())) / len(grams)
 
 
+def part_of(wanted: int, size: int) -> Column:
+    """Whether a ``text`` belongs to about ``wanted`` of ``size``, picked by its hash, however many there are."""
+    return F.xxhash64("text") / F.lit(2.0**64) + 0.5 < wanted / size
+
+
 def _sample(labelled: DataFrame, per_language: int, lang_col: str, text_col: str) -> tuple[list[str], DataFrame]:
     """The labelled languages, and ``(lang, text)`` of about ``per_language`` documents of each."""
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     picked = F.lit(False)
     for name in sorted(sizes):
-        part = int(min(1.0, per_language / sizes[name]) * 1_000_000)
-        picked = picked | ((F.col("lang") == name) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part))
+        picked = picked | ((F.col("lang") == name) & ((per_language >= sizes[name]) | part_of(per_language, sizes[name])))
     return sorted(sizes), rows.where(picked)
 
 
@@ -181,7 +187,7 @@ def of_known_language(docs: DataFrame, model: LanguageModel, least: float, text_
 
     def is_known(text):
         if not shared.value.names:
-            return bool(text and _LETTER.search(text))
+            return _has_letter(text)
         found, likelihood = shared.value.fit(text)
         return bool(found) and likelihood >= least
 

@@ -62,12 +62,19 @@ def rejects_few(rejected: int, total: int, rate: float, error: float) -> bool:
     The exact binomial test: with that rate, at most ``rejected`` of ``total``
     would be seen with probability ``error`` or less.
     """
-    if not total or rejected >= total:
-        return False
-    logs = [math.lgamma(total + 1) - math.lgamma(i + 1) - math.lgamma(total - i + 1)
-            + i * math.log(rate) + (total - i) * math.log1p(-rate) for i in range(rejected + 1)]
-    top = max(logs)
-    return top + math.log(sum(math.exp(x - top) for x in logs)) <= math.log(error)
+    # From the expected number on, at most that many are seen about half the time or more.
+    if not total or rejected >= total * rate:
+        return error >= 1
+    top = (math.lgamma(total + 1) - math.lgamma(rejected + 1) - math.lgamma(total - rejected + 1)
+           + rejected * math.log(rate) + (total - rejected) * math.log1p(-rate))
+    # The terms shrink from the last one down; the sum stops where they no longer count.
+    whole, term = 1.0, 1.0
+    for i in range(rejected, 0, -1):
+        term *= i * (1 - rate) / ((total - i + 1) * rate)
+        whole += term
+        if term < 1e-17:
+            break
+    return top + math.log(whole) <= math.log(error)
 
 
 def strictest_cutoff(counts: dict[int, int], rate: float, error: float, least: int = 1) -> int | None:
