@@ -402,6 +402,19 @@ def stock_theme_factor(spark, root, start=None, end=None):
                                       hot_index_all(spark, root, start, end).filter(F.col("signal") == 1), inputs.daily)
 
 
+def theme_factor_test(spark, root, start=None, end=None):
+    """Whether stocks with a high theme return today earn more over the next trading days."""
+    returns = _returns(spark, root)
+    return factors.theme_factor_test(stored(stock_theme_factor(spark, root, start, end), "stock-theme-factor"),
+                                     ix.daily_returns(returns, start, end), ix.trading_calendar(returns, start, end))
+
+
+def theme_factor_returns(spark, root, start=None, end=None):
+    """Each theme's own daily return, with the market and all other themes held fixed."""
+    inputs = _index_inputs(spark, root, start, end)
+    return factors.theme_factor_returns(inputs.state, inputs.daily, inputs.effective())
+
+
 def signal_backtest(spark, root, start=None, end=None):
     """Each theme's mean return over 1, 5 and 20 trading days after its breakouts, and after any day with heat."""
     inputs = _index_inputs(spark, root, start, end)

@@ -207,15 +207,15 @@ def theme_totals(concepts: DataFrame, state: DataFrame, eff: DataFrame) -> DataF
     return _theme_day_totals(_theme_days(concepts, eff), state)
 
 
-def weighted_returns(state: DataFrame, daily: DataFrame, eff: DataFrame) -> DataFrame:
-    """``(concept, wind_code, tradedate, amount)``: weight x return of every member with a weight and a return."""
+def members_with_returns(state: DataFrame, daily: DataFrame, eff: DataFrame) -> DataFrame:
+    """``(concept, wind_code, tradedate, weight, pct_chg)`` of every member with a weight and a return."""
     eff_b = calendar_broadcast(eff.filter(F.col("x").isNotNull()))
     rets = (daily.join(eff_b, "tradedate")
             .select("tradedate", "wind_code", "pct_chg", "x", bucket(F.col("x")).alias("bucket")))
     buckets = interval_buckets(state.filter(F.col("weight") != 0), eff)
     return (rets.join(buckets, ["wind_code", "bucket"])
             .filter(covers(F.col("x")))
-            .select(*PAIR, "tradedate", (F.col("weight") * F.col("pct_chg")).alias("amount")))
+            .select(*PAIR, "tradedate", "weight", "pct_chg"))
 
 
 def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, eff: DataFrame,
@@ -230,7 +230,8 @@ def concept_return(concepts: DataFrame, state: DataFrame, daily: DataFrame, eff:
     grid = theme_totals(concepts, state, eff)
     if more_than is not None:
         grid = grid.filter(F.col("active_members") > more_than)
-    nums = weighted_returns(state, daily, eff).groupBy("concept", "tradedate").agg(F.sum("amount").alias("num"))
+    nums = (members_with_returns(state, daily, eff).groupBy("concept", "tradedate")
+            .agg(F.sum(F.col("weight") * F.col("pct_chg")).alias("num")))
     total = F.col("total_weight")
     value = (F.when(total.isNull() | (total == 0), F.lit(0.0))
              .otherwise(F.coalesce(F.col("num"), F.lit(0.0)) / total))
