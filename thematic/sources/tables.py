@@ -50,16 +50,6 @@ def read_news(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.NEWS).parquet(path)
 
 
-def landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All four landed tables of a folder, by table name."""
-    return {
-        "vendor_responses": read_responses(spark, table_path(root, "vendor_responses")),
-        "stock_returns": read_returns(spark, table_path(root, "stock_returns")),
-        "concept_catalog": read_catalog_table(spark, table_path(root, "concept_catalog")),
-        "concept_news": read_news(spark, table_path(root, "concept_news")),
-    }
-
-
 def returns_scan(returns: DataFrame, start=None, end=None) -> DataFrame:
     """Return rows with ``start <= DATETIME <= end`` (either bound optional).
 
