@@ -8,6 +8,7 @@ import pytest
 
 from thematic.llm.automaton import SuffixAutomaton
 from thematic.llm.lines import remove_repeated_lines
+from thematic.llm.repeats import COVERED, EDGE, OPEN, deal_runs
 from thematic.llm.substrings import doubled_ranks, remove_repeated_bytes, remove_repeated_words
 
 
@@ -99,6 +100,21 @@ def test_empty_table_null_and_repeated_ids(spark, remove):
     assert removed == [("5", False), ("5", True), ("5", True), ("None", False), ("None", False)]
 
 
+def test_a_frequent_gram_keeps_two_runs_in_each_batch():
+    # One gram with 1,000 surroundings, every second of them also in a later document; one gram that document 3 has alone.
+    gram = np.full(1500, 7, np.uint64)
+    whole = np.concatenate([np.arange(1000), np.arange(0, 1000, 2)]).astype(np.uint64)
+    ids = np.arange(1500)
+    key, carried, ids, place, state = deal_runs(np.append(gram, [9, 9]).astype(np.uint64), np.append(whole, [1, 2]).astype(np.uint64),
+                                                np.append(ids, [3, 3]), np.arange(1502))
+    assert sorted(key[state == OPEN].tolist()) == [7, 7, 9, 9]
+    assert len(set(ids[(state == OPEN) & (key == 7)].tolist())) == 2
+    assert (state == COVERED).sum() == 500 and ids[state == COVERED].min() == 1000
+    assert (state == EDGE).sum() == 998 and set(carried[state == EDGE].tolist()) == {7}
+    assert len(np.unique(key[state != OPEN])) == 1498
+    assert sorted(place.tolist()) == list(range(1502))
+
+
 def test_automaton_gives_matching_statistics():
     rng = random.Random(4)
     added = [[rng.randint(0, 2) for _ in range(rng.randint(0, 30))] for _ in range(12)]

@@ -8,6 +8,9 @@ windows mostly pick the same one. One row stands for such a run of windows:
 
 * runs meet by their gram; a gram that one document has alone ends there;
 * runs that are equal as a whole are settled by the smallest id that has them;
+* of a frequent gram, each batch of documents sends two runs to the meeting, which is
+  enough to tell the others that the gram is shared; the rest are dealt by their whole
+  text, so that no task receives all runs of a gram;
 * the rest, the edges of repeated stretches, go as short pieces of text to a
   resolver, which compares them symbol by symbol in groups of bounded size;
 * grams with very many different surroundings are compared window by window
@@ -24,11 +27,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
-from thematic.execution import stored
+from thematic.execution import broadcast_if_small, stored
 from thematic.llm.frames import map_columns, map_rows
 from thematic.llm.hashing import Stretches, mix, sliding_min
 
-COVERED, EDGE, CROWDED = 0, 1, 2
+OPEN, COVERED, EDGE, CROWDED = -1, 0, 1, 2
 # Added to packed window counts: a stretch shorter than a window has fewer than one.
 _SHORTER = 4096
 
@@ -104,6 +107,30 @@ def covered(places: list[int] | None, values: np.ndarray, span: int) -> np.ndarr
     return np.cumsum(change)[:-1] > 0
 
 
+def deal_runs(key: np.ndarray, whole: np.ndarray, ids: np.ndarray, place: np.ndarray):
+    """Where a batch's runs go: ``(key, whole, id, place, state)``, with runs of one key meeting in a task.
+
+    Of equal runs only those of the smallest id stay undecided. A gram with different
+    runs in different documents is an edge wherever it occurs; two of its runs keep it
+    as their key and show that to the other batches. The rest take a key of their own
+    text and carry the gram in ``whole``.
+    """
+    order = np.lexsort((ids, whole, key))
+    key, whole, ids, place = key[order], whole[order], ids[order], place[order]
+    at = np.arange(len(key))
+    new_gram = np.append(True, key[1:] != key[:-1])
+    new = new_gram | np.append(True, whole[1:] != whole[:-1])
+    known = ids > ids[np.maximum.accumulate(np.where(new, at, 0))]
+    # The first run of a gram, and the first undecided one of another document.
+    first = np.flatnonzero(new_gram)
+    gram = np.cumsum(new_gram) - 1
+    second = np.minimum.reduceat(np.where(known | (ids == ids[first][gram]), len(key), at), first)[gram]
+    edge = ~known & (second < len(key)) & ~new_gram & (at != second)
+    state = np.where(known, COVERED, np.where(edge, EDGE, OPEN)).astype(np.int8)
+    spread = np.where(edge, mix(key ^ mix(whole)), np.where(known, mix(place.view(np.uint64) ^ mix(ids.view(np.uint64))), key))
+    return spread.view(np.int64), np.where(edge, key, whole).view(np.int64), ids, place, state
+
+
 def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
     """``(id, places)`` for the documents of ``docs(id, text)`` with repeated windows.
 
@@ -114,15 +141,7 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
         held, size = [], 0
 
         def flush():
-            # Of equal runs in one batch only the smallest id needs to travel by gram.
-            key, whole, ids, place = (np.concatenate(column) for column in zip(*held))
-            order = np.lexsort((ids, whole, key))
-            key, whole, ids, place = key[order], whole[order], ids[order], place[order]
-            new = np.ones(len(key), bool)
-            new[1:] = (key[1:] != key[:-1]) | (whole[1:] != whole[:-1])
-            known = ids > ids[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-            key = np.where(known, mix(place.view(np.uint64) ^ mix(ids.view(np.uint64))), key)
-            return key.view(np.int64), whole.view(np.int64), ids, place, known
+            return deal_runs(*(np.concatenate(column) for column in zip(*held)))
 
         for key, text in rows:
             if size > 200_000:
@@ -144,7 +163,7 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
                 if len(first_again):
                     yield (mix(first_again.astype(np.uint64) ^ values[0]).view(np.int64), np.zeros(len(first_again), np.int64),
                            np.full(len(first_again), key), pack(first_again, count_again, version),
-                           np.ones(len(first_again), bool))
+                           np.full(len(first_again), COVERED, np.int8))
                     # A run whose windows all start earlier in this text is settled.
                     fresh = np.add.reduceat(~again, first) > 0
                     grams, whole, first, count = grams[fresh], whole[fresh], first[fresh], count[fresh]
@@ -153,17 +172,20 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
         if size:
             yield flush()
 
-    runs = map_columns(docs, scan, "gram long, whole long, id long, place long, known boolean").repartition("gram")
+    runs = map_columns(docs, scan, "gram long, whole long, id long, place long, state byte").repartition("gram")
     same, equal = Window.partitionBy("gram"), Window.partitionBy("gram", "whole")
     settled = (runs.withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same),
                                  "one": F.min("whole").over(same), "other": F.max("whole").over(same),
                                  "first": F.min("id").over(equal)})
-               .withColumn("pieces", F.count(F.when(F.col("first") == F.col("id"), 1)).over(same))
-               .withColumn("state", F.when(F.col("known") | (F.col("first") < F.col("id")), COVERED)
-                           .when((F.col("low") < F.col("high")) & (F.col("one") < F.col("other")),
-                                 F.when(F.col("pieces") > rule.crowd, CROWDED).otherwise(EDGE)))
-               .where("state is not null").select("id", "place", "gram", "state"))
+               .select("id", "place", F.when(F.col("state") == EDGE, F.col("whole")).otherwise(F.col("gram")).alias("gram"),
+                       F.when((F.col("state") == COVERED) | (F.col("first") < F.col("id")), COVERED)
+                       .when((F.col("state") == EDGE) | (F.col("low") < F.col("high")) & (F.col("one") < F.col("other")), EDGE)
+                       .alias("state"))
+               .where("state is not null"))
     settled = stored(settled, "repeat-runs")
+    edges = settled.where(F.col("state") == EDGE)
+    crowds = broadcast_if_small(edges.groupBy("gram").agg(F.count("*").alias("pieces")).where(F.col("pieces") > rule.crowd),
+                                "repeat-crowds")
 
     def cut(rows):
         for key, text, edges in rows:
@@ -186,8 +208,9 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
                                pack(starts, np.ones(n, np.int64), version).tolist()):
                     yield one[0], one[1], key, one[2], None
 
-    edges = (settled.where(F.col("state") > COVERED).groupBy("id")
-             .agg(F.flatten(F.collect_list(F.array("place", "gram", F.col("state").cast("long")))).alias("edges")))
+    state = F.when(F.col("pieces").isNull(), EDGE).otherwise(CROWDED).cast("long")
+    edges = (edges.join(crowds, "gram", "left").groupBy("id")
+             .agg(F.flatten(F.collect_list(F.array("place", "gram", state))).alias("edges")))
     pieces = stored(map_rows(docs.join(edges, "id").select("id", "text", "edges"), cut,
                              "gram long, second long, id long, place long, content binary"), "repeat-edges")
     kind = rule.symbols("").dtype
