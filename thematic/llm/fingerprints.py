@@ -64,25 +64,21 @@ class WeightedSampler:
 def _next_in_order(docs: DataFrame) -> DataFrame:
     """``(block, ahead, id, text)``: blocks of consecutive ids, each with the row that follows it.
 
-    Blocks end at quantiles of the ids. The first row behind a block is sent to it
+    Blocks are the partitions of a range partitioning of the ids alone; the driver
+    holds the first id of each. The first row behind a block is sent to it
     as well, marked ``ahead``; behind the last block comes the first row of all.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marks = [float(i / parts) for i in range(1, parts)]
-    ends = docs.agg(F.percentile_approx("id", marks, 100 * parts)).first()[0]
-    ends = np.unique(np.array(ends or [], np.int64))
-
-    def block_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(ends, ids.to_numpy()))
-
-    block = F.pandas_udf(block_of, "long")
-    firsts = sorted((row.first, row.block) for row in
-                    docs.select("id", block("id").alias("block")).groupBy("block").agg(F.min("id").alias("first")).collect())
-    before = {first: firsts[i - 1][1] for i, (first, _) in enumerate(firsts)}
+    placed = docs.select("id").repartitionByRange(parts, "id").withColumn("part", F.spark_partition_id())
+    firsts = placed.groupBy("part").agg(F.min("id").alias("low")).collect()
+    starts = np.array(sorted(row.low for row in firsts), np.int64)
 
     def homes_of(ids: pd.Series) -> pd.Series:
-        own = 2 * np.searchsorted(ends, ids.to_numpy())
-        return pd.Series([[a, 2 * before[i] + 1] if i in before else [a] for a, i in zip(own.tolist(), ids.tolist())])
+        ids = ids.to_numpy()
+        block = np.searchsorted(starts, ids, "right") - 1
+        before = np.where(starts[block] == ids, (block - 1) % max(1, len(starts)), -1)
+        return pd.Series([[2 * own] if other < 0 else [2 * own, 2 * other + 1]
+                          for own, other in zip(block.tolist(), before.tolist())], dtype=object)
 
     homes = F.pandas_udf(homes_of, "array<long>")
     return (docs.select(F.explode(homes("id")).alias("home"), "id", "text")
