@@ -12,6 +12,7 @@ from thematic.llm import jobs
 from thematic.llm.components import components
 from thematic.llm.encoding import encode_pieces
 from thematic.llm.fingerprints import WeightedSampler, fingerprints_with_edits
+from thematic.llm.hashing import stretch_values, word_bounds
 from thematic.llm.language import identify, part_of, train
 from thematic.llm.lines import remove_repeated_lines
 from thematic.llm.packing import multiway_differencing, pack_sequences
@@ -108,6 +109,26 @@ def test_sampler_estimates_weighted_jaccard():
     assert abs(near - least / (most + a[:100].sum() + b[200:].sum())) < 0.04
 
 
+def test_word_hashes_do_not_depend_on_the_passages_they_are_made_in():
+    rng = random.Random(4)
+    data = " ".join("x" * rng.randint(1, 40) + rng.choice("abc") for _ in range(300)).encode()
+    starts, ends = word_bounds(data)
+    whole = stretch_values(data, starts, ends)
+    assert len(set(whole.tolist())) == len(set(data.split()))
+    for size in (1, 30, 500):
+        assert stretch_values(data, starts, ends, size).tolist() == whole.tolist()
+    assert len(stretch_values(b"", *word_bounds(b""))) == 0
+
+
+def test_fingerprints_of_empty_tables_and_single_or_repeated_ids(spark):
+    assert fingerprints_with_edits(spark.createDataFrame([], KIND)).count() == 0
+    alone = fingerprints_with_edits(spark.createDataFrame([(7, "one two", "clash", 1)], KIND)).collect()
+    assert [(r.doc_id, r.edited) for r in alone] == [(7, "one one")]
+    rows = [(5, "aaaa", "clash", 1), (5, "bbbb", "clash", 1), (None, "cccc", "clash", 1), (9, "dddd", "clash", 1)]
+    got = {r.edited for r in fingerprints_with_edits(spark.createDataFrame(rows, KIND)).collect()}
+    assert got == {"ccaa", "aabb", "bbdd", "ddcc"}
+
+
 def test_fingerprints_use_the_next_document(spark, odd):
     got = {r.doc_id: r for r in fingerprints_with_edits(odd).collect()}
     assert len(got) == len(ODD)

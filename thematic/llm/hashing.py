@@ -68,6 +68,22 @@ def byte_values(data: bytes) -> np.ndarray:
     return _BYTES[np.frombuffer(data, np.uint8)]
 
 
+def stretch_values(data: bytes, starts: np.ndarray, ends: np.ndarray, size: int = 1 << 20) -> np.ndarray:
+    """One 64-bit hash for each of the ascending, disjoint stretches of ``data``.
+
+    The bytes are hashed about ``size`` at a time, so that a long text needs little memory.
+    """
+    values = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        base = int(starts[at])
+        to = max(at + 1, int(np.searchsorted(ends, base + size, "right")))
+        part = Stretches(byte_values(data[base:int(ends[to - 1])]))
+        values[at:to] = part(starts[at:to] - base, ends[at:to] - base)
+        at = to
+    return values
+
+
 def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and end bytes of the words of UTF-8 text: runs free of ASCII white space."""
     space = np.ones(len(data) + 2, np.int8)
@@ -78,8 +94,7 @@ def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def word_values(data: bytes) -> np.ndarray:
     """One 64-bit hash per word."""
-    starts, ends = word_bounds(data)
-    return Stretches(byte_values(data))(starts, ends)
+    return stretch_values(data, *word_bounds(data))
 
 
 def shingles(data: bytes, size: int) -> np.ndarray:

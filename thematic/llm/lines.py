@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from thematic.llm.frames import rewrite_texts, texts
-from thematic.llm.hashing import Stretches, byte_values
+from thematic.llm.hashing import Stretches, stretch_values
 from thematic.llm.repeats import Repeats, covered, repeated_places
 
 _BLANKS = b" \t\n\v\f\r"
@@ -29,7 +29,7 @@ def _line_values(text: str | None) -> np.ndarray:
     """One hash for each line with content, white space at its ends aside."""
     bare = _bare_lines(text)
     ends = np.cumsum([len(line) for line in bare], dtype=np.int64)
-    return Stretches(byte_values(b"".join(bare)))(np.concatenate([[0], ends[:-1]]).astype(np.int64), ends) if bare else np.zeros(0, np.uint64)
+    return stretch_values(b"".join(bare), np.append(0, ends)[:-1], ends)
 
 
 def _wordy_runs(run: int, words: int):
