@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from thematic.llm.automaton import SuffixAutomaton
 from thematic.llm.lines import remove_repeated_lines
 from thematic.llm.repeats import COVERED, EDGE, OPEN, deal_runs
-from thematic.llm.substrings import doubled_ranks, remove_repeated_bytes, remove_repeated_words
+from thematic.llm.substrings import _byte_rule, doubled_ranks, remove_repeated_bytes, remove_repeated_words
 
 
 def corpus(seed, join):
@@ -134,3 +135,21 @@ def test_doubled_ranks_tell_strings_apart(span):
     ranks = doubled_ranks(data, span)[:len(data) - span + 1].tolist()
     strings = [data[i:i + span].tobytes() for i in range(len(ranks))]
     assert len(set(zip(ranks, strings))) == len(set(ranks)) == len(set(strings))
+
+
+@pytest.mark.parametrize("part", [50, 1 << 20])
+def test_a_text_compared_with_itself_in_parts(part):
+    rng = random.Random(4)
+    passages = [bytes(rng.choices(b"abcdefgh ", k=rng.randint(10, 60))) for _ in range(12)]
+    mixed = b"".join(rng.choice(passages)[rng.randint(0, 5):] for _ in range(80))
+    for text in (mixed, b"a" * 400, b"ab" * 90 + mixed + b"ba" * 90, b"short", b""):
+        rule = replace(_byte_rule(20, 1000), part=part, block=700)
+        seen, expected = set(), []
+        for i in range(len(text) - 19):
+            expected.append(text[i:i + 20] in seen)
+            seen.add(text[i:i + 20])
+        again, (_, _, first, count) = rule.runs(np.frombuffer(text, np.uint8))
+        assert again.tolist() == expected
+        # The runs that are left hold every window that is new.
+        left = {at + i for at, n in zip(first.tolist(), count.tolist()) for i in range(n)}
+        assert left >= {i for i, known in enumerate(expected) if not known}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from thematic.llm.frames import rewrite_texts, texts
 from thematic.llm.hashing import Stretches, stretch_values
-from thematic.llm.repeats import Repeats, covered, repeated_places
+from thematic.llm.repeats import Repeats, repeated_places
 
 _BLANKS = b" \t\n\v\f\r"
 
@@ -99,7 +99,7 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id",
         if not places:
             return text, int(full.sum()), 0
         gone = np.zeros(len(lines), bool)
-        gone[full] = covered(places, _line_values(text), run)
+        gone[full] = rule.covered(places, _line_values(text))
         if not keep_emptied and (gone == full).all() and gone.any():
             return None
         left = b"".join([lines[i] for i in np.flatnonzero(~gone).tolist()])

@@ -44,8 +44,9 @@ class Repeats:
     """What counts as a repeat: ``span`` symbols, compared by ``resolve``.
 
     ``symbols`` turns a text into an array of symbols, ``values`` gives each
-    symbol's 64-bit hash. ``within`` marks the windows that start earlier in the
-    same text; without it, only other documents count. A resolver gets about
+    symbol's 64-bit hash. With ``within``, windows that start earlier in the same
+    text count as well, not only those of other documents. A text is hashed
+    ``part`` windows at a time, so that a very long one needs little memory. A resolver gets about
     ``block`` symbols at once and at most ``crowd`` different pieces with one
     gram, which must fit in a block; grams with more are compared window by window.
 
@@ -60,11 +61,30 @@ class Repeats:
     resolve: Resolver
     block: int
     crowd: int
-    within: Callable[[np.ndarray], np.ndarray] | None = None
+    within: bool = False
+    part: int = 1 << 20
     short: Callable[[str | None], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] | None = None
 
-    def runs(self, values: np.ndarray):
-        """Gram hash, hash of the whole stretch, first window and number of windows of every run."""
+    def runs(self, symbols: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """Which windows start earlier in the text, and the runs of the others.
+
+        A run has a gram hash, a hash of its whole stretch, a first window and a number of windows.
+        """
+        again = np.zeros(max(0, len(symbols) - self.span + 1), bool)
+        found = []
+        for at in range(0, len(again), self.part):
+            gram, whole, first, count = self._runs(self.values(symbols[at:at + self.part + self.span - 1]))
+            found.append(self._new_runs(again, gram, whole, first + at, count))
+        if not found:
+            return again, (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        runs = tuple(np.concatenate(column) for column in zip(*found))
+        if self.within:
+            runs = self._new_runs(again, *runs)
+            settled = self._compare_within(symbols, again, *runs)
+            runs = tuple(column[~settled] for column in runs)
+        return again, runs
+
+    def _runs(self, values: np.ndarray):
         sums = Stretches(values)
         grams = sums.windows(self.gram)
         order = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
@@ -73,6 +93,57 @@ class Repeats:
         count = np.diff(first, append=len(picked))
         return grams[picked[first]], sums(first, first + count - 1 + self.span), first, count
 
+    def _new_runs(self, again, gram, whole, first, count):
+        """The runs without those equal to an earlier one, whose windows are marked in ``again``."""
+        if not self.within:
+            return gram, whole, first, count
+        order = np.lexsort((gram, whole))
+        equal = (gram[order][1:] == gram[order][:-1]) & (whole[order][1:] == whole[order][:-1])
+        known = np.zeros(len(gram), bool)
+        known[order[1:][equal]] = True
+        for some in np.array_split(np.flatnonzero(known), 1 + known.sum() // 30_000):
+            n = count[some]
+            again[np.repeat(first[some] - np.cumsum(n) + n, n) + np.arange(n.sum())] = True
+        return gram[~known], whole[~known], first[~known], count[~known]
+
+    def _compare_within(self, symbols, again, gram, whole, first, count) -> np.ndarray:
+        """Compare the runs that share a gram, mark their repeated windows, and tell which runs have no other."""
+        settled = np.zeros(len(gram), bool)
+        _, group, holders = np.unique(gram, return_inverse=True, return_counts=True)
+        shared = np.argsort(group, kind="stable")
+        shared = shared[holders[group[shared]] > 1]
+        if not len(shared):
+            return settled
+        # Blocks of whole groups: a group belongs to the block in which it starts.
+        size = np.cumsum(count[shared] + self.span - 1)
+        new = np.append(True, np.diff(group[shared]) != 0)
+        block = (size // self.block)[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        for some in np.split(shared, np.flatnonzero(np.diff(block)) + 1):
+            some = np.sort(some)
+            starts = first[some].tolist()
+            pieces = [symbols[at:at + n - 1 + self.span] for at, n in zip(starts, count[some].tolist())]
+            for run, at, mask in zip(some.tolist(), starts, self.resolve(starts, gram[some].tolist(), pieces)):
+                again[at:at + len(mask)] |= mask
+                settled[run] = mask.all()
+        return settled
+
+    def version(self, symbols: np.ndarray) -> int:
+        """A short hash of a text, to tell apart those that share an id."""
+        total = sum(int(self.values(symbols[at:at + self.part]).sum(dtype=np.uint64)) for at in range(0, len(symbols), self.part))
+        return int(mix(np.array([total & (2**64 - 1)], np.uint64))[0]) & 0xFFFF
+
+    def covered(self, places: list[int] | None, symbols: np.ndarray) -> np.ndarray:
+        """Which symbols of a text lie in a repeated window."""
+        mask = np.zeros(len(symbols), bool)
+        first, count = unpack(np.array(places or [], np.int64), self.version(symbols))
+        if len(first):
+            order = np.argsort(first)
+            first, end = first[order], np.maximum.accumulate((first + count - 1 + self.span)[order])
+            apart = np.flatnonzero(first[1:] > end[:-1])
+            for start, stop in zip(first[np.append(0, apart + 1)].tolist(), end[np.append(apart, len(end) - 1)].tolist()):
+                mask[start:stop] = True
+        return mask
+
 
 def pack(first: np.ndarray, count: np.ndarray, version: int) -> np.ndarray:
     """A run of windows in one number; ``version`` tells apart texts that share an id."""
@@ -84,10 +155,6 @@ def unpack(places: np.ndarray, version: int) -> tuple[np.ndarray, np.ndarray]:
     return places >> 32, ((places >> 16) & 0xFFFF) - _SHORTER
 
 
-def version_of(values: np.ndarray) -> int:
-    return int(mix(values.sum(dtype=np.uint64, keepdims=True))[0]) & 0xFFFF
-
-
 def _runs_of(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First index and length of every stretch of true values, cut to lengths below 2**16."""
     edges = np.flatnonzero(np.diff(mask.astype(np.int8), prepend=0, append=0))
@@ -97,16 +164,6 @@ def _runs_of(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first, parts) + 60_000 * step, np.minimum(np.repeat(count, parts) - 60_000 * step, 60_000)
 
 
-def covered(places: list[int] | None, values: np.ndarray, span: int) -> np.ndarray:
-    """Which symbols of a text lie in a repeated window."""
-    change = np.zeros(len(values) + 1, np.int64)
-    if places:
-        first, count = unpack(np.array(places, np.int64), version_of(values))
-        np.add.at(change, first, 1)
-        np.add.at(change, first + count - 1 + span, -1)
-    return np.cumsum(change)[:-1] > 0
-
-
 def deal_runs(key: np.ndarray, whole: np.ndarray, ids: np.ndarray, place: np.ndarray):
     """Where a batch's runs go: ``(key, whole, id, place, state)``, with runs of one key meeting in a task.
 
@@ -134,7 +191,7 @@ def deal_runs(key: np.ndarray, whole: np.ndarray, ids: np.ndarray, place: np.nda
 def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
     """``(id, places)`` for the documents of ``docs(id, text)`` with repeated windows.
 
-    ``covered`` turns ``places`` into a mask over the text's symbols. Rows with
+    ``rule.covered`` turns ``places`` into a mask over the text's symbols. Rows with
     the same id count as one document and never repeat each other.
     """
     def scan(rows):
@@ -147,28 +204,22 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
             if size > 200_000:
                 yield flush()
                 held, size = [], 0
-            values = rule.values(rule.symbols(text))
-            version = version_of(values)
+            symbols = rule.symbols(text)
+            version = rule.version(symbols)
             if rule.short:
                 first, length, one, other = rule.short(text)
                 if len(first):
                     held.append((one, other, np.full(len(first), key), pack(first, length - rule.span + 1, version)))
                     size += len(first)
-            if len(values) < rule.span:
-                continue
-            grams, whole, first, count = rule.runs(values)
-            if rule.within and len(np.unique(grams)) < len(grams):
-                again = rule.within(rule.symbols(text))
+            again, (grams, whole, first, count) = rule.runs(symbols)
+            if again.any():
                 first_again, count_again = _runs_of(again)
-                if len(first_again):
-                    yield (mix(first_again.astype(np.uint64) ^ values[0]).view(np.int64), np.zeros(len(first_again), np.int64),
-                           np.full(len(first_again), key), pack(first_again, count_again, version),
-                           np.full(len(first_again), COVERED, np.int8))
-                    # A run whose windows all start earlier in this text is settled.
-                    fresh = np.add.reduceat(~again, first) > 0
-                    grams, whole, first, count = grams[fresh], whole[fresh], first[fresh], count[fresh]
-            held.append((grams, whole, np.full(len(grams), key), pack(first, count, version)))
-            size += len(grams)
+                spread = mix(first_again.astype(np.uint64) ^ rule.values(symbols[:1])[0])
+                yield (spread.view(np.int64), np.zeros(len(first_again), np.int64), np.full(len(first_again), key),
+                       pack(first_again, count_again, version), np.full(len(first_again), COVERED, np.int8))
+            if len(grams):
+                held.append((grams, whole, np.full(len(grams), key), pack(first, count, version)))
+                size += len(grams)
         if size:
             yield flush()
 
@@ -190,9 +241,7 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
     def cut(rows):
         for key, text, edges in rows:
             symbols = rule.symbols(text)
-            values = rule.values(symbols)
-            sums = Stretches(values)
-            version = version_of(values)
+            version = rule.version(symbols)
             place, gram, state = np.array(edges, np.int64).reshape(-1, 3).T
             keep = (place & 0xFFFF) == version
             first, count = unpack(place, version)
@@ -200,12 +249,12 @@ def repeated_places(docs: DataFrame, rule: Repeats) -> DataFrame:
                 if s == EDGE:
                     yield g, 0, key, int(pack(np.array(at), np.array(n), version)), symbols[at:at + n - 1 + rule.span].tobytes()
                     continue
-                starts = np.arange(at, at + n)
+                sums, starts = Stretches(rule.values(symbols[at:at + n - 1 + rule.span])), np.arange(n)
                 a = sums(starts, starts + rule.span)
                 half = rule.span // 2
                 b = mix(sums(starts, starts + half) ^ (sums(starts + half, starts + rule.span) << np.uint64(1)))
                 for one in zip(a.view(np.int64).tolist(), b.view(np.int64).tolist(),
-                               pack(starts, np.ones(n, np.int64), version).tolist()):
+                               pack(at + starts, np.ones(n, np.int64), version).tolist()):
                     yield one[0], one[1], key, one[2], None
 
     state = F.when(F.col("pieces").isNull(), EDGE).otherwise(CROWDED).cast("long")

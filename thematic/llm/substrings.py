@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from thematic.llm.automaton import SuffixAutomaton
 from thematic.llm.frames import map_rows, real_id, rewrite_texts, texts
 from thematic.llm.hashing import _BYTES, word_bounds, word_values
-from thematic.llm.repeats import Repeats, covered, repeated_places
+from thematic.llm.repeats import Repeats, repeated_places
 
 
 def _utf8(text: str | None) -> bytes:
@@ -62,7 +62,7 @@ def remove_repeated_words(docs: DataFrame, span: int = 50, id_col: str = "doc_id
             words = data.split()
             gone = np.zeros(len(starts), bool)
             if places:
-                gone = covered(places, word_values(data), span)
+                gone = rule.covered(places, word_values(data))
                 words = [words[i] for i in np.flatnonzero(~gone).tolist()]
             yield key, len(starts), int(gone.sum()), b" ".join(words).decode()
 
@@ -114,17 +114,9 @@ def _match_bytes(span: int):
     return resolve
 
 
-def _again_in_text(span: int):
-    def within(data: np.ndarray) -> np.ndarray:
-        rank = doubled_ranks(data, span)[:len(data) - span + 1]
-        _, first, group = np.unique(rank, return_index=True, return_inverse=True)
-        return first[group] < np.arange(len(rank))
-    return within
-
-
 def _byte_rule(span: int, crowd: int) -> Repeats:
     return Repeats(span, max(1, span * 3 // 8), symbols=lambda text: np.frombuffer(_utf8(text), np.uint8),
-                   values=lambda data: _BYTES[data], resolve=_match_bytes(span), within=_again_in_text(span),
+                   values=lambda data: _BYTES[data], resolve=_match_bytes(span), within=True,
                    block=2_000_000, crowd=crowd)
 
 
@@ -143,7 +135,7 @@ def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_i
     equal are sorted together. A null text is empty; rows with the same
     id are one document each and never remove each other's bytes.
     """
-    docs = texts(docs, id_col, text_col)
+    docs, rule = texts(docs, id_col, text_col), _byte_rule(span, crowd)
 
     def apply(rows):
         for key, text, places in rows:
@@ -152,11 +144,11 @@ def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_i
                 yield key, len(data), 0, 0, data
                 continue
             symbols = np.frombuffer(data, np.uint8)
-            gone = covered(places, _BYTES[symbols], span)
+            gone = rule.covered(places, symbols)
             runs = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
             yield key, len(data), int(gone.sum()), runs, symbols[~gone].tobytes()
 
-    joined = docs.join(repeated_places(docs, _byte_rule(span, crowd)), "id", "left")
+    joined = docs.join(repeated_places(docs, rule), "id", "left")
     return (map_rows(joined.select("id", "text", "places"), apply,
                      "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .select(real_id().alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
@@ -169,13 +161,15 @@ def cut_repeated_passages(docs: DataFrame, span: int = 100, id_col: str = "doc_i
     A character that a cut runs through goes whole. Documents of which only white
     space is left go; those without a repeat stay as they are, null texts included.
     """
+    rule = _byte_rule(span, crowd)
+
     def rewrite(text, places):
         if not places:
             return (text,)
         symbols = np.frombuffer(_utf8(text), np.uint8)
-        gone = covered(places, _BYTES[symbols], span)
+        gone = rule.covered(places, symbols)
         left = symbols[~gone].tobytes().decode("utf-8", "ignore")
         return (left,) if left.strip() or not gone.any() else None
 
-    return rewrite_texts(docs, repeated_places(texts(docs, id_col, text_col), _byte_rule(span, crowd)), rewrite, [],
+    return rewrite_texts(docs, repeated_places(texts(docs, id_col, text_col), rule), rewrite, [],
                          id_col, text_col)
