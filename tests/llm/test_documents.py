@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from thematic.llm import jobs
+from thematic.llm import jobs, similarity
 from thematic.llm.components import components
 from thematic.llm.encoding import encode_pieces
 from thematic.llm.fingerprints import WeightedSampler, fingerprints_with_edits
@@ -18,7 +18,7 @@ from thematic.llm.lines import remove_repeated_lines
 from thematic.llm.packing import multiway_differencing, pack_sequences
 from thematic.llm.quality import certified_rules, rejects_few, strictest_cutoff
 from thematic.llm.sharding import balanced_shards
-from thematic.llm.similarity import jaccard_join
+from thematic.llm.similarity import block_count, jaccard_join
 from thematic.llm.vocab import BytePairEncoder
 
 KIND = "doc_id long, text string, id string, part int"
@@ -163,6 +163,34 @@ def test_links_match_all_pairs(spark):
         assert linked or got[i].class_id == i
 
 
+def test_links_of_a_template_with_many_variants(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_MOST_GRAMS", 50_000)
+    rng = random.Random(6)
+    texts = []
+    for i in range(700):
+        words = [f"t{j}" for j in range(150)]
+        for place in rng.sample(range(150), rng.randint(1, 2)):
+            words[place] = f"own{i}"
+        texts.append(words)
+    places = {}
+    held = np.zeros((len(texts), 20_000), np.float32)
+    for i, words in enumerate(texts):
+        for j in range(146):
+            held[i, places.setdefault(tuple(words[j:j + 5]), len(places))] = 1
+    shared = held @ held.T
+    size = held.sum(axis=1)
+    links = (shared >= 0.8 * (size[:, None] + size - shared) - 1e-6).sum(axis=1) - 1
+    assert len(set(links.tolist())) > 10  # not all are linked
+    rows = [(i, " ".join(words), "clash", 1) for i, words in enumerate(texts)]
+    got = {r.doc_id: (r.n_links, r.class_id) for r in jaccard_join(spark.createDataFrame(rows, KIND), recall=1 - 1e-9).collect()}
+    assert got == {i: (n, 0) for i, n in enumerate(links.tolist())}
+
+
+def test_large_buckets_copy_each_member_a_few_times(spark):
+    sizes = spark.createDataFrame([(2, 100), (1000, 10**5), (3000, 10**5), (10**5, 10**7), (10, 10**7)], "members long, grams long")
+    assert [r[0] for r in sizes.select(block_count(sizes.members, sizes.grams)).collect()] == [1, 1, 3, 23, 5]
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

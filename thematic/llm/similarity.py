@@ -12,8 +12,12 @@ from thematic.llm.components import components
 from thematic.llm.frames import map_rows, real_id, texts
 from thematic.llm.hashing import Stretches, shingles
 
-# A bucket with more members is compared in blocks of this size, each a group of its own.
+# A bucket with more members is cut into blocks, and every two blocks are a group of their own.
 BLOCK_MEMBERS = 1000
+# No block has more members or n-grams than about these, so that two blocks fit in a task.
+_MOST_MEMBERS, _MOST_GRAMS = 8000, 2_000_000
+# A task looks at this many members of a group at a time, against all others.
+_TILE = 500
 
 
 def band_plan(threshold: float, recall: float, rows: int = 5) -> tuple[int, int]:
@@ -21,6 +25,16 @@ def band_plan(threshold: float, recall: float, rows: int = 5) -> tuple[int, int]
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)), rows
 
 
+def block_count(members, grams):
+    """Into how many blocks a bucket is cut, as a column.
+
+    A member is copied once per block. Beyond five blocks their number grows with the root of
+    the members only, as long as blocks fit in a task.
+    """
+    some = F.least(members / BLOCK_MEMBERS, F.sqrt(5 * members / BLOCK_MEMBERS))
+    return F.ceil(F.greatest(some, members / _MOST_MEMBERS, grams / _MOST_GRAMS)).cast("int")
+
+
 def _signed(values: np.ndarray) -> list[int]:
     return values.view(np.int64).tolist()
 
@@ -58,49 +72,56 @@ def _classes(docs: DataFrame, threshold: float, words: int, recall: float) -> Da
         for key, mark, text in batch:
             grams = np.unique(shingles((text or "").encode("utf-8", "replace"), words))
             if not len(grams):
-                yield key, mark, None, None
+                yield key, mark, None, None, None
                 continue
             short = (grams >> np.uint64(32)).astype(np.uint32)
             low = np.full(bands * rows, 2**32 - 1, np.uint32)
             for at in range(0, len(short), 4096):
                 low = np.minimum(low, (factors[0] * short[at:at + 4096] + factors[1]).min(axis=1))
             band = Stretches(np.append(low.astype(np.uint64), np.arange(bands, dtype=np.uint64)))(cuts, cuts + rows)
-            yield key, mark, set_hash(grams), _signed(band)
+            yield key, mark, set_hash(grams), len(grams), _signed(band)
 
-    signed = stored(map_rows(docs.select("id", "mark", "text"), sign, "id long, mark long, node long, bands array<long>"),
-                    "signatures")
+    signed = stored(map_rows(docs.select("id", "mark", "text"), sign,
+                             "id long, mark long, node long, grams long, bands array<long>"), "signatures")
     nodes = (signed.where("node is not null").groupBy("node")
              .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     # One row per node: copies of a row may repeat an id, so the row is picked, not joined for.
     first = (signed.join(nodes, "node").where("id = first").dropDuplicates(["node"])
-             .select("node", "copies", "bands"))
-    members = first.select("node", "copies", "bands", F.posexplode("bands").alias("band", "bucket"))
-    crowds = members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
+             .select("node", "copies", "grams", "bands"))
+    members = first.select("node", "copies", "grams", "bands", F.posexplode("bands").alias("band", "bucket"))
+    crowds = members.groupBy("band", "bucket").agg(F.count("*").alias("size"), F.sum("grams").alias("total"))
+    crowds = crowds.where("size > 1").select("band", "bucket", block_count(F.col("size"), F.col("total")).alias("blocks"))
     met = (members.join(crowds, ["band", "bucket"])
-           .withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+           .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                   "block", "node", "copies", "bands"))
+                   "block", "node", "copies", "grams", "bands"))
     group = ["band", "bucket", "low", "high"]
 
-    def pairs_here(key, block, band):
-        """Whether two members of a group are compared in it: first shared band, and this pair of blocks."""
-        here = np.ones((len(block), len(block)), bool)
-        for earlier in range(key[0]):
-            here &= band[:, None, earlier] != band[None, :, earlier]
-        if key[2] != key[3]:
-            here &= block[:, None] != block[None, :]
-        np.fill_diagonal(here, False)
-        return here
+    def pairs_here(key, held):
+        """Which members of a group each one is compared with, some members at a time, as ``(first, mask)``.
+
+        A pair is compared in its first shared band and its own pair of blocks, if the sizes allow a match.
+        """
+        block, size = (np.array([row[i] for row in held]) for i in (4, 7))
+        band = np.array([row[8] for row in held])
+        for at in range(0, len(held), _TILE):
+            some = slice(at, at + _TILE)
+            here = np.minimum(size[some, None], size) >= threshold * np.maximum(size[some, None], size) - 1e-9
+            for earlier in range(key[0]):
+                here &= band[some, None, earlier] != band[:, earlier]
+            if key[2] != key[3]:
+                here &= block[some, None] != block
+            here[np.arange(len(here)), at + np.arange(len(here))] = False
+            yield at, here
 
     def needed(batch):
         for key, held in _group_rows(batch, 4):
-            here = pairs_here(key, np.array([row[4] for row in held]), np.array([row[7] for row in held]))
-            for i in np.flatnonzero(here.any(axis=1)).tolist():
-                yield held[i]
+            for at, here in pairs_here(key, held):
+                for i in np.flatnonzero(here.any(axis=1)).tolist():
+                    yield held[at + i]
 
-    kind = ("band int, bucket long, low int, high int, block int, node long, copies long, bands array<long>")
+    kind = "band int, bucket long, low int, high int, block int, node long, copies long, grams long, bands array<long>"
     wanted = stored(map_rows(met.repartition(*group).sortWithinPartitions(*group), needed, kind), "candidates")
 
     def gather(batch):
@@ -114,8 +135,7 @@ def _classes(docs: DataFrame, threshold: float, words: int, recall: float) -> Da
 
     def verify(batch):
         for key, held in _group_rows(batch, 4):
-            here = pairs_here(key, np.array([row[4] for row in held]), np.array([row[7] for row in held]))
-            content = [np.frombuffer(row[8], np.uint64) for row in held]
+            content = [np.frombuffer(row[9], np.uint64) for row in held]
             sizes = np.array([len(c) for c in content])
             starts = np.cumsum(sizes) - sizes
             terms, place = np.unique(np.concatenate(content), return_inverse=True)
@@ -123,12 +143,13 @@ def _classes(docs: DataFrame, threshold: float, words: int, recall: float) -> Da
             node = np.array([row[5] for row in held])
             root = node.copy()
             mark = np.zeros(len(terms), np.int32)
-            for i in np.flatnonzero(here.any(axis=1)).tolist():
+            wanted_here = ((at + i, here[i]) for at, here in pairs_here(key, held) for i in np.flatnonzero(here.any(axis=1)).tolist())
+            for i, others in wanted_here:
                 own = place[starts[i]:starts[i] + sizes[i]]
                 mark[own] = 1
                 shared = np.add.reduceat(mark[place], starts)
                 mark[own] = 0
-                linked = here[i] & (shared >= threshold * (sizes + sizes[i] - shared) - 1e-9)
+                linked = others & (shared >= threshold * (sizes + sizes[i] - shared) - 1e-9)
                 if linked.any():
                     # Joining the groups of all linked members keeps what is returned to a row per member.
                     joined = np.unique(np.append(root[linked], root[i]))
