@@ -78,8 +78,10 @@ class Repeats:
         if not found:
             return again, (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
         runs = tuple(np.concatenate(column) for column in zip(*found))
-        if self.within:
-            runs = self._new_runs(again, *runs)
+        ordered = np.sort(runs[0])
+        if self.within and (ordered[1:] == ordered[:-1]).any():
+            if len(found) > 1:
+                runs = self._new_runs(again, *runs)
             settled = self._compare_within(symbols, again, *runs)
             runs = tuple(column[~settled] for column in runs)
         return again, runs
@@ -95,7 +97,8 @@ class Repeats:
 
     def _new_runs(self, again, gram, whole, first, count):
         """The runs without those equal to an earlier one, whose windows are marked in ``again``."""
-        if not self.within:
+        ordered = np.sort(whole)
+        if not self.within or not (ordered[1:] == ordered[:-1]).any():
             return gram, whole, first, count
         order = np.lexsort((gram, whole))
         equal = (gram[order][1:] == gram[order][:-1]) & (whole[order][1:] == whole[order][:-1])

@@ -117,7 +117,7 @@ def _match_bytes(span: int):
 def _byte_rule(span: int, crowd: int) -> Repeats:
     return Repeats(span, max(1, span * 3 // 8), symbols=lambda text: np.frombuffer(_utf8(text), np.uint8),
                    values=lambda data: _BYTES[data], resolve=_match_bytes(span), within=True,
-                   block=2_000_000, crowd=crowd)
+                   block=250_000, crowd=crowd)
 
 
 def remove_repeated_bytes(docs: DataFrame, span: int = 100, id_col: str = "doc_id", text_col: str = "text",
