@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -90,6 +91,30 @@ def test_links_equal_the_best_of_all_assignments():
         assert abs(weights[linked, found[linked]].sum() - most) < 1e-9
 
 
+def test_links_take_memory_by_the_pairs_with_a_similarity():
+    # Every row has its own column and the next one; the last row's second column is the first.
+    size = 20_000
+    columns = [np.array([i, (i + 1) % size]) for i in range(size)]
+    weights = [np.array([0.5, 0.75 if i % 2 else 0.25]) for i in range(size)]
+    tracemalloc.start()
+    found = best_links(weights, columns)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found) == list(range(size)) and peak < 50_000_000
+    assert (found == np.arange(size)).all() or (found == (np.arange(size) + 1) % size).all()
+
+
+def test_equal_names_decide_between_equal_sums(spark):
+    # "whole" holds the stocks that "part" held, but both names can go on with the same sum.
+    changes = [(1, "part", "a", "2023-01-05", ADD), (2, "part", "b", "2023-01-05", ADD), (3, "whole", "a", "2023-01-05", ADD),
+               (4, "part", "a", "2023-02-05", REM), (5, "whole", "b", "2023-02-05", ADD), (6, "still", "b", "2023-01-05", ADD)]
+    log = make_log(spark, [(seq, theme, code, 5, status, 1.0) for seq, theme, code, _, status in changes])
+    dates = F.create_map(*[F.lit(v) for seq, *_, on, _ in changes for v in (seq, on)])
+    log = log.withColumn("tradedate", dates[F.col("seq").cast("int")].cast("date"))
+    got = {r.concept: (r.predecessor, r.jaccard) for r in theme_lineage(log, day(1), "2023-02-28").collect()}
+    assert got == {"part": ("part", 0.5), "whole": ("whole", 0.5), "still": ("still", 1.0)}
+
+
 def test_renamed_and_split_themes_are_followed(spark):
     first = [("old", "abc"), ("both", "defghi"), ("same", "xy"), ("twin", "xy"), ("ends", "q")]
     events, seq = [], 0
