@@ -13,7 +13,7 @@ from thematic.llm.components import components
 from thematic.llm.encoding import encode_pieces
 from thematic.llm.fingerprints import WeightedSampler, fingerprints_with_edits
 from thematic.llm.hashing import stretch_values, word_bounds
-from thematic.llm.language import identify, part_of, train
+from thematic.llm.language import identify, least_likelihood, part_of, train
 from thematic.llm.lines import remove_repeated_lines
 from thematic.llm.packing import multiway_differencing, pack_sequences
 from thematic.llm.quality import certified_rules, rejects_few, strictest_cutoff
@@ -208,6 +208,21 @@ def test_mixed_text_gets_both_languages(spark):
     assert got[3].score == pytest.approx(2 / 3, abs=0.02) and len(got[3].languages) == 2
 
 
+def test_every_labelled_text_counts(spark):
+    rng = random.Random(8)
+    rows = [("aa", " ".join(rng.choices(["bada", "gabo", "dobag", "abad"], k=rng.randint(2, 9)))) for _ in range(9000)]
+    rows += [("bb", f"kilsi {i}") for i in range(20)]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    model = train(labelled)
+    # One n-gram begins at each byte of the text and of the blanks around it, but for the last three.
+    assert model.names == ["aa", "bb"]
+    assert model.totals.tolist() == [sum(len(text) + 1 for lang, text in rows if lang == name) for name in model.names]
+    reached = sorted(model.fit(text, lang)[1] for lang, text in rows)
+    for missed in (0, 0.001, 0.5):
+        assert least_likelihood(labelled, model, missed) == reached[int(missed * len(rows))]
+    assert least_likelihood(labelled.where("text = ''"), model) == float("-inf")
+
+
 def test_a_sample_of_very_many_is_not_empty(spark):
     texts = spark.range(200_000).selectExpr("string(id) text")
     assert texts.where(part_of(0, 10**10)).count() == 0

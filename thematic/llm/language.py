@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from thematic.execution import stored
 from thematic.llm.frames import map_columns, map_rows, real_id, texts
 from thematic.llm.hashing import word_bounds
 
@@ -98,25 +99,25 @@ def part_of(wanted: int, size: int) -> Column:
     return F.xxhash64("text") / F.lit(2.0**64) + 0.5 < wanted / size
 
 
-def _sample(labelled: DataFrame, per_language: int, lang_col: str, text_col: str) -> tuple[list[str], DataFrame]:
-    """The labelled languages, and ``(lang, text)`` of about ``per_language`` documents of each."""
+def _learned(labelled: DataFrame, per_language: int | None, lang_col: str, text_col: str) -> DataFrame:
+    """``(lang, text)`` of every labelled document, or of about ``per_language`` documents of each language."""
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    if per_language is None:
+        return rows
     picked = F.lit(False)
-    for name in sorted(sizes):
-        picked = picked | ((F.col("lang") == name) & ((per_language >= sizes[name]) | part_of(per_language, sizes[name])))
-    return sorted(sizes), rows.where(picked)
+    for name, size in rows.groupBy("lang").count().collect():
+        picked = picked | ((F.col("lang") == name) & ((per_language >= size) | part_of(per_language, size)))
+    return rows.where(picked)
 
 
-def train(labelled: DataFrame, per_language: int = 4000, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Fit n-gram likelihoods on about ``per_language`` documents of every labelled language.
+def train(labelled: DataFrame, per_language: int | None = None, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
+    """Fit n-gram likelihoods on every labelled document.
 
-    Documents are picked by a hash of their text; a language with fewer is used
-    whole. Rows with a null label or text are unused. One table of n-gram counts
-    per language, of fixed size, comes back to the driver.
+    With ``per_language``, about that many documents of each language are used,
+    picked by a hash of their text; a language with fewer is used whole. Rows with a
+    null label or text are unused. One table of n-gram counts per language, of
+    fixed size, comes back to the driver.
     """
-    names, rows = _sample(labelled, per_language, lang_col, text_col)
-
     def count(batch):
         held: dict[str, np.ndarray] = {}
         for lang, text in batch:
@@ -126,21 +127,40 @@ def train(labelled: DataFrame, per_language: int = 4000, lang_col: str = "lang",
             used = np.flatnonzero(counts)
             yield [lang] * len(used), used, counts[used]
 
-    logs = np.zeros((_BUCKETS, len(names)), np.float32)
-    place = {name: i for i, name in enumerate(names)}
+    found = {}
+    rows = _learned(labelled, per_language, lang_col, text_col)
     table = map_columns(rows, count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     for row in table.groupBy("lang").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts")).toLocalIterator():
-        logs[row["buckets"], place[row["lang"]]] = row["counts"]
-    totals = logs.sum(axis=0, dtype=np.float64)
-    return LanguageModel(names, np.log((logs + 0.5) / (totals + 0.5 * _BUCKETS)).astype(np.float32), totals)
+        found[row["lang"]] = np.array(row["buckets"]), np.array(row["counts"])
+    names = sorted(found)
+    counts = np.zeros((_BUCKETS, len(names)))
+    for i, name in enumerate(names):
+        buckets, counts[buckets, i] = found[name]
+    totals = counts.sum(axis=0)
+    return LanguageModel(names, np.log((counts + 0.5) / (totals + 0.5 * _BUCKETS)).astype(np.float32), totals)
+
+
+def _value_at(values: DataFrame, share: float) -> float:
+    """The ``value`` that this share of the rows come before in ascending order; minus infinity without rows.
+
+    Rows are counted by thousandths first, so that only the values within one of them are told apart.
+    """
+    rank, value = int(share * values.count()), -np.inf
+    for part in (F.floor(F.col("value") * 1000), F.col("value")):
+        for value, size in sorted(map(tuple, values.groupBy(part).count().collect())):
+            if rank < size:
+                break
+            rank -= size
+        values = values.where(part == value)
+    return value
 
 
-def least_likelihood(labelled: DataFrame, model: LanguageModel, missed: float = 0.001, per_language: int = 4000,
+def least_likelihood(labelled: DataFrame, model: LanguageModel, missed: float = 0.001, per_language: int | None = None,
                      lang_col: str = "lang", text_col: str = "text") -> float:
     """The log likelihood per n-gram that all but a share ``missed`` of the labelled texts reach.
 
-    ``labelled`` and ``per_language`` are those of ``train``; every text is judged
-    as if the model had not seen it. One number per text comes back to the driver.
+    ``labelled`` and ``per_language`` are those of ``train``; every text that it learned from
+    is judged as if the model had not seen it.
     """
     if not model.names:
         return -np.inf
@@ -152,8 +172,8 @@ def least_likelihood(labelled: DataFrame, model: LanguageModel, missed: float =
             if found:
                 yield (likelihood,)
 
-    values = sorted(row[0] for row in map_rows(_sample(labelled, per_language, lang_col, text_col)[1], judge, "value double").collect())
-    return values[int(missed * len(values))] if values else -np.inf
+    judged = map_rows(_learned(labelled, per_language, lang_col, text_col), judge, "value double")
+    return _value_at(stored(judged, "likelihoods"), missed)
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
